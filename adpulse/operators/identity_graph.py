@@ -59,22 +59,25 @@ def small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
-def is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one smaller neighbour and no centre has one."""
+def star_violations(edges: DataFrame) -> DataFrame:
+    """Nodes that break the star-forest shape: a second smaller neighbour, or a centre with one."""
     mins = _smallest_lower_neighbour(edges)
-    split = edges.join(mins, "hi").where(F.col("lo") != F.col("m"))
-    if split.limit(1).count() > 0:
-        return False
-    centres_with_lower = edges.select("lo").join(
-        edges.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi"
-    )
-    return centres_with_lower.limit(1).count() == 0
+    split = edges.join(mins, "hi").where(F.col("lo") != F.col("m")).select("hi")
+    centres = edges.select(F.col("lo").alias("hi"))
+    lower_centres = centres.join(edges.select("hi").distinct(), "hi", "left_semi")
+    return split.unionByName(lower_centres)
+
+
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one smaller neighbour and no centre has one (one job)."""
+    return star_violations(edges).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(identifier, identity) for every node; identity is its component's smallest node."""
     ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.checkpoint(eager=True)
+    # A round leaves a star forest unchanged, so the first one needs no check.
+    current = small_star(large_star(edges)).checkpoint(eager=True)
     for _ in range(max_rounds):
         if is_star_forest(current):
             break

@@ -13,6 +13,7 @@ from adpulse.functions.tags import district_tag
 from adpulse.operators import districts as geo
 from adpulse.operators import profiles
 from adpulse.plans.apps import dictionary
+from adpulse.plans.sql_parts import DISTRICT_TABLE_SQL, KPI_SQL_RULES, user_profiles_sql
 from adpulse.schema import AD_EVENTS, GEO_RESPONSES, STOP_WORDS
 from adpulse.sources.geocoder import district_table as build_district_table
 from adpulse.sources.stop_words import scan_stop_words
@@ -24,6 +25,9 @@ def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_district_table(read_table(spark, data_dir, GEO_RESPONSES))
 
 
+
+
+
 def join_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its business district ("" when unresolved)."""
     ev = read_table(spark, data_dir, AD_EVENTS).select(
@@ -32,12 +36,21 @@ def join_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.attach_district(ev, district_table(spark, data_dir)).select("sessionid", "lat", "long", "business")
 
 
+JOIN_DISTRICT_SQL = f"""
+SELECT e.sessionid, coalesce(e.lat, '') AS lat, coalesce(e.long, '') AS long, coalesce(d.business, '') AS business
+FROM ad_events e LEFT JOIN ({DISTRICT_TABLE_SQL}) d
+  ON d.lat = e.lat AND d.long = e.long AND e.lat <> '' AND e.long <> ''"""
+
+
 def tag_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """District tag (BD..) of events whose coordinates resolve to a district."""
     joined = join_district(spark, data_dir)
     return joined.where(F.col("business") != "").select("sessionid", district_tag(F.col("business")).alias("tag"))
 
 
+TAG_DISTRICT_SQL = f"SELECT sessionid, 'BD' || business AS tag FROM ({JOIN_DISTRICT_SQL}) WHERE business <> ''"
+
+
 def unresolved_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event coordinates with no stored reply, and how many events use each."""
     return geo.unresolved_coordinates(
@@ -57,6 +70,13 @@ def district_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.district_kpi_report(read_table(spark, data_dir, AD_EVENTS), district_table(spark, data_dir))
 
 
+DISTRICT_KPI_SQL = f"""
+SELECT business, {KPI_SQL_RULES}
+FROM (SELECT e.*, coalesce(d.business, '') AS business FROM ad_events e LEFT JOIN ({DISTRICT_TABLE_SQL}) d
+      ON d.lat = e.lat AND d.long = e.long AND e.lat <> '' AND e.long <> '')
+GROUP BY business"""
+
+
 def user_tag_profiles_with_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """User tag profiles that also carry district tags."""
     return profiles.user_tag_profiles(
@@ -67,6 +87,8 @@ def user_tag_profiles_with_districts(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+USER_TAG_PROFILES_WITH_DISTRICTS_SQL = user_profiles_sql(with_districts=True)
+
 Geocoder = Callable[[str, str], str]
 
 

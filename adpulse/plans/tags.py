@@ -13,6 +13,15 @@ from adpulse.operators.identity_graph import identity_components as merge_identi
 from adpulse.operators.identity_graph import unified_profiles
 from adpulse.operators.tagging import event_tag_rows, keyword_tag_rows, region_tag_rows, tagger_columns
 from adpulse.plans.apps import dictionary
+from adpulse.plans.sql_parts import (
+    CARRIER_TAG_SQL,
+    DICTIONARY_SQL,
+    KEYWORD_WORDS_SQL,
+    NETWORK_TAG_SQL,
+    OS_TAG_SQL,
+    event_tags_cte,
+    user_profiles_sql,
+)
 from adpulse.schema import AD_EVENTS, DEVICE_ID_COLUMNS, DEVICE_ID_PREFIXES, STOP_WORDS
 from adpulse.sinks import files
 from adpulse.sources.stop_words import scan_stop_words
@@ -47,6 +56,13 @@ USER_KEY_SQL = (
 )
 
 
+DEVICE_IDS_SQL = (
+    "SELECT sessionid, list_filter(["
+    + ", ".join(f"CASE WHEN coalesce({c}, '') <> '' THEN '{p}' || upper({c}) END" for c, p in DEVICE_ID_PREFIXES)
+    + "], lambda x: x IS NOT NULL) AS device_ids FROM ad_events"
+)
+
+
 def _tag_of(spark: SparkSession, data_dir: str, tag) -> DataFrame:
     return _events(spark, data_dir).select("sessionid", tag.alias("tag"))
 
@@ -79,6 +95,12 @@ def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("sessionid", tags.app_tag(F.col("_name")).alias("tag"))
 
 
+TAG_APP_SQL = f"""
+SELECT e.sessionid, 'APP' || CASE WHEN coalesce(e.appname, '') = '' THEN coalesce(d.appname, '不明确') ELSE e.appname END
+  AS tag
+FROM ad_events e LEFT JOIN ({DICTIONARY_SQL}) d ON d.appid = e.appid"""
+
+
 def tag_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel tag (CN..) of every event."""
     return _tag_of(spark, data_dir, tags.channel_tag())
@@ -92,22 +114,37 @@ def tag_os(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tag_of(spark, data_dir, tags.os_code())
 
 
+TAG_OS_SQL = f"SELECT sessionid, {OS_TAG_SQL} AS tag FROM ad_events"
+
+
 def tag_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-type tag of every event."""
     return _tag_of(spark, data_dir, tags.network_code())
 
 
+TAG_NETWORK_SQL = f"SELECT sessionid, {NETWORK_TAG_SQL} AS tag FROM ad_events"
+
+
 def tag_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier tag of every event."""
     return _tag_of(spark, data_dir, tags.carrier_code())
 
 
+TAG_CARRIER_SQL = f"SELECT sessionid, {CARRIER_TAG_SQL} AS tag FROM ad_events"
+
+
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword tags (K..) of every event, stop words removed."""
     ev = _events(spark, data_dir).select("sessionid", "keywords")
     return keyword_tag_rows(ev, _stop_words(spark, data_dir))
 
 
+TAG_KEYWORDS_SQL = (
+    "WITH ev AS (SELECT row_number() OVER () AS rid, * FROM ad_events)\n"
+    f"SELECT sessionid, 'K' || w AS tag FROM ({KEYWORD_WORDS_SQL})"
+)
+
+
 def tag_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province and city tags (ZP..) of every event."""
     return region_tag_rows(_events(spark, data_dir).select("sessionid", "provincename", "cityname"))
@@ -128,19 +165,28 @@ def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_tag_rows(ev, dictionary(spark, data_dir), _stop_words(spark, data_dir))
 
 
+EVENT_TAGS_SQL = event_tags_cte() + "\nSELECT sessionid, tag FROM (SELECT DISTINCT rid, sessionid, tag FROM t)"
+
+
 def user_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_key, tag, weight) over all identifiable events."""
     return profiles.user_tag_profiles(_events(spark, data_dir), dictionary(spark, data_dir), _stop_words(spark, data_dir))
 
 
+USER_TAG_PROFILES_SQL = user_profiles_sql()
+
+
 def user_tag_profiles_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """User tag profiles written as one ``(user,List((tag,n), ...))`` text line per user.
 
-    Returns the profile rows; the text lines are at ``out``.
+    The profile is computed once and stored as Parquet under ``out/_profiles``; the
+    text lines (``out/lines``) and the returned rows both read that table.
     """
     out = out or new_run_dir(spark, "user_tag_profiles")
-    result = user_tag_profiles(spark, data_dir)
-    files.write_text(profiles.profile_lines(result), out)
+    table = f"{out}/_profiles"
+    user_tag_profiles(spark, data_dir).write.mode("overwrite").parquet(table)
+    result = spark.read.parquet(table)
+    files.write_text(profiles.profile_lines(result), f"{out}/lines")
     return result
 
 
@@ -154,6 +200,11 @@ def tag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.tag_user_counts(user_tag_profiles(spark, data_dir))
 
 
+TAG_USER_COUNTS_SQL = (
+    f"SELECT tag, count(*) AS users, sum(weight) AS events FROM ({USER_TAG_PROFILES_SQL}) GROUP BY tag"
+)
+
+
 def device_type_tag(df: DataFrame):
     """Example caller tagger: DT + device type code."""
     return F.array(F.concat(F.lit("DT"), F.col("devicetype").cast("string")))

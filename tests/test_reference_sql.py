@@ -44,6 +44,20 @@ CASES = {
     "tag_ad_slot_name": (tags.tag_ad_slot_name, tags.TAG_AD_SLOT_NAME_SQL),
     "tag_channel": (tags.tag_channel, tags.TAG_CHANNEL_SQL),
     "tag_region": (tags.tag_region, tags.TAG_REGION_SQL),
+    "tag_os": (tags.tag_os, tags.TAG_OS_SQL),
+    "tag_network": (tags.tag_network, tags.TAG_NETWORK_SQL),
+    "tag_carrier": (tags.tag_carrier, tags.TAG_CARRIER_SQL),
+    "tag_app": (tags.tag_app, tags.TAG_APP_SQL),
+    "tag_keywords": (tags.tag_keywords, tags.TAG_KEYWORDS_SQL),
+    "device_ids": (tags.device_ids, tags.DEVICE_IDS_SQL),
+    "event_tags": (tags.event_tags, tags.EVENT_TAGS_SQL),
+    "user_tag_profiles": (tags.user_tag_profiles, tags.USER_TAG_PROFILES_SQL),
+    "tag_user_counts": (tags.tag_user_counts, tags.TAG_USER_COUNTS_SQL),
+    "district_table": (geo.district_table, geo.DISTRICT_TABLE_SQL),
+    "join_district": (geo.join_district, geo.JOIN_DISTRICT_SQL),
+    "tag_district": (geo.tag_district, geo.TAG_DISTRICT_SQL),
+    "district_kpi": (geo.district_kpi_report, geo.DISTRICT_KPI_SQL),
+    "profiles_with_districts": (geo.user_tag_profiles_with_districts, geo.USER_TAG_PROFILES_WITH_DISTRICTS_SQL),
 }
 
 

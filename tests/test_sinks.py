@@ -137,6 +137,6 @@ def test_profile_text_sink(spark, sf0001, scratch):
 
     out = f"{scratch}/profiles"
     prof = tags.user_tag_profiles_text(spark, sf0001, out=out)
-    lines = [x for p in _part_files(out, ".txt") for x in open(p, encoding="utf-8")]
+    lines = [x for p in _part_files(f"{out}/lines", ".txt") for x in open(p, encoding="utf-8")]
     assert len(lines) == prof.select("user_key").distinct().count()
     assert all(x.startswith("(") and ",List((" in x and x.rstrip("\n").endswith("))") for x in lines)
