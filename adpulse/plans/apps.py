@@ -11,7 +11,7 @@ from adpulse.operators import app_names
 from adpulse.plans.sql_parts import DICTIONARY_SQL, KPI_SQL_RULES, RAW_FIELDS_SQL, int_field_sql
 from adpulse.schema import AD_EVENTS, AD_LOG_LINES, APP_DICT_LINES, APP_STORE, STOP_WORDS
 from adpulse.sinks import kv_store
-from adpulse.sinks.console import print_lines, report_lines
+from adpulse.sinks.console import print_report
 from adpulse.sources import app_dict, raw_log
 from adpulse.sources.stop_words import scan_stop_words as distinct_stop_words
 from adpulse.sources.tables import read_table
@@ -88,7 +88,7 @@ def _raw_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _funnel(events: DataFrame, names: DataFrame, policy, rules: str, show: bool) -> DataFrame:
     report = app_names.app_kpi_report(events, names, policy, rules, REQUEST_METRICS)
     if show:
-        print_lines(report_lines(report, ["appname"], list(REQUEST_METRICS)))
+        report = print_report(report, ["appname"], list(REQUEST_METRICS))
     return report
 
 

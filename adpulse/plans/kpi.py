@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.functions.kpi import COUNT_METRICS
 from adpulse.functions.tags import carrier_code, network_code, os_code
@@ -12,7 +11,7 @@ from adpulse.operators.kpi_reports import event_kpi_flags as kpi_flags
 from adpulse.operators.kpi_reports import kpi_report, kpi_totals
 from adpulse.plans.sql_parts import KPI_BRANCH_RULES, KPI_SQL_RULES
 from adpulse.schema import AD_EVENTS
-from adpulse.sinks.console import print_lines, report_lines
+from adpulse.sinks.console import print_report
 from adpulse.sinks.jdbc import overwrite_if_configured
 from adpulse.sources.tables import read_table
 
@@ -69,8 +68,7 @@ def region_kpi_branch_report(spark: SparkSession, data_dir: str, show: bool = Tr
     """The regional report under the per-event branch rules, printed one line per region."""
     report = region_kpi_report(spark, data_dir, rules="branch")
     if show:
-        values = list(COUNT_METRICS) + ["spend", "cost"]
-        print_lines(report_lines(report, list(REGION_KEYS), values))
+        report = print_report(report, list(REGION_KEYS), list(COUNT_METRICS) + ["spend", "cost"])
     return report
 
 

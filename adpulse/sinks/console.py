@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.config import ensure_checkpoint_dir
+
 
 def report_line(keys: Sequence[str], values: Sequence[str]) -> Column:
     """``(k,List(v1, v2, ...))`` for one key, ``((k1,k2),List(...))`` for two or more."""
@@ -24,6 +26,18 @@ def report_lines(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> D
     return df.select(report_line(keys, values).alias("value"))
 
 
+def print_report(report: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Print ``report`` one line per group and return it, computed only once.
+
+    The report is checkpointed to the shared checkpoint folder first, so printing
+    and the caller's later use read the same stored rows instead of recomputing.
+    """
+    ensure_checkpoint_dir(report.sparkSession)
+    stored = report.checkpoint(eager=True)
+    print_lines(report_lines(stored, keys, values))
+    return stored
+
+
 def print_lines(lines: DataFrame) -> None:
     """Print every line on the executor that holds it."""
 

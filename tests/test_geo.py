@@ -57,3 +57,18 @@ def test_join_district_law(spark, sf001):
     assert joined.count() == events.count()
     tagged = geo.tag_district(spark, sf001)
     assert tagged.count() == joined.where("business <> ''").count()
+
+
+def test_geocoder_called_once_per_unresolved_coordinate(spark, sf0001, scratch):
+    from adpulse.plans import geo
+
+    def fake_geocoder(lat, lon):
+        # Made-up reply for the test: every coordinate lies in one invented district.
+        return 'renderReverse&&renderReverse({"result":{"business":"test district ' + lat + '"}})'
+
+    stored = geo.geocode_new_coordinates(spark, sf0001, fake_geocoder, out=f"{scratch}/replies")
+    unresolved = geo.unresolved_coordinates(spark, sf0001)
+    assert stored.count() == unresolved.count()
+    assert stored.select("lat", "long").distinct().count() == stored.count()
+    resolved = {r.lat: r.business for r in district_table(stored).collect()}
+    assert all(v == "test district " + k for k, v in resolved.items())

@@ -140,3 +140,23 @@ def test_profile_text_sink(spark, sf0001, scratch):
     lines = [x for p in _part_files(f"{out}/lines", ".txt") for x in open(p, encoding="utf-8")]
     assert len(lines) == prof.select("user_key").distinct().count()
     assert all(x.startswith("(") and ",List((" in x and x.rstrip("\n").endswith("))") for x in lines)
+
+
+def test_database_jobs_only_write_when_configured(spark, sf0001):
+    from adpulse.sinks.jdbc import connection_from_session, overwrite_if_configured
+
+    assert connection_from_session(spark) == (None, {})
+    assert overwrite_if_configured(regional.count_by_city(spark, sf0001), "log") is False
+
+
+def test_printed_report_is_returned_whole(spark, sf0001):
+    from adpulse.plans import kpi
+
+    printed = kpi.region_kpi_branch_report(spark, sf0001, show=True)
+    assert rows_of_report(printed) == rows_of_report(kpi.region_kpi_branch_report(spark, sf0001, show=False))
+
+
+def rows_of_report(df):
+    from helpers import rows_of
+
+    return rows_of(df)
