@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Session settings read by the library (all optional).
 MAX_BROADCAST_ROWS_CONF = "spark.adpulse.maxBroadcastRows"
 OUTPUT_DIR_CONF = "spark.adpulse.outputDir"
+LOOKUP_SALT_CONF = "spark.adpulse.lookupSaltBuckets"
 JDBC_URL_CONF = "spark.adpulse.jdbc.url"
 JDBC_USER_CONF = "spark.adpulse.jdbc.user"
 JDBC_PASSWORD_CONF = "spark.adpulse.jdbc.password"
@@ -24,6 +25,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
 
 
+def lookup_salt_buckets(spark: SparkSession) -> int:
+    """Salt buckets for shuffled lookup joins; 1 leaves hot keys to adaptive skew handling."""
+    return max(1, int(spark.conf.get(LOOKUP_SALT_CONF, "1")))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job output.
 

@@ -4,7 +4,11 @@ A lookup side is broadcast only after its size has been checked: counting at mos
 ``limit + 1`` of its rows proves the bound. Past the bound the join shuffles, and
 fact rows whose key is null, which can never match, are kept out of the shuffle so
 they do not all land in the one partition that null hashes to. Hot non-null keys
-are split by adaptive execution's skew-join handling.
+are split by adaptive execution's skew-join handling, or, with
+``spark.adpulse.lookupSaltBuckets`` above 1, by salting: each fact row gets a salt
+from a hash of its own columns (so a retried task computes the same salt) and every
+lookup row is repeated once per salt, which spreads one hot key over that many
+partitions.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.config import max_broadcast_rows
+from adpulse.config import lookup_salt_buckets, max_broadcast_rows
 
 
 def has_at_most(df: DataFrame, limit: int) -> bool:
@@ -49,13 +53,24 @@ def lookup_join(
     if broadcast:
         return facts.join(F.broadcast(lookup), keys, how)
     keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
-    matched = facts.where(keyed).join(lookup, keys, how)
+    buckets = lookup_salt_buckets(facts.sparkSession)
+    if buckets > 1:
+        matched = _salted_join(facts.where(keyed), lookup, keys, how, buckets)
+    else:
+        matched = facts.where(keyed).join(lookup, keys, how)
     if how in ("inner", "left_semi"):
         return matched
     unkeyed = facts.where(~keyed)
     return matched.unionByName(unkeyed, allowMissingColumns=True)
 
 
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, buckets: int) -> DataFrame:
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets)).cast("int")
+    salted_facts = facts.withColumn("_salt", salt)
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
 def anti_join(facts: DataFrame, exclude: DataFrame, keys: list[str], *, broadcast: bool | None = None) -> DataFrame:
     """Fact rows whose key is absent from ``exclude``; rows with a null key are kept."""
     return lookup_join(facts, exclude.select(*keys).distinct(), keys, "left_anti", broadcast=broadcast)

@@ -60,3 +60,25 @@ def test_raw_counts_read_one_column(spark, sf001):
     plan = plan_of(ingest.raw_city_counts(spark, sf001))
     assert "ReadSchema: struct<line:string>" in plan
     assert _tree(plan).count("Exchange") == 1
+
+
+def test_salted_lookup_joins_give_the_same_rows(spark, sf001):
+    from helpers import rows_of
+
+    from adpulse.plans import geo
+
+    expected = {name: rows_of(job(spark, sf001)) for name, job in
+                (("tags", tags.user_tag_profiles), ("geo", geo.join_district), ("apps", apps.app_name_fill))}
+    for key, value in (("spark.adpulse.maxBroadcastRows", "0"), ("spark.sql.autoBroadcastJoinThreshold", "-1"),
+                       ("spark.adpulse.lookupSaltBuckets", "4")):
+        spark.conf.set(key, value)
+    try:
+        salted_plan = _tree(plan_of(tags.user_tag_profiles(spark, sf001)))
+        got = {"tags": rows_of(tags.user_tag_profiles(spark, sf001)), "geo": rows_of(geo.join_district(spark, sf001)),
+               "apps": rows_of(apps.app_name_fill(spark, sf001))}
+    finally:
+        for key in ("spark.adpulse.maxBroadcastRows", "spark.sql.autoBroadcastJoinThreshold",
+                    "spark.adpulse.lookupSaltBuckets"):
+            spark.conf.unset(key)
+    assert "SortMergeJoin" in salted_plan and "Generate" in salted_plan
+    assert got == expected
