@@ -101,3 +101,26 @@ def test_districts_only_add_bd_tags(spark, sf001):
     without_bd = with_districts.where(~F.col("tag").startswith("BD"))
     assert without_bd.exceptAll(plain).count() == 0 and plain.exceptAll(without_bd).count() == 0
     assert with_districts.where(F.col("tag").startswith("BD")).count() > 0
+
+
+def test_profile_map_holds_the_same_content(spark, odd):
+    from adpulse.plans import tags
+
+    maps = tags.profile_tag_map(spark, odd)
+    flat = maps.select("user_key", F.explode("tags").alias("tag", "weight"))
+    plain = tags.user_tag_profiles(spark, odd)
+    assert flat.exceptAll(plain).count() == 0 and plain.exceptAll(flat).count() == 0
+    assert maps.where(F.size("tags") == 0).count() == 0
+    assert maps.count() == maps.select("user_key").distinct().count()
+
+
+def test_custom_taggers_only_add_their_tags(spark, sf0001):
+    from adpulse.plans import tags
+
+    custom = tags.custom_tagger_profile(spark, sf0001)
+    standard = tags.user_tag_profiles(spark, sf0001)
+    extra = F.col("tag").startswith("DT") | F.col("tag").startswith("MT")
+    base = custom.where(~extra)
+    assert base.exceptAll(standard).count() == 0 and standard.exceptAll(base).count() == 0
+    dt = custom.where(F.col("tag").startswith("DT")).agg(F.sum("weight")).first()[0]
+    assert dt == standard.where(F.col("tag").startswith("D0001")).agg(F.sum("weight")).first()[0]
