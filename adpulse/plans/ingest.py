@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from adpulse.config import new_run_dir
 from adpulse.operators.counts import count_by, count_distinct_values
-from adpulse.plans.sql_parts import RAW_FIELDS_SQL
-from adpulse.schema import AD_LOG_LINES
+from adpulse.plans.sql_parts import RAW_FIELDS_SQL, double_field_sql, int_field_sql
+from adpulse.schema import AD_LOG_LINES, LOG_FIELDS
 from adpulse.sinks import files
 from adpulse.sources import raw_log
 from adpulse.sources.tables import read_table
@@ -44,6 +44,22 @@ def log_to_parquet(spark: SparkSession, data_dir: str, out: str | None = None) -
     return spark.read.parquet(out)
 
 
+def _typed_field_sql(position: int, kind: str) -> str:
+    field = f"f[{position + 1}]"
+    if kind == "int":
+        return int_field_sql(field)
+    if kind == "double":
+        return double_field_sql(field)
+    return field
+
+
+TYPED_EVENTS_SQL = (
+    "SELECT "
+    + ",\n  ".join(f'{_typed_field_sql(i, kind)} AS "{name}"' for i, (name, kind) in enumerate(LOG_FIELDS))
+    + f"\nFROM ({RAW_FIELDS_SQL})"
+)
+
+
 def raw_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted raw lines counted per (province, city) as raw text."""
     return count_by(raw_log.raw_region_fields(_lines(spark, data_dir)))

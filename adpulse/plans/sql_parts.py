@@ -76,6 +76,18 @@ def int_field_sql(expr: str) -> str:
     return f"coalesce(CASE WHEN regexp_full_match({digits}, '[+-]?[0-9]+') THEN TRY_CAST({digits} AS INTEGER) END, 0)"
 
 
+def double_field_sql(expr: str) -> str:
+    """DuckDB: a raw text field read as a double with Java float syntax, 0 otherwise.
+
+    Surrounding control characters and spaces are ignored, a trailing type letter
+    (f, F, d, D) is dropped; hexadecimal floats are not covered.
+    """
+    core = f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    number = "[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
+    plain = f"regexp_replace({core}, '[fFdD]$', '')"
+    return f"coalesce(CASE WHEN regexp_full_match({core}, '{number}') THEN TRY_CAST({plain} AS DOUBLE) END, 0.0)"
+
+
 # Raw log lines split into fields; f[i + 1] is field i. Only lines of 85 fields or more.
 RAW_FIELDS_SQL = (
     "SELECT f FROM (SELECT string_split(line, ',') AS f FROM ad_log_lines) WHERE len(f) >= 85"

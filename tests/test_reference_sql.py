@@ -26,6 +26,7 @@ CASES = {
     "carrier_kpi": (kpi.carrier_kpi_report, kpi.CARRIER_KPI_SQL),
     "ad_slot_kpi": (kpi.ad_slot_kpi_report, kpi.AD_SLOT_KPI_SQL),
     "raw_city_counts": (ingest.raw_city_counts, ingest.RAW_CITY_COUNTS_SQL),
+    "typed_events": (lambda s, d: ingest.log_to_parquet(s, d), ingest.TYPED_EVENTS_SQL),
     "rejected_lines": (ingest.rejected_lines, ingest.REJECTED_LINES_SQL),
     "scan_app_dict": (apps.scan_app_dict, apps.SCAN_APP_DICT_SQL),
     "dict_last_wins": (apps.dict_last_wins, apps.DICT_LAST_WINS_SQL),
