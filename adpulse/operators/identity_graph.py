@@ -43,11 +43,16 @@ def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("hi").agg(F.min("lo").alias("m"))
 
 
-def large_star(edges: DataFrame) -> DataFrame:
-    """Link every node to the smallest node of each smaller neighbour's neighbourhood."""
+def large_star(edges: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Link every node to the smallest node of each smaller neighbour's neighbourhood.
+
+    ``dedupe=False`` leaves repeated links in place for a following small-star
+    step, which removes them itself.
+    """
     mins = _smallest_lower_neighbour(edges).select(F.col("hi").alias("lo"), F.col("m").alias("mb"))
     joined = edges.join(mins, "lo", "left")
-    return joined.select("hi", F.coalesce("mb", "lo").alias("lo")).distinct()
+    links = joined.select("hi", F.coalesce("mb", "lo").alias("lo"))
+    return links.distinct() if dedupe else links
 
 
 def small_star(edges: DataFrame) -> DataFrame:
@@ -76,12 +81,15 @@ def is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(identifier, identity) for every node; identity is its component's smallest node."""
     ensure_checkpoint_dir(edges.sparkSession)
+    def step(graph: DataFrame) -> DataFrame:
+        return small_star(large_star(graph, dedupe=False)).checkpoint(eager=True)
+
     # A round leaves a star forest unchanged, so the first one needs no check.
-    current = small_star(large_star(edges)).checkpoint(eager=True)
+    current = step(edges)
     for _ in range(max_rounds):
         if is_star_forest(current):
             break
-        current = small_star(large_star(current)).checkpoint(eager=True)
+        current = step(current)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     centre = current.select(F.col("hi").alias("identifier"), F.col("lo").alias("identity"))
