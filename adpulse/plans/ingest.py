@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.config import new_run_dir
+from adpulse.config import ensure_checkpoint_dir, new_run_dir
 from adpulse.operators.counts import count_by, count_distinct_values
 from adpulse.plans.sql_parts import RAW_FIELDS_SQL, double_field_sql, int_field_sql
 from adpulse.schema import AD_LOG_LINES, LOG_FIELDS
@@ -97,11 +97,13 @@ def city_counts_by_province_files(spark: SparkSession, data_dir: str, out: str |
 def city_counts_hash_buckets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Raw-log city counts exported as text, bucketed by province hash, one bucket per province.
 
-    The bucket count is the number of distinct provinces, a single number computed
-    first. Returns the rows read back from the files.
+    The raw log is read once: the city counts are checkpointed, and the bucket count
+    (the number of distinct provinces) is taken from them. Returns the rows read back
+    from the files.
     """
     out = out or new_run_dir(spark, "city_counts_hash_buckets")
-    regions = raw_log.raw_region_fields(_lines(spark, data_dir))
-    buckets = count_distinct_values(regions, "provincename", "n").first()["n"]
-    files.write_hash_buckets(count_by(regions), out, buckets)
+    ensure_checkpoint_dir(spark)
+    counts = raw_city_counts(spark, data_dir).checkpoint(eager=True)
+    buckets = count_distinct_values(counts, "provincename", "n").first()["n"]
+    files.write_hash_buckets(counts, out, buckets)
     return _parse_lines(files.read_text_lines(spark, out), _BUCKET_LINE).drop("file")
