@@ -124,3 +124,11 @@ def test_custom_taggers_only_add_their_tags(spark, sf0001):
     assert base.exceptAll(standard).count() == 0 and standard.exceptAll(base).count() == 0
     dt = custom.where(F.col("tag").startswith("DT")).agg(F.sum("weight")).first()[0]
     assert dt == standard.where(F.col("tag").startswith("D0001")).agg(F.sum("weight")).first()[0]
+
+
+def test_column_taggers_are_accepted(spark):
+    dictionary, stop = _lookups(spark)
+    events = make_events(spark, [{"sessionid": "e", "imei": "d", "appid": "a1", "appname": "X", "devicetype": 2}])
+    taggers = [F.array(F.concat(F.lit("DT"), F.col("devicetype").cast("string")))]
+    prof = user_tag_profiles(events, dictionary, stop, taggers=taggers, tagger_inputs=["devicetype"])
+    assert {r.tag for r in prof.collect()} >= {"DT2", "APPX", "LC00"}
