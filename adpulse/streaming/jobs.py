@@ -22,7 +22,7 @@ from adpulse.sources import app_dict, raw_log
 from adpulse.sources.stop_words import scan_stop_words
 from adpulse.sources.tables import read_table
 from adpulse.streaming.source import read_table_stream
-from adpulse.streaming.totals import current_totals, start_totals
+from adpulse.streaming.totals import BATCH, SNAPSHOTS, UPTO, current_totals, latest_snapshot, start_totals
 
 PARTIALS = "partials"
 
@@ -58,7 +58,7 @@ def start_profile_partials(events: DataFrame, dictionary: DataFrame, stop_words:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = user_tag_profiles(batch, dictionary, stop_words)
-        partial.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        partial.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
     return (
         events.writeStream.foreachBatch(write_batch)
@@ -68,10 +68,28 @@ def start_profile_partials(events: DataFrame, dictionary: DataFrame, stop_words:
     )
 
 
-def current_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles so far: the partials of all batches summed per (user_key, tag)."""
+def _profile_rows_since_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     partials = spark.read.parquet(f"{root.rstrip('/')}/{PARTIALS}")
-    return partials.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
+    snapshot, upto = latest_snapshot(spark, root)
+    rows = partials.where(F.col(BATCH) > upto).select("user_key", "tag", "weight", BATCH)
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot.withColumn(BATCH, F.lit(upto)))
+    return rows, upto
+
+
+def current_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles so far: the newest snapshot plus the partials of later batches, summed per (user_key, tag)."""
+    rows, _ = _profile_rows_since_snapshot(spark, root)
+    return rows.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
+
+
+def compact_profiles(spark: SparkSession, root: str) -> int:
+    """Fold all partials so far into a snapshot; returns the last batch id it covers."""
+    upto = spark.read.parquet(f"{root.rstrip('/')}/{PARTIALS}").agg(F.max(BATCH)).first()[0]
+    rows, _ = _profile_rows_since_snapshot(spark, root)
+    summed = rows.where(F.col(BATCH) <= upto).groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
+    summed.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/{UPTO}={upto}")
+    return int(upto)
 
 
 def stream_user_tag_profiles(spark: SparkSession, data_dir: str, root: str | None = None, **source) -> DataFrame:

@@ -6,17 +6,25 @@ a folder named after the batch id, replacing it if the batch is re-run after a
 failure, so every batch is applied exactly once. The state store and the source
 offsets live in the checkpoint folder, so a restarted query resumes where it
 stopped. The current table is the newest row of every key across batch folders.
+
+``compact_totals`` folds everything written so far into a snapshot folder named
+after the last batch it covers; later reads start from the newest snapshot and
+only merge the batch folders after it, which the ``batch_id`` partition filter
+prunes. Old folders are left in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 UPDATES = "updates"
+SNAPSHOTS = "snapshots"
+UPTO = "upto"
 CHECKPOINT = "_checkpoint"
 BATCH = "batch_id"
 
@@ -48,9 +56,40 @@ def start_totals(
     return writer.start()
 
 
+def latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """(rows, last batch covered) of the newest snapshot under ``root``; (None, -1) if there is none."""
+    try:
+        snapshots = spark.read.parquet(f"{root.rstrip('/')}/{SNAPSHOTS}")
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max(UPTO)).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col(UPTO) == upto).drop(UPTO), int(upto)
+
+
+def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in set(keys) | {BATCH}]
+    latest = F.max_by(F.struct(*values), BATCH)
+    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def current_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The latest totals of every key written so far under ``root``."""
     updates = spark.read.parquet(f"{root.rstrip('/')}/{UPDATES}")
-    values = [c for c in updates.columns if c not in set(keys) | {BATCH}]
-    latest = F.max_by(F.struct(*values), BATCH)
-    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    snapshot, upto = latest_snapshot(spark, root)
+    if snapshot is not None:
+        updates = updates.where(F.col(BATCH) > upto).unionByName(snapshot.withColumn(BATCH, F.lit(upto)))
+    return _newest_per_key(updates, keys)
+
+
+def compact_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> int:
+    """Write the current totals as a snapshot covering every batch so far; returns that batch id."""
+    updates = spark.read.parquet(f"{root.rstrip('/')}/{UPDATES}")
+    upto = updates.agg(F.max(BATCH)).first()[0]
+    covered = updates.where(F.col(BATCH) <= upto)
+    snapshot, previous = latest_snapshot(spark, root)
+    if snapshot is not None:
+        covered = covered.where(F.col(BATCH) > previous).unionByName(snapshot.withColumn(BATCH, F.lit(previous)))
+    _newest_per_key(covered, keys).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/{UPTO}={upto}")
+    return int(upto)

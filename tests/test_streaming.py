@@ -97,3 +97,30 @@ def test_store_stream_restart_never_regresses(spark, sf001, scratch):
 def test_registered_stream_jobs_run_to_completion(spark, sf0001):
     got = jobs.stream_region_kpi(spark, sf0001)
     assert got.agg(F.sum("raw_requests")).first()[0] == kpi.kpi_grand_totals(spark, sf0001).first().raw_requests
+
+
+def test_compaction_keeps_results(spark, sf0001, scratch):
+    from adpulse.streaming.source import read_stream
+    from adpulse.streaming.totals import compact_totals, current_totals, start_totals
+
+    staged = _split(spark, sf0001, "ad_events", scratch)
+    names = _part_names(staged)
+    incoming, root = f"{scratch}/in", f"{scratch}/state"
+    schema = spark.read.parquet(f"{sf0001}/ad_events.parquet").schema
+    keys = ["provincename", "cityname"]
+    _copy_files(spark, staged, incoming, names[:2])
+    start_totals(jobs.region_kpi_totals(read_stream(spark, incoming, schema, max_files_per_trigger=1)), root).awaitTermination()
+    assert compact_totals(spark, root, keys) >= 1
+    _copy_files(spark, staged, incoming, names[2:])
+    start_totals(jobs.region_kpi_totals(read_stream(spark, incoming, schema, max_files_per_trigger=1)), root).awaitTermination()
+    compact_totals(spark, root, keys)
+    result = current_totals(spark, root, keys)
+    assert rows_of(result) == rows_of(kpi.region_kpi_report(spark, sf0001).select(*result.columns))
+
+    profile_root = f"{scratch}/profiles"
+    dictionary, stop = apps.dictionary(spark, sf0001), apps.scan_stopwords(spark, sf0001)
+    stream = read_stream(spark, incoming, schema, max_files_per_trigger=1)
+    jobs.start_profile_partials(stream, dictionary, stop, profile_root).awaitTermination()
+    jobs.compact_profiles(spark, profile_root)
+    profiles = jobs.current_profiles(spark, profile_root)
+    assert rows_of(profiles) == rows_of(tags.user_tag_profiles(spark, sf0001).select(*profiles.columns))
