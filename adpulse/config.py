@@ -4,6 +4,7 @@ and how large a lookup table may be before it stops being broadcast.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job output.
 
     Taken from ``spark.adpulse.outputDir`` when set, else from ``spark.checkpoint.dir``.
-    Executors can be lost at any time, so nothing is ever written to a machine-local
-    temporary folder; a session without either setting is an error.
+    Executors can be lost at any time, so on a cluster nothing is ever written to a
+    machine-local temporary folder and a session without either setting is an error.
+    A local-mode session, whose executors share the driver's machine, falls back to
+    a fresh temporary folder.
     """
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-"))
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     raise RuntimeError(
