@@ -44,9 +44,12 @@ def non_ascii_digits() -> tuple[str, str]:
 
 
 def ascii_digits(text: Column) -> Column:
-    """Rewrite any Unicode decimal digit in ``text`` as its ASCII digit."""
+    """Rewrite any Unicode decimal digit in ``text`` as its ASCII digit.
+
+    Pure-ASCII text (as many characters as bytes) skips the translation.
+    """
     src, dst = non_ascii_digits()
-    return F.translate(text, src, dst)
+    return F.when(F.length(text) == F.octet_length(text), text).otherwise(F.translate(text, src, dst))
 
 
 def parse_int(text: Column) -> Column:
