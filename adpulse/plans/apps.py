@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.config import new_run_dir
 from adpulse.functions.kpi import REQUEST_METRICS
@@ -175,9 +174,7 @@ def app_dict_to_store(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     root = root or new_run_dir(spark, "app_store")
     kv_store.write_version(kv_store.initial_snapshot(read_table(spark, data_dir, APP_STORE)), root, 0)
-    parsed = app_dict.scan_app_dict(read_table(spark, data_dir, APP_DICT_LINES))
-    winners = parsed.groupBy("appid").agg(F.max_by(F.struct("appname", "line_no"), "line_no").alias("w"))
-    updates = winners.select("appid", "w.appname", "w.line_no")
+    updates = app_dict.dict_updates(app_dict.scan_app_dict(read_table(spark, data_dir, APP_DICT_LINES)))
     version = kv_store.upsert(spark, root, 0, updates)
     return kv_store.read_store(spark, root, version)
 

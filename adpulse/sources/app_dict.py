@@ -24,6 +24,12 @@ def dict_last_wins(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("appid").agg(F.max_by("appname", "line_no").alias("appname"))
 
 
+def dict_updates(parsed: DataFrame) -> DataFrame:
+    """(appid, appname, line_no): each id's winning line, with its line number kept for later merges."""
+    winner = F.max_by(F.struct("appname", "line_no"), "line_no")
+    return parsed.groupBy("appid").agg(winner.alias("w")).select("appid", "w.appname", "w.line_no")
+
+
 def app_dictionary(lines: DataFrame) -> DataFrame:
     """The effective dictionary (appid, appname), unique on appid."""
     return dict_last_wins(scan_app_dict(lines))

@@ -111,9 +111,7 @@ def start_store_upserts(lines: DataFrame, root: str):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = app_dict.scan_app_dict(batch)
-        winners = parsed.groupBy("appid").agg(F.max_by(F.struct("appname", "line_no"), "line_no").alias("w"))
-        updates = winners.select("appid", "w.appname", "w.line_no")
+        updates = app_dict.dict_updates(app_dict.scan_app_dict(batch))
         base = kv_store.latest_version(spark, root, at_most=batch_id)
         merged = kv_store.merge(kv_store.read_version(spark, root, base), updates)
         kv_store.write_version(merged, root, batch_id + 1)
