@@ -59,10 +59,15 @@ def carrier_code() -> Column:
     return code_from_table(F.col("ispname"), S.CARRIER_CODES, S.CARRIER_OTHER)
 
 
-def region_tags() -> Column:
-    """ZP + province and ZP + city, each when non-empty; equal names give one tag."""
+def region_tags(province_prefix: str = S.TAG_REGION, city_prefix: str = S.TAG_REGION) -> Column:
+    """ZP + province and ZP + city, each when non-empty.
+
+    Both share one prefix by default, so a province equal to its city gives one tag;
+    a distinct ``city_prefix`` keeps them apart.
+    """
     tags = [
-        F.when(text(c) != "", F.concat(F.lit(S.TAG_REGION), F.col(c))) for c in ("provincename", "cityname")
+        F.when(text(c) != "", F.concat(F.lit(prefix), F.col(c)))
+        for c, prefix in (("provincename", province_prefix), ("cityname", city_prefix))
     ]
     return F.array_distinct(F.array_compact(F.array(*tags)))
 

@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.identity import has_device_id, user_key
 from adpulse.operators.tagging import Tagger, event_tag_rows, tagger_columns
+from adpulse.schema import DEVICE_ID_PREFIXES
 
 
-def identifiable_events(events: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+def identifiable_events(
+    events: DataFrame, extra_columns: Sequence[str] = (), prefixes=DEVICE_ID_PREFIXES
+) -> DataFrame:
     """Events with at least one device identifier, with their ``user_key``.
 
-    The identifier test is on bare columns, so it is pushed into the Parquet scan.
+    ``prefixes`` is the (column, prefix) priority table. The identifier test is on
+    bare columns, so it is pushed into the Parquet scan.
     """
-    return events.where(has_device_id()).select(user_key().alias("user_key"), *extra_columns)
+    return events.where(has_device_id(prefixes)).select(user_key(prefixes).alias("user_key"), *extra_columns)
 
 
 def user_tag_profiles(
@@ -32,14 +36,16 @@ def user_tag_profiles(
     districts: DataFrame | None = None,
     taggers: Sequence[Tagger] = (),
     tagger_inputs: Sequence[str] = (),
+    prefixes=DEVICE_ID_PREFIXES,
 ) -> DataFrame:
     """(user_key, tag, weight): weight is the number of the user's events with the tag.
 
     ``taggers`` are caller-supplied tag expressions added to the standard ones;
-    ``tagger_inputs`` names the extra event columns they read.
+    ``tagger_inputs`` names the extra event columns they read; ``prefixes`` is the
+    device-identifier priority table that picks the user key.
     """
     needed = list(dict.fromkeys(tagger_columns(districts is not None) + list(tagger_inputs)))
-    keyed = identifiable_events(events, needed)
+    keyed = identifiable_events(events, needed, prefixes)
     rows = event_tag_rows(keyed, dictionary, stop_words, carry=("user_key",), districts=districts, taggers=taggers)
     return rows.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
 

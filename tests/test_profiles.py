@@ -132,3 +132,16 @@ def test_column_taggers_are_accepted(spark):
     taggers = [F.array(F.concat(F.lit("DT"), F.col("devicetype").cast("string")))]
     prof = user_tag_profiles(events, dictionary, stop, taggers=taggers, tagger_inputs=["devicetype"])
     assert {r.tag for r in prof.collect()} >= {"DT2", "APPX", "LC00"}
+
+
+def test_prefix_tables_are_parameters(spark):
+    from adpulse.functions.tags import region_tags
+    from adpulse.schema import DEVICE_ID_PREFIXES
+
+    ev = make_events(spark, [{"provincename": "P1", "cityname": "P1", "imeisha1": "x"}, {"androididsha1": "x"}])
+    assert ev.select(region_tags()).first()[0] == ["ZPP1"]
+    assert sorted(ev.select(region_tags(city_prefix="ZC")).first()[0]) == ["ZCP1", "ZPP1"]
+    dictionary, stop = _lookups(spark)
+    own = tuple((c, "ADS:" if c == "androididsha1" else p) for c, p in DEVICE_ID_PREFIXES)
+    users = {r.user_key for r in user_tag_profiles(ev, dictionary, stop, prefixes=own).collect()}
+    assert users == {"IMS:X", "ADS:X"}
