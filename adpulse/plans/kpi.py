@@ -85,6 +85,14 @@ def kpi_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 KPI_GRAND_TOTALS_SQL = f"SELECT {KPI_SQL_RULES}\nFROM ad_events"
 
 
+def kpi_grand_totals_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven KPIs over the whole table under the per-event branch rules, one row."""
+    return kpi_totals(_events(spark, data_dir), rules="branch")
+
+
+KPI_GRAND_TOTALS_BRANCH_SQL = f"SELECT\n  {KPI_BRANCH_RULES}\nFROM ad_events"
+
+
 def event_kpi_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-event contributions under the branch rules; summing per region gives the branch report."""
     return kpi_flags(_events(spark, data_dir), rules="branch")

@@ -20,6 +20,7 @@ CASES = {
         kpi.REGION_KPI_BRANCH_SQL,
     ),
     "kpi_grand_totals": (kpi.kpi_grand_totals, kpi.KPI_GRAND_TOTALS_SQL),
+    "kpi_grand_totals_branch": (kpi.kpi_grand_totals_branch, kpi.KPI_GRAND_TOTALS_BRANCH_SQL),
     "channel_kpi": (kpi.channel_kpi_report, kpi.CHANNEL_KPI_SQL),
     "os_kpi": (kpi.os_kpi_report, kpi.OS_KPI_SQL),
     "network_kpi": (kpi.network_kpi_report, kpi.NETWORK_KPI_SQL),
