@@ -23,6 +23,12 @@ def scan_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_log.scan_raw_log(_lines(spark, data_dir))
 
 
+SCAN_RAW_LOG_SQL = (
+    "SELECT string_split(line, ',') AS fields, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields"
+    " FROM ad_log_lines"
+)
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that typed ingest drops for having fewer than 85 fields."""
     return raw_log.rejected_lines(_lines(spark, data_dir))

@@ -9,7 +9,7 @@ from adpulse.functions.tags import carrier_code, network_code, os_code
 from adpulse.operators.counts import REGION_KEYS
 from adpulse.operators.kpi_reports import event_kpi_flags as kpi_flags
 from adpulse.operators.kpi_reports import kpi_report, kpi_totals
-from adpulse.plans.sql_parts import KPI_BRANCH_RULES, KPI_SQL_RULES
+from adpulse.plans.sql_parts import KPI_BRANCH_FLAGS, KPI_BRANCH_RULES, KPI_SQL_RULES
 from adpulse.schema import AD_EVENTS
 from adpulse.sinks.console import print_report
 from adpulse.sinks.jdbc import overwrite_if_configured
@@ -98,6 +98,9 @@ def event_kpi_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_flags(_events(spark, data_dir), rules="branch")
 
 
+EVENT_KPI_FLAGS_SQL = f"SELECT sessionid,\n  {KPI_BRANCH_FLAGS}\nFROM ad_events"
+
+
 def channel_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven KPIs per ad platform channel."""
     return kpi_report(_events(spark, data_dir), ["adplatformproviderid"])

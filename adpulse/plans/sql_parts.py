@@ -30,41 +30,42 @@ _BID = f"{PAID_SQL} AND isbid = 1 AND adorderid <> 0"
 _WIN = f"{PAID_SQL} AND iswin = 1"
 
 
-def _chain(branches: list[tuple[str, str]], name: str) -> str:
+def _case(branches: list[tuple[str, object]], otherwise: str = "0") -> str:
     whens = " ".join(f"WHEN {cond} THEN {value}" for cond, value in branches)
-    return f"CAST(sum(CASE {whens} ELSE 0 END) AS BIGINT) AS {name}"
-
-
-def _money_chain(price: str, name: str) -> str:
-    return f"coalesce(sum(CASE WHEN {_WIN} THEN {price} / 1000 ELSE 0.0 END), 0.0) AS {name}"
-
+    return f"CASE {whens} ELSE {otherwise} END"
+
+
+_IMPRESSION = "requestmode = 2 AND iseffective = 1"
+_CLICK = "requestmode = 3 AND iseffective = 1"
+_BILLED_IMPRESSION = f"{_IMPRESSION} AND isbilling = 1"
+_BILLED_CLICK = f"{_CLICK} AND isbilling = 1"
+
+# Branch-rule counts as ordered CASE chains, mirroring the original if/else logic.
+BRANCH_COUNT_CASES: tuple[tuple[str, str], ...] = (
+    ("raw_requests", _case([(_REQ.format(1), 1), (_REQ.format(2), 1), (_REQ.format(3), 1)])),
+    ("valid_requests", _case([(_REQ.format(1), 0), (_REQ.format(2), 1), (_REQ.format(3), 1)])),
+    ("ad_requests", _case([(_REQ.format(1), 0), (_REQ.format(2), 0), (_REQ.format(3), 1)])),
+    ("bids", _case([(_BID, 1), (_WIN, 1)])),
+    ("wins", _case([(_BID, 0), (_WIN, 1)])),
+    ("impressions", _case([(_IMPRESSION, 1), (_CLICK, 1)])),
+    ("clicks", _case([(_IMPRESSION, 0), (_CLICK, 1)])),
+    ("billed_impressions", _case([(_BILLED_IMPRESSION, 1), (_BILLED_CLICK, 1)])),
+    ("billed_clicks", _case([(_BILLED_IMPRESSION, 0), (_BILLED_CLICK, 1)])),
+)
+BRANCH_MONEY_CASES: tuple[tuple[str, str], ...] = (
+    ("spend", _case([(_WIN, "winprice / 1000")], "0.0")),
+    ("cost", _case([(_WIN, "adpayment / 1000")], "0.0")),
+)
 
 KPI_BRANCH_RULES = ",\n  ".join(
-    [
-        _chain([(_REQ.format(1), 1), (_REQ.format(2), 1), (_REQ.format(3), 1)], "raw_requests"),
-        _chain([(_REQ.format(1), 0), (_REQ.format(2), 1), (_REQ.format(3), 1)], "valid_requests"),
-        _chain([(_REQ.format(1), 0), (_REQ.format(2), 0), (_REQ.format(3), 1)], "ad_requests"),
-        _chain([(_BID, 1), (_WIN, 1)], "bids"),
-        _chain([(_BID, 0), (_WIN, 1)], "wins"),
-        _chain([("requestmode = 2 AND iseffective = 1", 1), ("requestmode = 3 AND iseffective = 1", 1)], "impressions"),
-        _chain([("requestmode = 2 AND iseffective = 1", 0), ("requestmode = 3 AND iseffective = 1", 1)], "clicks"),
-        _chain(
-            [
-                ("requestmode = 2 AND iseffective = 1 AND isbilling = 1", 1),
-                ("requestmode = 3 AND iseffective = 1 AND isbilling = 1", 1),
-            ],
-            "billed_impressions",
-        ),
-        _chain(
-            [
-                ("requestmode = 2 AND iseffective = 1 AND isbilling = 1", 0),
-                ("requestmode = 3 AND iseffective = 1 AND isbilling = 1", 1),
-            ],
-            "billed_clicks",
-        ),
-        _money_chain("winprice", "spend"),
-        _money_chain("adpayment", "cost"),
-    ]
+    [f"CAST(sum({expr}) AS BIGINT) AS {name}" for name, expr in BRANCH_COUNT_CASES]
+    + [f"coalesce(sum({expr}), 0.0) AS {name}" for name, expr in BRANCH_MONEY_CASES]
+)
+
+# Per-event branch-rule contributions.
+KPI_BRANCH_FLAGS = ",\n  ".join(
+    [f"CAST({expr} AS INTEGER) AS {name}" for name, expr in BRANCH_COUNT_CASES]
+    + [f"{expr} AS {name}" for name, expr in BRANCH_MONEY_CASES]
 )
 
 _SRC, _DST = non_ascii_digits()

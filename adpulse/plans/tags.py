@@ -195,6 +195,12 @@ def profile_tag_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_maps(user_tag_profiles(spark, data_dir))
 
 
+PROFILE_TAG_MAP_SQL = (
+    "SELECT user_key, map_from_entries(list(struct_pack(k := tag, v := weight))) AS tags"
+    f" FROM ({USER_TAG_PROFILES_SQL}) GROUP BY user_key"
+)
+
+
 def tag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and events behind every tag."""
     return profiles.tag_user_counts(user_tag_profiles(spark, data_dir))

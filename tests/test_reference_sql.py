@@ -20,6 +20,9 @@ CASES = {
         kpi.REGION_KPI_BRANCH_SQL,
     ),
     "kpi_grand_totals": (kpi.kpi_grand_totals, kpi.KPI_GRAND_TOTALS_SQL),
+    "event_kpi_flags": (kpi.event_kpi_flags, kpi.EVENT_KPI_FLAGS_SQL),
+    "scan_raw_log": (ingest.scan_raw_log, ingest.SCAN_RAW_LOG_SQL),
+    "profile_tag_map": (tags.profile_tag_map, tags.PROFILE_TAG_MAP_SQL),
     "kpi_grand_totals_branch": (kpi.kpi_grand_totals_branch, kpi.KPI_GRAND_TOTALS_BRANCH_SQL),
     "channel_kpi": (kpi.channel_kpi_report, kpi.CHANNEL_KPI_SQL),
     "os_kpi": (kpi.os_kpi_report, kpi.OS_KPI_SQL),
