@@ -82,3 +82,36 @@ def test_salted_lookup_joins_give_the_same_rows(spark, sf001):
             spark.conf.unset(key)
     assert "SortMergeJoin" in salted_plan and "Generate" in salted_plan
     assert got == expected
+
+
+def test_hot_key_is_split_on_the_shuffle_path(spark):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.joins import lookup_join
+
+    # Made-up rows for the test: key "hot" holds a third of all facts.
+    facts = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 5000).cast("string"))).alias("key"),
+        F.col("id"),
+    )
+    lookup = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"), F.lit(1).alias("v"))
+    lookup = lookup.unionByName(spark.createDataFrame([("hot", 2)], "key string, v int"))
+    settings = {
+        "spark.adpulse.maxBroadcastRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = lookup_join(facts, lookup, ["key"], "left")
+        total = joined.agg(F.count("*"), F.sum("v")).collect()[0]
+        joined.collect()
+        final = plan_of(joined)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert tuple(total) == (60000, 40000 + 20000 * 2)
+    assert "isFinalPlan=true" in final and "skew=true" in final
