@@ -1,0 +1,19 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_coarse(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``minimum`` partitions (default: the cluster's parallelism)
+    when it has fewer, so CPU-heavy per-row work is not left to a few tasks.
+
+    A large input read from many files already has enough partitions and passes
+    through unchanged; only a coarse input (one small file, one row group) pays
+    for the extra exchange.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

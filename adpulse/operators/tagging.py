@@ -19,6 +19,7 @@ from adpulse.functions.tags import district_tag, keyword_candidates, keyword_tag
 from adpulse.operators.app_names import TAG_FILL, fill_app_names
 from adpulse.operators.districts import attach_district
 from adpulse.operators.joins import anti_join
+from adpulse.operators.partitioning import spread_if_coarse
 
 # Event columns the standard taggers read.
 TAGGER_COLUMNS: tuple[str, ...] = (
@@ -80,9 +81,10 @@ def event_tag_rows(
     ``dictionary`` (appid, appname) resolves empty app names; ``stop_words`` (word)
     removes keywords; ``districts`` (lat, long, business), when given, adds district
     tags; ``taggers`` are caller-supplied array<string> tag expressions (or functions of
-    the event DataFrame returning one).
+    the event DataFrame returning one). Tagging is CPU-heavy per event, so a coarse
+    input is spread over the cluster first.
     """
-    df = fill_app_names(events, dictionary, TAG_FILL, out="_tag_app_name")
+    df = fill_app_names(spread_if_coarse(events), dictionary, TAG_FILL, out="_tag_app_name")
     extra = []
     if districts is not None:
         df = attach_district(df, districts, out="_tag_business")

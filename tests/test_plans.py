@@ -115,3 +115,12 @@ def test_hot_key_is_split_on_the_shuffle_path(spark):
             spark.conf.unset(k)
     assert tuple(total) == (60000, 40000 + 20000 * 2)
     assert "isFinalPlan=true" in final and "skew=true" in final
+
+
+def test_spread_only_when_coarse(spark):
+    from adpulse.operators.partitioning import spread_if_coarse
+
+    coarse = spark.range(100).coalesce(1)
+    assert spread_if_coarse(coarse, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread_if_coarse(wide, 4) is wide
