@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import ensure_checkpoint_dir
 from adpulse.functions.identity import device_ids
+from adpulse.operators.partitioning import spread_if_coarse
 
 MAX_ROUNDS = 64
 
@@ -100,7 +101,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
 
 def identity_components(events: DataFrame) -> DataFrame:
     """Identifiers of all events merged transitively into identities."""
-    id_sets = identifier_sets(events)
+    id_sets = identifier_sets(spread_if_coarse(events))
     nodes = id_sets.select(F.explode("ids").alias("identifier")).distinct()
     return connected_components(identifier_edges(id_sets), nodes)
 
