@@ -1,7 +1,7 @@
 """Command line: run one job over a data folder and store its result.
 
     python -m adpulse region_kpi_report /data/ads --out /reports/region_kpi
-    spark-submit adpulse/cli.py user_tag_profiles /data/ads --out /reports/profiles --format json
+    spark-submit --py-files adpulse.zip adpulse/cli.py user_tag_profiles /data/ads --out /reports/profiles --format json
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory,
 ``spark.checkpoint.dir`` and the ``spark.adpulse.*`` settings are taken from the
