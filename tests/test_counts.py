@@ -49,3 +49,26 @@ def test_sql_text_report_against_duckdb(spark, odd):
     from helpers import assert_same_rows
 
     assert_same_rows(sql_reports.sql_over_log(spark, odd), duck(odd), kpi.REGION_KPI_SQL)
+
+
+def test_partitioning_never_changes_a_result(spark, sf0001):
+    from adpulse.operators.kpi_reports import kpi_report
+    from adpulse.operators.profiles import user_tag_profiles
+    from adpulse.plans import apps
+
+    events = spark.read.parquet(f"{sf0001}/ad_events.parquet")
+    dictionary, stop = apps.dictionary(spark, sf0001), apps.scan_stopwords(spark, sf0001)
+
+    def results(ev):
+        return (
+            rows_of(kpi_report(ev, ["provincename", "cityname"])),
+            rows_of(user_tag_profiles(ev, dictionary, stop)),
+        )
+
+    baseline = results(events)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert results(events.repartition(7, "sessionid")) == baseline
+        assert results(events.coalesce(1)) == baseline
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
