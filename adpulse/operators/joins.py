@@ -13,6 +13,7 @@ partitions.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from operator import and_
 
@@ -21,6 +22,15 @@ from pyspark.sql import functions as F
 
 from adpulse.config import lookup_salt_buckets, max_broadcast_rows
 
+log = logging.getLogger(__name__)
+
+
+def _skew_handling_enabled(spark) -> bool:
+    conf = spark.conf
+    return conf.get("spark.sql.adaptive.enabled", "true").lower() == "true" and (
+        conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
 
 def has_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
@@ -54,6 +64,12 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
     keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
     buckets = lookup_salt_buckets(facts.sparkSession)
+    if buckets == 1 and not _skew_handling_enabled(facts.sparkSession):
+        log.warning(
+            "shuffled lookup join on %s without adaptive skew handling; a hot key stays in one task "
+            "unless spark.adpulse.lookupSaltBuckets is set above 1",
+            keys,
+        )
     if buckets > 1:
         matched = _salted_join(facts.where(keyed), lookup, keys, how, buckets)
     else:

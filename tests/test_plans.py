@@ -124,3 +124,18 @@ def test_spread_only_when_coarse(spark):
     assert spread_if_coarse(coarse, 4).rdd.getNumPartitions() == 4
     wide = spark.range(100).repartition(6)
     assert spread_if_coarse(wide, 4) is wide
+
+
+def test_warns_when_hot_keys_cannot_be_split(spark, caplog):
+    from adpulse.operators.joins import lookup_join
+
+    facts = spark.createDataFrame([("a", 1)], "key string, n int")
+    lookup = spark.createDataFrame([("a", 2)], "key string, v int")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        with caplog.at_level("WARNING", logger="adpulse.operators.joins"):
+            rows = lookup_join(facts, lookup, ["key"], broadcast=False).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+    assert [tuple(r) for r in rows] == [("a", 1, 2)]
+    assert "hot key" in caplog.text
