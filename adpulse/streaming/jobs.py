@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.config import new_run_dir
+from adpulse.config import ensure_checkpoint_dir, new_run_dir
 from adpulse.functions.kpi import kpi_aggregations
 from adpulse.operators.counts import REGION_KEYS, count_by
 from adpulse.operators.profiles import user_tag_profiles
@@ -95,8 +95,10 @@ def compact_profiles(spark: SparkSession, root: str) -> int:
 def stream_user_tag_profiles(spark: SparkSession, data_dir: str, root: str | None = None, **source) -> DataFrame:
     """User tag profiles maintained incrementally from a stream of ad events."""
     root = root or new_run_dir(spark, "stream_user_tag_profiles")
-    dictionary = app_dict.app_dictionary(read_table(spark, data_dir, APP_DICT_LINES))
-    stop_words = scan_stop_words(read_table(spark, data_dir, STOP_WORDS))
+    # The lookups are static: derive them once, not in every micro-batch.
+    ensure_checkpoint_dir(spark)
+    dictionary = app_dict.app_dictionary(read_table(spark, data_dir, APP_DICT_LINES)).checkpoint(eager=True)
+    stop_words = scan_stop_words(read_table(spark, data_dir, STOP_WORDS)).checkpoint(eager=True)
     events = read_table_stream(spark, data_dir, AD_EVENTS, **source)
     start_profile_partials(events, dictionary, stop_words, root).awaitTermination()
     return current_profiles(spark, root)
