@@ -1,9 +1,10 @@
 """The eleven advertising KPIs as Column predicates and aggregate expressions.
 
 Two rule sets exist. ``"sql"`` (the default) is the report definition: each metric
-is an independent predicate. ``"branch"`` reproduces the per-event vector job, whose
-if/else chains make valid and ad requests always 0, count a winning bid as a bid but
-not a win, count clicks as impressions and ignore the money thresholds.
+is an independent predicate. ``"branch"`` is the per-event rule set that builds a
+metric vector per event with if/else chains; its first-match order makes valid and
+ad requests always 0, counts a winning bid as a bid but not a win, counts clicks as
+impressions and ignores the money thresholds.
 
 Metrics 1-9 count matching events; ``spend`` sums winprice/1000 and ``cost`` sums
 adpayment/1000 over matching events. A group with no match reports 0.

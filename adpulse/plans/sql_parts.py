@@ -2,7 +2,7 @@
 
 The fragments restate the report definitions independently of the Spark code:
 the SQL rules as FILTER clauses, the branch rules as ordered CASE chains that mirror
-the original per-event if/else logic, and raw-log parsing with list functions.
+the per-event if/else logic of that rule set, and raw-log parsing with list functions.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ _CLICK = "requestmode = 3 AND iseffective = 1"
 _BILLED_IMPRESSION = f"{_IMPRESSION} AND isbilling = 1"
 _BILLED_CLICK = f"{_CLICK} AND isbilling = 1"
 
-# Branch-rule counts as ordered CASE chains, mirroring the original if/else logic.
+# Branch-rule counts as ordered CASE chains: the first matching branch decides.
 BRANCH_COUNT_CASES: tuple[tuple[str, str], ...] = (
     ("raw_requests", _case([(_REQ.format(1), 1), (_REQ.format(2), 1), (_REQ.format(3), 1)])),
     ("valid_requests", _case([(_REQ.format(1), 0), (_REQ.format(2), 1), (_REQ.format(3), 1)])),

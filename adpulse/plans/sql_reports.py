@@ -1,6 +1,6 @@
 """Reports written as Spark SQL over the event table registered as a temporary view.
 
-The view is named ``log`` by default, as the original SQL reports expected. The
+The view is named ``log`` by default, the name the report SQL uses. The
 SQL text goes through the same Catalyst optimizer as the DataFrame jobs, so the
 plan is the same: a pruned scan, a partial and a final aggregate, one shuffle.
 """
