@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -
     return int(versions.agg(F.max(VERSION)).first()[0])
 
 
+def has_versions(spark: SparkSession, root: str) -> bool:
+    """True when ``root`` already holds at least one store version."""
+    try:
+        latest_version(spark, root)
+    except AnalysisException:
+        return False
+    return True
+
+
 def initial_snapshot(store: DataFrame) -> DataFrame:
     """A store table (appid, appname) as version data: no dictionary line set it."""
     return store.select("appid", "appname", F.lit(None).cast("long").alias("line_no"))

@@ -127,9 +127,13 @@ def start_store_upserts(lines: DataFrame, root: str):
 
 
 def stream_app_dict_to_store(spark: SparkSession, data_dir: str, root: str | None = None, **source) -> DataFrame:
-    """Dictionary lines applied to the key-value store batch by batch; returns the final store."""
+    """Dictionary lines applied to the key-value store batch by batch; returns the final store.
+
+    A new ``root`` starts from the app_store table as version 0; an existing one resumes.
+    """
     root = root or new_run_dir(spark, "stream_app_dict_to_store")
-    kv_store.write_version(kv_store.initial_snapshot(read_table(spark, data_dir, APP_STORE)), root, 0)
+    if not kv_store.has_versions(spark, root):
+        kv_store.write_version(kv_store.initial_snapshot(read_table(spark, data_dir, APP_STORE)), root, 0)
     lines = read_table_stream(spark, data_dir, APP_DICT_LINES, **source)
     start_store_upserts(lines, root).awaitTermination()
     return kv_store.read_store(spark, root)

@@ -124,3 +124,14 @@ def test_compaction_keeps_results(spark, sf0001, scratch):
     jobs.compact_profiles(spark, profile_root)
     profiles = jobs.current_profiles(spark, profile_root)
     assert rows_of(profiles) == rows_of(tags.user_tag_profiles(spark, sf0001).select(*profiles.columns))
+
+
+def test_store_stream_resumes_existing_store(spark, sf0001, scratch):
+    from adpulse.sinks import kv_store
+
+    root = f"{scratch}/resume_store"
+    first = rows_of(jobs.stream_app_dict_to_store(spark, sf0001, root=root))
+    assert kv_store.has_versions(spark, root)
+    versions = kv_store.latest_version(spark, root)
+    again = rows_of(jobs.stream_app_dict_to_store(spark, sf0001, root=root))
+    assert again == first and kv_store.latest_version(spark, root) == versions
