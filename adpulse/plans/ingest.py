@@ -40,14 +40,21 @@ REJECTED_LINES_SQL = (
 )
 
 
-def log_to_parquet(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def log_to_parquet(
+    spark: SparkSession, data_dir: str, out: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
     """Typed 85-column events from the raw log, written as Parquet; returns the written table.
 
     One narrow stage: text scan, split, width filter, typed projection, Parquet write.
+    ``partition_by`` (say ``["provincename"]``) lays the table out in folders so later
+    reports that filter on those columns read only the matching folders.
     """
     out = out or new_run_dir(spark, "log_to_parquet")
-    files.write_parquet(raw_log.typed_events(_lines(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    typed = raw_log.typed_events(_lines(spark, data_dir))
+    if partition_by:
+        typed = typed.repartition(*partition_by)
+    files.write_parquet(typed, out, partition_by=partition_by)
+    return files.read_partitioned(spark, out, typed.schema, partition_by or [])
 
 
 def _typed_field_sql(position: int, kind: str) -> str:

@@ -15,6 +15,20 @@ def write_parquet(df: DataFrame, out: str, mode: str = "errorifexists", partitio
     writer.parquet(out)
 
 
+def read_partitioned(spark: SparkSession, out: str, schema: T.StructType, partition_by: list[str]) -> DataFrame:
+    """Read a table written with ``partition_by`` back with its own schema and column order.
+
+    The schema stops partition values from being re-typed by inference, and a string
+    partition value "" (stored as the default partition, read as null) is restored.
+    """
+    df = spark.read.schema(schema).parquet(out)
+    strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    for column in partition_by:
+        if column in strings:
+            df = df.withColumn(column, F.coalesce(F.col(column), F.lit("")))
+    return df.select(*schema.fieldNames())
+
+
 def write_single_json(df: DataFrame, out: str, order: list[Column] | None = None) -> None:
     """One JSON-lines part file at ``out``, replacing earlier output.
 
