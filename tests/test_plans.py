@@ -139,3 +139,19 @@ def test_warns_when_hot_keys_cannot_be_split(spark, caplog):
         spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
     assert [tuple(r) for r in rows] == [("a", 1, 2)]
     assert "hot key" in caplog.text
+
+
+def test_no_python_evaluation_in_any_job_plan(spark, sf0001):
+    from adpulse import cli
+
+    writes_or_streams = {
+        "log_to_parquet", "city_counts_by_province_files", "city_counts_hash_buckets", "province_counts_json",
+        "city_counts_json", "app_dict_to_store", "user_tag_profiles_text", "region_kpi_branch_report",
+        "app_funnel_report", "app_funnel_branch_report", "app_funnel_store_report",
+    }
+    python_nodes = ("EvalPython", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow", "PythonUDF")
+    for name, job in cli.JOBS.items():
+        if name in writes_or_streams or name.startswith("stream_"):
+            continue
+        plan = plan_of(job(spark, sf0001))
+        assert not any(node in plan for node in python_nodes), name
