@@ -23,9 +23,25 @@ def connection_from_session(spark: SparkSession) -> tuple[str | None, dict[str,
     return url, props
 
 
-def overwrite_table(df: DataFrame, url: str, table: str, properties: dict[str, str], truncate: bool = False) -> None:
-    """Replace ``table`` at ``url`` with the rows of ``df``."""
-    writer = df.write.mode("overwrite")
+def overwrite_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    truncate: bool = False,
+    max_connections: int = 8,
+    batch_size: int = 1000,
+) -> None:
+    """Replace ``table`` at ``url`` with the rows of ``df``.
+
+    At most ``max_connections`` tasks write at once (Spark coalesces beyond that),
+    each inserting ``batch_size`` rows per round trip.
+    """
+    writer = (
+        df.write.mode("overwrite")
+        .option("numPartitions", str(max_connections))
+        .option("batchsize", str(batch_size))
+    )
     if truncate:
         writer = writer.option("truncate", "true")
     writer.jdbc(url, table, properties=properties)
