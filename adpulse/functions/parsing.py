@@ -25,8 +25,6 @@ DOUBLE_PATTERN = (
     r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)[\x00-\x20]*\z"
 )
 
-EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-
 
 @lru_cache(maxsize=1)
 def non_ascii_digits() -> tuple[str, str]:
@@ -60,7 +58,10 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Double from text with Java float syntax, 0.0 when the text is not a number."""
-    core = F.regexp_replace(text, EDGE_CONTROLS, "")
-    value = F.when(text.rlike(DOUBLE_PATTERN), core.try_cast("double"))
+    """Double from text with Java float syntax, 0.0 when the text is not a number.
+
+    The pattern admits only control characters and spaces around the number, and
+    Spark's own cast trims exactly those, so the text is cast as it is.
+    """
+    value = F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
     return F.coalesce(value, F.lit(0.0))
