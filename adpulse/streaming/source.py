@@ -27,6 +27,15 @@ def read_stream(
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
-    """One table of a data folder (stored as ``<name>.parquet``) read as a stream."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    return read_stream(spark, data_dir, schema, file_glob=f"{name}.parquet", **options)
+    """One table of a data folder, ``<name>.parquet``, read as a stream.
+
+    The table may be a folder of part files (new files are picked up as they
+    arrive) or a single Parquet file, which is streamed from its folder through a
+    file-name filter.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return read_stream(spark, data_dir, static.schema, file_glob=f"{name}.parquet", **options)
+    return read_stream(spark, path, static.schema, **options)

@@ -135,3 +135,19 @@ def test_store_stream_resumes_existing_store(spark, sf0001, scratch):
     versions = kv_store.latest_version(spark, root)
     again = rows_of(jobs.stream_app_dict_to_store(spark, sf0001, root=root))
     assert again == first and kv_store.latest_version(spark, root) == versions
+
+
+def test_table_stored_as_a_folder_streams_too(spark, sf0001, scratch):
+    import shutil
+
+    from adpulse.streaming.source import read_table_stream
+
+    folder = f"{scratch}/tables"
+    spark.read.parquet(f"{sf0001}/ad_events.parquet").repartition(3).write.parquet(f"{folder}/ad_events.parquet")
+    shutil.copy(f"{sf0001}/ad_log_lines.parquet", f"{folder}/ad_log_lines.parquet")
+    for name in ("ad_events", "ad_log_lines"):
+        stream = read_table_stream(spark, folder, name)
+        target = f"{scratch}/out_{name}"
+        q = stream.writeStream.format("parquet").option("checkpointLocation", f"{target}_ck").trigger(availableNow=True).start(target)
+        q.awaitTermination()
+        assert spark.read.parquet(target).count() == spark.read.parquet(f"{folder}/{name}.parquet").count()
