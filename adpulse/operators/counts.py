@@ -32,9 +32,11 @@ def rank_within(counts: DataFrame, group: str, order: list[Column], name: str =
     return counts.withColumn(name, F.row_number().over(w))
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str = "position", dtype: str = "long") -> DataFrame:
     """Number all rows 1, 2, 3 ... along ``order`` without moving them into one task.
 
+    The numbers are 64-bit by default; ``dtype="int"`` suits bounded tables.
+
     The rows are range-partitioned and sorted along ``order``; each row's index within
     its partition comes from ``monotonically_increasing_id``. The per-partition row
     counts, one small row per partition, give each partition its offset, and that
@@ -58,6 +60,6 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(dtype)).drop(
         "_part", "_local", "_offset"
     )

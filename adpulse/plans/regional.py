@@ -56,7 +56,7 @@ def sort_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """All province/city pairs numbered from the busiest down."""
     counts = count_by(_events(spark, data_dir))
     order = [F.col("pccount").desc(), F.col("provincename").asc_nulls_first(), F.col("cityname").asc_nulls_first()]
-    return number_rows(counts, order)
+    return number_rows(counts, order, dtype="int")
 
 
 PROVINCE_COUNTS_SCHEMA = T.StructType(

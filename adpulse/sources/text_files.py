@@ -32,7 +32,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
     )
     numbered = number_rows(lines, [F.col("_file"), F.col("_block"), F.col("_seq")], name="line_no")
-    return numbered.select(F.col("line_no").cast("long"), "line")
+    return numbered.select("line_no", "line")
 
 
 def read_app_dict_text(spark: SparkSession, path: str) -> DataFrame:
