@@ -1,0 +1 @@
+"""Column expressions: number parsing, KPI predicates, device identity and taggers."""

@@ -1,0 +1 @@
+"""Table-in/table-out operators built from DataFrame transformations."""

@@ -1,0 +1 @@
+"""Writers: files, JDBC, the versioned key-value store and console reports."""

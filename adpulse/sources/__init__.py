@@ -1,0 +1 @@
+"""Readers for the stored tables and the plain-text inputs."""

@@ -1,0 +1 @@
+"""Restartable Structured Streaming versions of the reports, profiles and store upserts."""
