@@ -100,10 +100,20 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
 
 
 def identity_components(events: DataFrame) -> DataFrame:
-    """Identifiers of all events merged transitively into identities."""
+    """Identifiers of all events merged transitively into identities.
+
+    The events are read once: each identifier is paired with its event's smallest
+    identifier, the distinct pairs are checkpointed, and both the links and the
+    node list come from that table.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
     id_sets = identifier_sets(spread_if_coarse(events))
-    nodes = id_sets.select(F.explode("ids").alias("identifier")).distinct()
-    return connected_components(identifier_edges(id_sets), nodes)
+    pairs = (
+        id_sets.select(F.array_min("ids").alias("lo"), F.explode("ids").alias("hi")).distinct().checkpoint(eager=True)
+    )
+    edges = pairs.where(F.col("hi") != F.col("lo"))
+    nodes = pairs.select(F.col("hi").alias("identifier")).distinct()
+    return connected_components(edges, nodes)
 
 
 def unified_profiles(profiles: DataFrame, components: DataFrame) -> DataFrame:
