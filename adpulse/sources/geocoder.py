@@ -19,7 +19,10 @@ from adpulse.schema import GEOCODER_WRAPPER
 def reply_business(body: Column) -> Column:
     """District text of one reply, "" when the reply does not resolve."""
     payload = F.regexp_extract(F.replace(body, F.lit(GEOCODER_WRAPPER), F.lit("")), r"(?s)\A(.*)\)", 1)
-    readable = F.json_object_keys(payload).isNotNull()
+    # Exactly one complete JSON object: wrapped in brackets it must parse as a
+    # one-element array (trailing text fails), and that element must be an object.
+    whole = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    readable = whole & F.json_object_keys(payload).isNotNull()
     has_result = F.get_json_object(payload, "$.result").isNotNull()
     business = F.nullif(F.get_json_object(payload, "$.result.business"), F.lit(""))
     first_poi_tag = F.get_json_object(payload, "$.pois[0].tag")

@@ -72,3 +72,61 @@ def test_geocoder_called_once_per_unresolved_coordinate(spark, sf0001, scratch):
     assert stored.select("lat", "long").distinct().count() == stored.count()
     resolved = {r.lat: r.business for r in district_table(stored).collect()}
     assert all(v == "test district " + k for k, v in resolved.items())
+
+
+WRAPPER = "renderReverse&&renderReverse("
+
+
+def reply_model(body: str) -> str:
+    """Python statement of the reply rule, for comparison."""
+    import json
+
+    if not body.startswith(WRAPPER):
+        return ""
+    stripped = body.replace(WRAPPER, "")
+    cut = stripped.rfind(")")
+    if cut < 0:
+        return ""
+    try:
+        obj = json.loads(stripped[:cut])
+    except ValueError:
+        return ""
+    if not isinstance(obj, dict) or obj.get("result") is None:
+        return ""
+    business = obj["result"].get("business") if isinstance(obj["result"], dict) else None
+    if business:
+        return business
+    pois = obj.get("pois")
+    if isinstance(pois, list) and pois and isinstance(pois[0], dict) and pois[0].get("tag") is not None:
+        return pois[0]["tag"]
+    return ""
+
+
+def test_reply_parser_matches_model(spark):
+    import json
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet="ab,;()中区 \\\"{}&", max_size=8)
+    result = st.one_of(st.none(), st.fixed_dictionaries({}, optional={"business": text}))
+    poi = st.fixed_dictionaries({}, optional={"tag": text, "name": text})
+    reply = st.fixed_dictionaries(
+        {}, optional={"result": result, "pois": st.lists(poi, max_size=2), "status": st.integers(0, 2)}
+    )
+    body = st.builds(
+        lambda obj, wrapped, ascii_only, tail: (WRAPPER if wrapped else "") + json.dumps(obj, ensure_ascii=ascii_only) + tail,
+        reply,
+        st.booleans(),
+        st.booleans(),
+        st.sampled_from([")", ")", "", "))", ") "]),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(body, min_size=1, max_size=200))
+    def check(bodies):
+        rows = [(str(i), "0", b) for i, b in enumerate(bodies)]
+        got = {r.lat: r.business for r in district_table(spark.createDataFrame(rows, "lat string, long string, body string")).collect()}
+        assert got == {str(i): reply_model(b) for i, b in enumerate(bodies)}
+
+    check()
