@@ -145,3 +145,35 @@ def test_prefix_tables_are_parameters(spark):
     own = tuple((c, "ADS:" if c == "androididsha1" else p) for c, p in DEVICE_ID_PREFIXES)
     users = {r.user_key for r in user_tag_profiles(ev, dictionary, stop, prefixes=own).collect()}
     assert users == {"IMS:X", "ADS:X"}
+
+
+def keyword_model(keywords, stop):
+    """Python statement of the keyword rule, for comparison."""
+    words = []
+    for w in (keywords or "").split("|"):
+        if w not in words:
+            words.append(w)
+    return sorted("K" + w for w in words if 3 <= len(w.encode("utf-16-le")) // 2 <= 8 and w not in stop)
+
+
+def test_keyword_tags_match_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from adpulse.operators.tagging import keyword_tag_rows
+
+    word = st.text(alphabet="abT |😀中", max_size=10)
+    stop_list = ["the", "The ", "", "😀😀", "中中中"]
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.one_of(st.none(), word), min_size=1, max_size=150))
+    def check(values):
+        events = make_events(spark, [{"sessionid": str(i), "keywords": v} for i, v in enumerate(values)])
+        stop = spark.createDataFrame([(w,) for w in stop_list], "word string")
+        got = {}
+        for r in keyword_tag_rows(events, stop).collect():
+            got.setdefault(r.sessionid, []).append(r.tag)
+        want = {str(i): keyword_model(v, set(stop_list)) for i, v in enumerate(values)}
+        assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in want.items() if v}
+
+    check()
