@@ -177,3 +177,27 @@ def test_keyword_tags_match_model(spark):
         assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in want.items() if v}
 
     check()
+
+
+def test_device_ids_match_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from adpulse.schema import DEVICE_ID_COLUMNS, DEVICE_ID_PREFIXES
+
+    value = st.one_of(st.none(), st.just(""), st.text(alphabet="abXZ09éß -", min_size=1, max_size=6))
+    event = st.fixed_dictionaries({c: value for c in DEVICE_ID_COLUMNS})
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(event, min_size=1, max_size=100))
+    def check(rows):
+        events = make_events(spark, [dict(r, sessionid=str(i)) for i, r in enumerate(rows)])
+        got = {
+            r.sessionid: (r.ids, r.key)
+            for r in events.select("sessionid", identity.device_ids().alias("ids"), identity.user_key().alias("key")).collect()
+        }
+        for i, r in enumerate(rows):
+            ids = [p + r[c].upper() for c, p in DEVICE_ID_PREFIXES if r[c]]
+            assert got[str(i)] == (ids, ids[0] if ids else None)
+
+    check()
