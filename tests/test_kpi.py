@@ -88,3 +88,66 @@ def test_branch_flags_law_on_table(spark, sf001):
     events = spark.read.parquet(f"{sf001}/ad_events.parquet")
     assert flags.count() == events.count()
     assert flags.agg(F.sum("valid_requests"), F.sum("ad_requests")).first() == (0, 0)
+
+
+def sql_rules_model(e):
+    paid = e["adplatformproviderid"] >= 100000 and e["iseffective"] == 1 and e["isbilling"] == 1
+    money = paid and e["iswin"] == 1 and e["adorderid"] > 200000 and e["adcreativeid"] > 200000
+    m, n, eff, bill = e["requestmode"], e["processnode"], e["iseffective"] == 1, e["isbilling"] == 1
+    return (
+        int(m == 1 and n >= 1), int(m == 1 and n >= 2), int(m == 1 and n == 3),
+        int(paid and e["isbid"] == 1 and e["adorderid"] != 0), int(paid and e["iswin"] == 1),
+        int(m == 2 and eff), int(m == 3 and eff), int(m == 2 and eff and bill), int(m == 3 and eff and bill),
+        e["winprice"] / 1000 if money else 0.0, e["adpayment"] / 1000 if money else 0.0,
+    )
+
+
+def branch_rules_model(e):
+    paid = e["adplatformproviderid"] >= 100000 and e["iseffective"] == 1 and e["isbilling"] == 1
+    m, n = e["requestmode"], e["processnode"]
+    if m == 1 and n >= 1:
+        requests = (1, 0, 0)
+    elif m == 1 and n >= 2:
+        requests = (1, 1, 0)
+    elif m == 1 and n >= 3:
+        requests = (1, 1, 1)
+    else:
+        requests = (0, 0, 0)
+    if paid and e["isbid"] == 1 and e["adorderid"] != 0:
+        bidding = (1, 0)
+    elif paid and e["iswin"] == 1:
+        bidding = (1, 1)
+    else:
+        bidding = (0, 0)
+    eff, bill = e["iseffective"] == 1, e["isbilling"] == 1
+    delivery = (1, 0) if m == 2 and eff else (1, 1) if m == 3 and eff else (0, 0)
+    billed = (1, 0) if m == 2 and eff and bill else (1, 1) if m == 3 and eff and bill else (0, 0)
+    money = (e["winprice"] / 1000, e["adpayment"] / 1000) if paid and e["iswin"] == 1 else (0.0, 0.0)
+    return requests + bidding + delivery + billed + money
+
+
+def test_rule_sets_match_models(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    small = st.integers(-1, 4)
+    event = st.fixed_dictionaries(
+        {
+            "requestmode": small, "processnode": small, "iseffective": small, "isbilling": small,
+            "isbid": small, "iswin": small,
+            "adplatformproviderid": st.sampled_from([0, 99999, 100000, 100001]),
+            "adorderid": st.sampled_from([0, 5, 200000, 200001]),
+            "adcreativeid": st.sampled_from([0, 200000, 200001]),
+            "winprice": st.sampled_from([0.0, 1.5, 2000.0]), "adpayment": st.sampled_from([0.0, 0.5, 500.0]),
+        }
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(event, min_size=1, max_size=150))
+    def check(rows):
+        events = make_events(spark, [dict(r, sessionid=str(i)) for i, r in enumerate(rows)])
+        for rules, model in (("sql", sql_rules_model), ("branch", branch_rules_model)):
+            flags = {r.sessionid: tuple(r[m] for m in METRICS) for r in event_kpi_flags(events, rules=rules).collect()}
+            assert flags == {str(i): model(r) for i, r in enumerate(rows)}, rules
+
+    check()
