@@ -74,9 +74,17 @@ def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def read_updates(spark: SparkSession, root: str) -> DataFrame:
+    """All batch folders written under ``root``; an error naming ``root`` if there are none yet."""
+    try:
+        return spark.read.parquet(f"{root.rstrip('/')}/{UPDATES}")
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no streaming batch has been written under {root} yet") from err
+
+
 def current_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The latest totals of every key written so far under ``root``."""
-    updates = spark.read.parquet(f"{root.rstrip('/')}/{UPDATES}")
+    updates = read_updates(spark, root)
     snapshot, upto = latest_snapshot(spark, root)
     if snapshot is not None:
         updates = updates.where(F.col(BATCH) > upto).unionByName(snapshot.withColumn(BATCH, F.lit(upto)))
@@ -85,7 +93,7 @@ def current_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> DataF
 
 def compact_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> int:
     """Write the current totals as a snapshot covering every batch so far; returns that batch id."""
-    updates = spark.read.parquet(f"{root.rstrip('/')}/{UPDATES}")
+    updates = read_updates(spark, root)
     upto = updates.agg(F.max(BATCH)).first()[0]
     covered = updates.where(F.col(BATCH) <= upto)
     snapshot, previous = latest_snapshot(spark, root)

@@ -151,3 +151,12 @@ def test_table_stored_as_a_folder_streams_too(spark, sf0001, scratch):
         q = stream.writeStream.format("parquet").option("checkpointLocation", f"{target}_ck").trigger(availableNow=True).start(target)
         q.awaitTermination()
         assert spark.read.parquet(target).count() == spark.read.parquet(f"{folder}/{name}.parquet").count()
+
+
+def test_reading_before_any_batch_names_the_folder(spark, scratch):
+    import pytest
+
+    from adpulse.streaming.totals import current_totals
+
+    with pytest.raises(FileNotFoundError, match="no streaming batch"):
+        current_totals(spark, f"{scratch}/nothing", ["provincename", "cityname"])
