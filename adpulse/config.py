@@ -4,10 +4,9 @@ and how large a lookup table may be before it stops being broadcast.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings read by the library (all optional).
 MAX_BROADCAST_ROWS_CONF = "spark.adpulse.maxBroadcastRows"
@@ -34,25 +33,17 @@ def lookup_salt_buckets(spark: SparkSession) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job output.
 
-    Taken from ``spark.adpulse.outputDir`` when set, else from ``spark.checkpoint.dir``.
-    Executors can be lost at any time, so on a cluster nothing is ever written to a
-    machine-local temporary folder and a session without either setting is an error.
-    A local-mode session, whose executors share the driver's machine, falls back to
-    a fresh temporary folder.
+    Taken from ``spark.adpulse.outputDir`` when set, else from ``spark.checkpoint.dir``,
+    else from the folder given to ``SparkContext.setCheckpointDir``, else from
+    ``spark.sql.warehouse.dir``. Executors can be lost at any time, so nothing is ever
+    written to a machine-local temporary folder.
     """
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adpulse-"))
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError(
-        "set spark.checkpoint.dir (or spark.adpulse.outputDir) to a folder every executor can reach"
-    )
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return current.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -64,3 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder if it has none yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/adpulse/checkpoints")
+
+
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder under the shared folder, and read back.
+
+    Cuts lineage like a checkpoint, but columnar: later steps read only what they use.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

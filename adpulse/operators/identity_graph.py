@@ -1,20 +1,8 @@
-"""Merging device identifiers into identities: connected components at scale.
+"""Merging device identifiers into identities.
 
 Two normalised identifiers are linked when one event lists both; an identity is a
-connected component, named by its smallest identifier (code-point order).
-
-Each event contributes a star (every identifier linked to the event's smallest),
-never all pairs. Components are then found with the alternating Large-Star /
-Small-Star rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(SoCC 2014), written as DataFrame aggregations and joins. The graph is kept as
-undirected edges (hi, lo) with hi > lo. Each round is checkpointed to cut lineage.
-Rounds stop when the graph is a forest of stars centred on their minimum: every
-node has at most one smaller neighbour and no centre has a smaller neighbour.
-
-A hub (a placeholder identifier shared by many devices) only ever appears as a
-grouping key of combinable aggregations or as a join key against a table that is
-unique on that key, which adaptive execution splits when skewed; its neighbourhood
-is never collected into one row.
+connected component, named by its smallest identifier (code-point order). Each event
+contributes a star (every identifier linked to the event's smallest), never all pairs.
 """
 
 from __future__ import annotations
@@ -24,9 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.config import ensure_checkpoint_dir
 from adpulse.functions.identity import device_ids
-from adpulse.operators.partitioning import spread_if_coarse
-
-MAX_ROUNDS = 64
+from adpulse.operators.components import connected_components
 
 
 def identifier_sets(events: DataFrame) -> DataFrame:
@@ -34,86 +20,25 @@ def identifier_sets(events: DataFrame) -> DataFrame:
     return events.select(device_ids().alias("ids")).where(F.size("ids") > 0)
 
 
-def identifier_edges(id_sets: DataFrame) -> DataFrame:
-    """Undirected links (hi, lo), hi > lo: each identifier to its event's smallest one."""
-    star = id_sets.select(F.array_min("ids").alias("lo"), F.explode("ids").alias("hi"))
-    return star.where(F.col("hi") != F.col("lo")).distinct()
-
-
-def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("hi").agg(F.min("lo").alias("m"))
-
-
-def large_star(edges: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Link every node to the smallest node of each smaller neighbour's neighbourhood.
-
-    ``dedupe=False`` leaves repeated links in place for a following small-star
-    step, which removes them itself.
-    """
-    mins = _smallest_lower_neighbour(edges).select(F.col("hi").alias("lo"), F.col("m").alias("mb"))
-    joined = edges.join(mins, "lo", "left")
-    links = joined.select("hi", F.coalesce("mb", "lo").alias("lo"))
-    return links.distinct() if dedupe else links
-
-
-def small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
-    mins = _smallest_lower_neighbour(edges)
-    joined = edges.join(mins, "hi")
-    moved = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    centre = mins.select("hi", F.col("m").alias("lo"))
-    return moved.unionByName(centre).distinct()
-
-
-def star_violations(edges: DataFrame) -> DataFrame:
-    """Nodes that break the star-forest shape: a second smaller neighbour, or a centre with one."""
-    mins = _smallest_lower_neighbour(edges)
-    split = edges.join(mins, "hi").where(F.col("lo") != F.col("m")).select("hi")
-    centres = edges.select(F.col("lo").alias("hi"))
-    lower_centres = centres.join(edges.select("hi").distinct(), "hi", "left_semi")
-    return split.unionByName(lower_centres)
-
-
-def is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one smaller neighbour and no centre has one (one job)."""
-    return star_violations(edges).limit(1).count() == 0
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(identifier, identity) for every node; identity is its component's smallest node."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    def step(graph: DataFrame) -> DataFrame:
-        return small_star(large_star(graph, dedupe=False)).checkpoint(eager=True)
-
-    # A round leaves a star forest unchanged, so the first one needs no check.
-    current = step(edges)
-    for _ in range(max_rounds):
-        if is_star_forest(current):
-            break
-        current = step(current)
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    centre = current.select(F.col("hi").alias("identifier"), F.col("lo").alias("identity"))
-    return nodes.join(centre, "identifier", "left").select(
-        "identifier", F.coalesce("identity", "identifier").alias("identity")
-    )
-
-
 def identity_components(events: DataFrame) -> DataFrame:
-    """Identifiers of all events merged transitively into identities.
+    """(identifier, identity): the identifiers of all events, merged transitively.
 
     The events are read once: each identifier is paired with its event's smallest
     identifier, the distinct pairs are checkpointed, and both the links and the
     node list come from that table.
     """
     ensure_checkpoint_dir(events.sparkSession)
-    id_sets = identifier_sets(spread_if_coarse(events))
     pairs = (
-        id_sets.select(F.array_min("ids").alias("lo"), F.explode("ids").alias("hi")).distinct().checkpoint(eager=True)
+        identifier_sets(events)
+        .select(F.array_min("ids").alias("lo"), F.explode("ids").alias("hi"))
+        .distinct()
+        .checkpoint()
+    )
+    members = connected_components(pairs.where(F.col("hi") != F.col("lo")))
+    nodes = pairs.select(F.col("hi").alias("node")).distinct()
+    return nodes.join(members, "node", "left").select(
+        F.col("node").alias("identifier"), F.coalesce("component", "node").alias("identity")
     )
-    edges = pairs.where(F.col("hi") != F.col("lo"))
-    nodes = pairs.select(F.col("hi").alias("identifier")).distinct()
-    return connected_components(edges, nodes)
 
 
 def unified_profiles(profiles: DataFrame, components: DataFrame) -> DataFrame:
