@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import benchmark_overlaps
 from adpulse.llm.jaccard_join import jaccard_components
+from adpulse.llm.line_store import deduplicate_lines
 from adpulse.llm.toxicity import fit_toxicity, toxicity_score
 from adpulse.sources.tables import read_table
 
@@ -34,3 +35,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages that stand in documents, with replaced words allowed."""
     return benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that at least ten documents hold, as a digest."""
+    kept = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_docs=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
