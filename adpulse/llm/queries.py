@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import benchmark_overlaps
 from adpulse.llm.jaccard_join import jaccard_components
 from adpulse.llm.line_store import deduplicate_lines
+from adpulse.llm.packing import pack_documents
 from adpulse.llm.toxicity import fit_toxicity, toxicity_score
 from adpulse.sources.tables import read_table
 
@@ -41,3 +44,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text without the lines that at least ten documents hold, as a digest."""
     kept = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_docs=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, tokenised and packed into sequences of 2,048 ids."""
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_documents(read_table(spark, data_dir, "documents"), ranks_file, size=2048)
