@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.decontamination import benchmark_overlaps
+from adpulse.llm.exact_copies import exact_copies
 from adpulse.llm.jaccard_join import jaccard_components
 from adpulse.llm.line_store import deduplicate_lines
 from adpulse.llm.packing import pack_documents
+from adpulse.llm.sharding import shard_documents
 from adpulse.llm.toxicity import fit_toxicity, toxicity_score
 from adpulse.sources.tables import read_table
 
@@ -50,3 +52,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, tokenised and packed into sequences of 2,048 ids."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_table(spark, data_dir, "documents"), ranks_file, size=2048)
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with equal texts and which of them stays."""
+    return exact_copies(read_table(spark, data_dir, "documents"), digest_all=True)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards with equal counts, copies together."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
