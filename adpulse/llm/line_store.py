@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def _updated_filters(filters: DataFrame, changes: DataFrame) -> DataFrame:
                 part = batch.slice(a, b - a)
                 added = part["inserted"]
                 current.insert(_halves(part["key"].filter(added)))
-                current.remove(_halves(part["key"].filter(pa.compute.invert(added))))
+                current.remove(_halves(part["key"].filter(pc.invert(added))))
         if current is not None:
             yield done()
 

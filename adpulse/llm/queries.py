@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.decontamination import benchmark_overlaps
 from adpulse.llm.exact_copies import exact_copies
 from adpulse.llm.jaccard_join import jaccard_components
+from adpulse.llm.language_id import fit_languages, language
 from adpulse.llm.line_store import deduplicate_lines
 from adpulse.llm.packing import pack_documents
 from adpulse.llm.sharding import shard_documents
@@ -65,3 +66,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models of the documents outside the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language(F.col("text"), fit_languages(docs.where(~held_out_row())))
+    return docs.select("doc_id", held_out_row().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"),
+        F.col("found.accepted").alias("accepted"),
+    )

@@ -104,7 +104,8 @@ def fit_toxicity(
         .repartition(1)
         .sortWithinPartitions(order, "doc_id", "text")
         .mapInArrow(_train(epochs), "bucket long, weight double")
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     buckets, weights = rows["bucket"].to_numpy(), rows["weight"].to_numpy()
     known = buckets < BUCKETS
