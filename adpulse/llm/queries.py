@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.chat import repaired_conversations
 from adpulse.llm.decontamination import benchmark_overlaps
 from adpulse.llm.exact_copies import exact_copies
 from adpulse.llm.jaccard_join import jaccard_components
 from adpulse.llm.language_id import fit_languages, language
 from adpulse.llm.line_store import deduplicate_lines
 from adpulse.llm.packing import pack_documents
+from adpulse.llm.repeated_passages import repeated_passages
 from adpulse.llm.sharding import shard_documents
 from adpulse.llm.toxicity import fit_toxicity, toxicity_score
 from adpulse.sources.tables import read_table
@@ -76,3 +78,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"),
         F.col("found.accepted").alias("accepted"),
     )
+
+
+def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least fifty words that stand in more than one document."""
+    return repeated_passages(read_table(spark, data_dir, "documents"), min_words=50)
+
+
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation with a legal role, rendered for training."""
+    return repaired_conversations(read_table(spark, data_dir, "conversations"))
