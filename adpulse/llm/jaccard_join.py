@@ -33,6 +33,8 @@ from adpulse.llm.text_arrays import list_values, long_list, mixed, ngram_hashes,
 from adpulse.operators.components import connected_components
 
 BAND_WIDTH = 1.5  # the largest set of a band is about this many times its smallest
+WANTED_BITS = 2**22
+SAMPLED_SETS = 20_000  # sets, about, that tell which elements are frequent; this only affects speed
 
 
 def _band_edges() -> np.ndarray:
@@ -73,27 +75,36 @@ def set_signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _signed_sets(n: int, percent: int):
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_ids(n: int):
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, at in text_blocks(batch["text"]):
-                sizes, ids, signatures = [], [], []
-                for i in range(len(at) - 1):
-                    s = shingle_set(words[at[i] : at[i + 1]], n)
-                    sizes.append(len(s))
-                    ids.append(_set_id(s))
-                    signatures.append(set_signatures(s, percent) if len(s) else s)
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in signatures])])
+                sets = [shingle_set(words[at[i] : at[i + 1]], n) for i in range(len(at) - 1)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].slice(first, len(sizes)),
-                        pa.array(sizes, type=pa.int64()),
-                        pa.array(ids, type=pa.int64()),
-                        long_list(np.concatenate(signatures), offsets),
+                        batch["doc_id"].slice(first, len(sets)),
+                        pa.array([len(s) for s in sets], type=pa.int64()),
+                        pa.array([_set_id(s) for s in sets], type=pa.int64()),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "signatures"],
+                    ["doc_id", "n_shingles", "set_id"],
                 )
 
+    return name
+
+
+def _signatures(n: int, percent: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words, at in text_blocks(batch["text"]):
+                ids, signatures = [0], [np.zeros(0, dtype=np.uint64)]
+                for i in np.flatnonzero(np.diff(at)):
+                    s = shingle_set(words[at[i] : at[i + 1]], n)
+                    ids.append(_set_id(s))
+                    signatures.append(set_signatures(s, percent))
+                owners = np.repeat(np.array(ids, dtype=np.int64), [len(x) for x in signatures])
+                flat = np.concatenate(signatures).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(owners)], ["signature", "set_id"])
+
     return sign
 
 
@@ -102,117 +113,167 @@ def _set_id(elements: np.ndarray) -> int:
     return int(mixed(total).view(np.int64)[0])
 
 
-def _whole_sets(n: int):
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall into each of about a third as many cells, at most 255."""
+    cells = 1 << max(3, int(len(elements) // 3).bit_length())
+    return np.minimum(np.bincount((elements % np.uint64(cells)).astype(np.int64), minlength=cells), 255).astype(np.uint8)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """A lower bound, from their sketches, of how many elements only one of two sets has."""
+    a, b = sorted((a.astype(np.int64), b.astype(np.int64)), key=len)
+    if len(a) < len(b):
+        if b.max() == 255:  # a full cell may hold more, so it can't be added up
+            return 0
+        b = np.minimum(b.reshape(-1, len(a)).sum(0), 255)
+    return int(np.abs(a - b).sum())
+
+
+def _whole_sets(n: int, wanted):
+    """The sets whose id falls on a wanted bit."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words, at in text_blocks(batch["text"]):
-                sets = [shingle_set(words[at[i] : at[i + 1]], n) for i in range(len(at) - 1)]
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-                ids = pa.array([_set_id(s) for s in sets], type=pa.int64())
+                ids, sets = [], [np.zeros(0, dtype=np.uint64)]
+                for i in range(len(at) - 1):
+                    s = shingle_set(words[at[i] : at[i + 1]], n)
+                    if wanted.value[(name := _set_id(s)) % WANTED_BITS]:
+                        ids.append(name)
+                        sets.append(s)
+                offsets = np.cumsum([len(x) for x in sets])
+                sketches = pa.array([sketch(x).tobytes() for x in sets[1:]], type=pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [ids, long_list(np.concatenate(sets), offsets)], ["set_id", "elements"]
+                    [pa.array(ids, type=pa.int64()), long_list(np.concatenate(sets), offsets), sketches],
+                    ["set_id", "elements", "sketch"],
                 )
 
     return build
 
 
-def _differences(percent: int):
-    """For pairs of sets: their sizes, whether they are linked, and the elements of only one."""
+def _differences(percent: int, common):
+    """For pairs of a set and its hub: whether they are linked, and how they differ.
+
+    ``prefix`` has the elements that only one of them has, the rarest first, as far as a
+    set that is similar to this one but not linked through the hub must share one of them.
+    """
+    r = (100 - percent) / (100 + percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, times = common.value
         for batch in batches:
             (left, i), (right, j) = list_values(batch["elements"]), list_values(batch["hub_elements"])
-            linked, apart = [], []
-            for k in range(batch.num_rows):
+            linked, excess, apart, prefix = [], [], [], [np.zeros(0, dtype=np.int64)]
+            for k, grouped in enumerate(batch["grouped"].to_pylist()):
+                size, hub_size = i[k + 1] - i[k], j[k + 1] - j[k]
                 both = np.sort(np.concatenate([left[i[k] : i[k + 1]], right[j[k] : j[k + 1]]]))
                 twice = both[1:] == both[:-1]
                 shared = int(np.count_nonzero(twice))
                 linked.append(100 * shared >= percent * (len(both) - shared))
+                apart.append(len(both) - 2 * shared)
+                excess.append(apart[-1] - r * size)
+                # A similar set is about as far from the hub, which bounds what both must share.
+                least = excess[-1] - r * size * 100 / percent
+                if linked[-1]:
+                    least = max(least, (r * hub_size + excess[-1]) / 2)
+                keep = min(apart[-1], int(apart[-1] - least + 1e-6) + 1)
+                if not grouped or keep <= 0:
+                    prefix.append(both[:0])
+                    continue
                 single = np.ones(len(both), dtype=bool)
                 single[1:] &= ~twice
                 single[:-1] &= ~twice
-                apart.append(both[single])
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in apart])])
+                rest = both[single]
+                at = np.minimum(np.searchsorted(frequent, rest), len(frequent) - 1)
+                known = np.where(frequent[at] == rest, times[at], 0)
+                prefix.append(rest[np.lexsort((rest, known))[:keep]])
+            offsets = np.cumsum([len(x) for x in prefix])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["set_id"],
                     batch["hub"],
-                    pa.array(np.diff(i), type=pa.int64()),
-                    pa.array(np.diff(j), type=pa.int64()),
                     pa.array(linked, type=pa.bool_()),
-                    long_list(np.concatenate([np.zeros(0, dtype=np.int64), *apart]), offsets),
+                    pa.array(excess, type=pa.float64()),
+                    pa.array(apart, type=pa.int64()),
+                    long_list(np.concatenate(prefix), offsets),
                 ],
-                ["set_id", "hub", "size", "hub_size", "linked", "apart"],
+                ["set_id", "hub", "linked", "excess", "apart", "prefix"],
             )
 
     return compare
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (set_id, hub) with the exact comparison of their sets."""
+def _common_elements(sets: DataFrame):
+    """Elements that several of a bounded sample of sets hold, sorted, and in how many."""
+    step = max(1, sets.count() // SAMPLED_SETS)
+    rows = (
+        sets.where(F.pmod("set_id", F.lit(step)) == 0)
+        .select(F.explode("elements").alias("element"))
+        .groupBy("element")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1")
+        .orderBy("element")
+        .toArrow()
+    )
+    # The last entry is there so that the arrays are never empty.
+    return np.append(rows["element"].to_numpy(), 2**63 - 1), np.append(rows["n"].to_numpy(), 0)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common) -> DataFrame:
+    """``pairs`` (set_id, hub, grouped) with the exact comparison of their sets."""
+    sets = sets.select("set_id", "elements")
     hubs = sets.select(F.col("set_id").alias("hub"), F.col("elements").alias("hub_elements"))
     return (
         pairs.join(sets, "set_id")
         .join(hubs, "hub")
-        .select("set_id", "hub", "elements", "hub_elements")
+        .select("set_id", "hub", "grouped", "elements", "hub_elements")
         .mapInArrow(
-            _differences(percent),
-            "set_id long, hub long, size long, hub_size long, linked boolean, apart array<long>",
+            _differences(percent, common),
+            "set_id long, hub long, linked boolean, excess double, apart long, prefix array<long>",
         )
     )
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
-    """(set_id, hub): every set with the hub of each signature it shares.
+    """(set_id, hub, grouped): every set with the hub of each signature it shares.
 
     A hub is the set with the most fellow members over all its signatures: the text that
-    others were copied from is closest to all of them and so shares the most.
+    others were copied from is closest to all of them and so shares the most. ``grouped``
+    is true where a third set has the signature too.
     """
     groups = members.groupBy("signature").agg(F.count("*").alias("fellows"))
     rank = members.join(groups, "signature").groupBy("set_id").agg(F.sum("fellows").alias("rank"))
-    hubs = members.join(rank, "set_id").groupBy("signature").agg(F.max(F.struct("rank", "set_id")).alias("top"))
-    hubs = hubs.select("signature", F.col("top.set_id").alias("hub"))
-    return members.join(hubs, "signature").where("set_id != hub").select("set_id", "hub").distinct()
+    hubs = (
+        members.join(rank, "set_id")
+        .groupBy("signature")
+        .agg(F.max(F.struct("rank", "set_id")).alias("top"), (F.count("*") > 2).alias("grouped"))
+        .select("signature", F.col("top.set_id").alias("hub"), "grouped")
+    )
+    pairs = members.join(hubs, "signature").where("set_id != hub")
+    return pairs.groupBy("set_id", "hub").agg(F.max("grouped").alias("grouped"))
 
 
-def _overlap_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _overlap_pairs(stars: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of a family that may be linked although one of them is not linked with the hub.
 
     With d(X) the elements that only X or only the hub has, A and B are linked only if
     d(A) and d(B) share at least (|d(A)| + |d(B)| - r * (|A| + |B|)) / 2 elements, where
     r = (100 - p) / (100 + p). If either is not linked with the hub, that number is positive.
     """
-    r = (100 - percent) / (100 + percent)
-    family = Window.partitionBy("hub")
-    stars = (
+    rows = (
         stars.join(labels, "set_id", "left")
-        .withColumn("label", F.coalesce("label", "set_id"))
-        .withColumn("strangers", F.sum(F.when(F.col("linked"), 0).otherwise(1)).over(family))
-        .withColumn("fellows", F.count("*").over(family))
-        .where("strangers > 0 and fellows > 1")
-        .withColumn("excess", F.size("apart") - r * F.col("size"))
-    )
-    rows = stars.select("hub", "set_id", F.explode("apart").alias("element"))
-    common = rows.groupBy("hub", "element").agg(F.count("*").alias("holders")).where("holders > 1")
-    ranked = (
-        stars.select("*", F.explode("apart").alias("element"))
-        .drop("apart")
-        .withColumn("n_apart", F.count("*").over(Window.partitionBy("hub", "set_id")))
-        .join(common, ["hub", "element"], "left")
-        .withColumn(
-            "left_over",  # elements of the set from this one on, the rarest first
-            F.col("n_apart")
-            - F.row_number().over(Window.partitionBy("hub", "set_id").orderBy(F.coalesce("holders", F.lit(1)), "element"))
-            + 1,
+        .select(
+            "hub", "set_id", "linked", "excess", "apart", F.coalesce("label", "set_id").alias("label"),
+            F.posexplode("prefix").alias("place", "element"),
         )
-        .where("holders is not null")
+        .withColumn("left_over", F.col("apart") - F.col("place"))
+        .drop("apart", "place")
     )
-    strangers = ranked.where("not linked").alias("a")
-    others = ranked.where(F.col("left_over") > (r * F.col("hub_size") + F.col("excess")) / 2 - 1e-6).alias("b")
+    a, b = rows.where("not linked").alias("a"), rows.alias("b")
     enough = (F.col("a.excess") + F.col("b.excess")) / 2 - 1e-6
     return (
-        strangers.join(
-            others,
+        a.join(
+            b,
             (F.col("a.hub") == F.col("b.hub"))
             & (F.col("a.element") == F.col("b.element"))
             & (F.col("a.label") != F.col("b.label"))
@@ -221,11 +282,33 @@ def _overlap_pairs(stars: DataFrame, labels: DataFrame, percent: int) -> DataFra
         .select(
             F.greatest("a.set_id", "b.set_id").alias("set_id"),
             F.least("a.set_id", "b.set_id").alias("hub"),
+            F.lit(False).alias("grouped"),
         )
         .distinct()
     )
 
 
+def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches rule a link out; much less to move than whole sets."""
+
+    @F.arrow_udf("boolean")
+    def reach(a: pa.Array, n: pa.Array, b: pa.Array, m: pa.Array) -> pa.Array:
+        rows = zip(a.to_pylist(), n.to_pylist(), b.to_pylist(), m.to_pylist(), strict=True)
+        return pa.array(
+            [
+                least_difference(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) * (100 + percent)
+                <= (i + j) * (100 - percent)
+                for x, i, y, j in rows
+            ],
+            type=pa.bool_(),
+        )
+
+    small = sets.select("set_id", F.size("elements").alias("size"), "sketch")
+    hubs = small.select(F.col("set_id").alias("hub"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch"))
+    joined = pairs.join(small, "set_id").join(hubs, "hub")
+    return joined.where(reach("sketch", "size", "hub_sketch", "hub_size")).select(pairs.columns)
+
+
 def _edges(compared: DataFrame) -> DataFrame:
     return (
         compared.where("linked")
@@ -245,15 +328,12 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     Rows that repeat a doc_id stay separate rows. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    signed = write_once(
-        texts.mapInArrow(
-            _signed_sets(words, percent), "doc_id long, n_shingles long, set_id long, signatures array<long>"
-        ),
-        "jaccard-signatures",
+    named_sets = write_once(
+        texts.mapInArrow(_set_ids(words), "doc_id long, n_shingles long, set_id long"), "jaccard-set-ids"
     )
     group = Window.partitionBy("signature")
     members = write_once(
-        signed.select("set_id", F.explode("signatures").alias("signature"))
+        texts.mapInArrow(_signatures(words, percent), "signature long, set_id long")
         .withColumn("lowest", F.min("set_id").over(group))
         .withColumn("highest", F.max("set_id").over(group))
         .where("lowest != highest")
@@ -261,34 +341,28 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         .distinct(),
         "jaccard-members",
     )
-    # One document for each set that shares a signature: only their texts are read again.
-    wanted = (
-        signed.join(members.select("set_id").distinct(), "set_id", "left_semi")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
+    # Only sets that share a signature are built in full. The bit table has a fixed size; it
+    # lets few others pass, and the joins below leave those out.
+    context = docs.sparkSession.sparkContext
+    bits = members.select(F.pmod("set_id", F.lit(WANTED_BITS)).cast("int").alias("bit")).distinct().toArrow()
+    wanted = np.zeros(WANTED_BITS, dtype=bool)
+    wanted[bits["bit"].to_numpy()] = True
     sets = write_once(
-        texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(_whole_sets(words), "set_id long, elements array<long>")
+        texts.mapInArrow(_whole_sets(words, context.broadcast(wanted)), "set_id long, elements array<long>, sketch binary")
         .dropDuplicates(["set_id"]),
         "jaccard-sets",
     )
-    stars = write_once(_compared(_hub_pairs(members), sets, percent), "jaccard-stars")
+    common = context.broadcast(_common_elements(sets))
+    stars = write_once(_compared(_hub_pairs(members), sets, percent, common), "jaccard-stars")
     edges = _edges(stars)
     labels = connected_components(edges)
-    extra = write_once(
-        _compared(
-            _overlap_pairs(stars, labels.select(F.col("node").alias("set_id"), F.col("component").alias("label")), percent),
-            sets,
-            percent,
-        ).drop("apart"),
-        "jaccard-overlaps",
-    )
+    overlaps = _overlap_pairs(stars, labels.select(F.col("node").alias("set_id"), F.col("component").alias("label")))
+    overlaps = write_once(_within_reach(overlaps, sets, percent), "jaccard-overlaps")
+    extra = write_once(_compared(overlaps, sets, percent, common).select("set_id", "hub", "linked"), "jaccard-links")
     if not _edges(extra).isEmpty():
         labels = connected_components(edges.unionByName(_edges(extra)).distinct())
     named = (
-        signed.select("doc_id", "n_shingles", "set_id")
-        .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+        named_sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
     linked = named.where("n_shingles > 0")
