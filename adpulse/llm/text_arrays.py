@@ -11,8 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000  # texts are hashed in blocks of about this size, cut at white space
+BLOCK_BYTES = 1_000_000  # texts are hashed in blocks of about this size, cut at white space
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -96,16 +97,14 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def text_blocks(
-    texts: pa.Array, separators: np.ndarray = SPACE, most_words: int = 500_000
+    texts: pa.Array, separators: np.ndarray = SPACE
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, word hashes, offsets) for runs of whole texts of about ``most_words`` words."""
-    hashes, offsets = word_hashes(texts, separators)
+    """(first text, word hashes, offsets) for runs of whole texts of about ``BLOCK_BYTES`` bytes."""
+    bounds = np.cumsum([0, *pc.binary_length(texts).fill_null(0).to_pylist()])
     first = 0
     while first < len(texts):
-        end = int(np.searchsorted(offsets, offsets[first] + most_words, "right")) - 1
-        end = min(max(end, first + 1), len(texts))
-        part = offsets[first : end + 1]
-        yield first, hashes[part[0] : part[-1]], part - part[0]
+        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
+        yield first, *word_hashes(texts.slice(first, end - first), separators)
         first = end
 
 
