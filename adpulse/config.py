@@ -1,6 +1,4 @@
-"""Session-level settings the jobs read: where to put intermediate and output data,
-and how large a lookup table may be before it stops being broadcast.
-"""
+"""Session-level settings the jobs read, and where they put intermediate and output data."""
 
 from __future__ import annotations
 
@@ -9,26 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings read by the library (all optional).
-MAX_BROADCAST_ROWS_CONF = "spark.adpulse.maxBroadcastRows"
 OUTPUT_DIR_CONF = "spark.adpulse.outputDir"
-LOOKUP_SALT_CONF = "spark.adpulse.lookupSaltBuckets"
 JDBC_URL_CONF = "spark.adpulse.jdbc.url"
 JDBC_USER_CONF = "spark.adpulse.jdbc.user"
 JDBC_PASSWORD_CONF = "spark.adpulse.jdbc.password"
 JDBC_DRIVER_CONF = "spark.adpulse.jdbc.driver"
 
-# A lookup side is broadcast only when its row count is at most this many rows.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def max_broadcast_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
-
-
-def lookup_salt_buckets(spark: SparkSession) -> int:
-    """Salt buckets for shuffled lookup joins; 1 leaves hot keys to adaptive skew handling."""
-    return max(1, int(spark.conf.get(LOOKUP_SALT_CONF, "1")))
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job output.

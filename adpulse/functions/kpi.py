@@ -109,7 +109,8 @@ def kpi_aggregations(rules: str = "sql", metrics: tuple[str, ...] = METRICS) ->
     out = []
     for m in metrics:
         if m in MONEY_METRICS:
-            out.append(F.sum(F.when(cond[m], _money_value(m)).otherwise(F.lit(0.0))).alias(m))
+            value = F.when(cond[m], _money_value(m)).otherwise(F.lit(0.0))
+            out.append(F.coalesce(F.sum(value), F.lit(0.0)).alias(m))
         else:
             out.append(F.count_if(cond[m]).alias(m))
     return out

@@ -1,92 +1,38 @@
 """Joins against lookup tables whose key is unique.
 
-A lookup side is broadcast only after its size has been checked: counting at most
-``limit + 1`` of its rows proves the bound. Past the bound the join shuffles, and
-fact rows whose key is null, which can never match, are kept out of the shuffle so
-they do not all land in the one partition that null hashes to. Hot non-null keys
-are split by adaptive execution's skew-join handling, or, with
-``spark.adpulse.lookupSaltBuckets`` above 1, by salting: each fact row gets a salt
-from a hash of its own columns (so a retried task computes the same salt) and every
-lookup row is repeated once per salt, which spreads one hot key over that many
-partitions.
+Spark decides by the lookup's size in bytes (``spark.sql.autoBroadcastJoinThreshold``)
+whether to broadcast it. Otherwise both sides are shuffled once. Hot keys are then split
+by adaptive execution's skew-join handling. Fact rows with a null key match nothing, but a
+shuffle would send them all to one task; they get a second key from a hash of their
+columns, which spreads them out.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.config import lookup_salt_buckets, max_broadcast_rows
 
-log = logging.getLogger(__name__)
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """``facts`` joined to ``lookup`` on ``keys`` (unique in ``lookup``), reading each side once.
 
-
-def _skew_handling_enabled(spark) -> bool:
-    conf = spark.conf
-    return conf.get("spark.sql.adaptive.enabled", "true").lower() == "true" and (
-        conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
-    )
-
-
-def has_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcastable(lookup: DataFrame, limit: int | None = None) -> bool:
-    limit = max_broadcast_rows(lookup.sparkSession) if limit is None else limit
-    return has_at_most(lookup, limit)
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str = "left",
-    *,
-    broadcast: bool | None = None,
-) -> DataFrame:
-    """``facts`` joined to ``lookup`` on ``keys`` (unique in ``lookup``).
-
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The fact row count
-    is preserved by ``left``. ``broadcast`` forces a strategy; by default it is chosen
-    by the checked size of ``lookup``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``left`` preserves the
+    rows of ``facts``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    if broadcast is None:
-        broadcast = broadcastable(lookup)
-    if broadcast:
-        return facts.join(F.broadcast(lookup), keys, how)
-    keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
-    buckets = lookup_salt_buckets(facts.sparkSession)
-    if buckets == 1 and not _skew_handling_enabled(facts.sparkSession):
-        log.warning(
-            "shuffled lookup join on %s without adaptive skew handling; a hot key stays in one task "
-            "unless spark.adpulse.lookupSaltBuckets is set above 1",
-            keys,
-        )
-    if buckets > 1:
-        matched = _salted_join(facts.where(keyed), lookup, keys, how, buckets)
-    else:
-        matched = facts.where(keyed).join(lookup, keys, how)
-    if how in ("inner", "left_semi"):
-        return matched
-    unkeyed = facts.where(~keyed)
-    return matched.unionByName(unkeyed, allowMissingColumns=True)
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, buckets: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets)).cast("int")
-    salted_facts = facts.withColumn("_salt", salt)
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    unkeyed = reduce(or_, [F.col(k).isNull() for k in keys])
+    apart = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(2**31)) + 1
+    return (
+        facts.withColumn("_apart", F.when(unkeyed, apart).otherwise(F.lit(0).cast("long")))
+        .join(lookup.withColumn("_apart", F.lit(0).cast("long")), [*keys, "_apart"], how)
+        .drop("_apart")
+    )
 
 
-def anti_join(facts: DataFrame, exclude: DataFrame, keys: list[str], *, broadcast: bool | None = None) -> DataFrame:
+def anti_join(facts: DataFrame, exclude: DataFrame, keys: list[str]) -> DataFrame:
     """Fact rows whose key is absent from ``exclude``; rows with a null key are kept."""
-    return lookup_join(facts, exclude.select(*keys).distinct(), keys, "left_anti", broadcast=broadcast)
+    return lookup_join(facts, exclude.select(*keys).distinct(), keys, "left_anti")

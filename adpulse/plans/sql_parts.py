@@ -1,8 +1,7 @@
 """Shared DuckDB SQL fragments for the reference queries that test the jobs.
 
 The fragments restate the report definitions independently of the Spark code:
-the SQL rules as FILTER clauses, the branch rules as ordered CASE chains that mirror
-the per-event if/else logic of that rule set, and raw-log parsing with list functions.
+both KPI rule sets as conditions on an event, and raw-log parsing with list functions.
 """
 
 from __future__ import annotations
@@ -25,47 +24,34 @@ KPI_SQL_RULES = f"""
   coalesce(sum(winprice / 1000) FILTER (WHERE {MONEY_SQL}), 0.0) AS spend,
   coalesce(sum(adpayment / 1000) FILTER (WHERE {MONEY_SQL}), 0.0) AS cost"""
 
-_REQ = "requestmode = 1 AND processnode >= {}"
-_BID = f"{PAID_SQL} AND isbid = 1 AND adorderid <> 0"
-_WIN = f"{PAID_SQL} AND iswin = 1"
-
-
-def _case(branches: list[tuple[str, object]], otherwise: str = "0") -> str:
-    whens = " ".join(f"WHEN {cond} THEN {value}" for cond, value in branches)
-    return f"CASE {whens} ELSE {otherwise} END"
-
-
-_IMPRESSION = "requestmode = 2 AND iseffective = 1"
-_CLICK = "requestmode = 3 AND iseffective = 1"
-_BILLED_IMPRESSION = f"{_IMPRESSION} AND isbilling = 1"
-_BILLED_CLICK = f"{_CLICK} AND isbilling = 1"
-
-# Branch-rule counts as ordered CASE chains: the first matching branch decides.
-BRANCH_COUNT_CASES: tuple[tuple[str, str], ...] = (
-    ("raw_requests", _case([(_REQ.format(1), 1), (_REQ.format(2), 1), (_REQ.format(3), 1)])),
-    ("valid_requests", _case([(_REQ.format(1), 0), (_REQ.format(2), 1), (_REQ.format(3), 1)])),
-    ("ad_requests", _case([(_REQ.format(1), 0), (_REQ.format(2), 0), (_REQ.format(3), 1)])),
-    ("bids", _case([(_BID, 1), (_WIN, 1)])),
-    ("wins", _case([(_BID, 0), (_WIN, 1)])),
-    ("impressions", _case([(_IMPRESSION, 1), (_CLICK, 1)])),
-    ("clicks", _case([(_IMPRESSION, 0), (_CLICK, 1)])),
-    ("billed_impressions", _case([(_BILLED_IMPRESSION, 1), (_BILLED_CLICK, 1)])),
-    ("billed_clicks", _case([(_BILLED_IMPRESSION, 0), (_BILLED_CLICK, 1)])),
-)
-BRANCH_MONEY_CASES: tuple[tuple[str, str], ...] = (
-    ("spend", _case([(_WIN, "winprice / 1000")], "0.0")),
-    ("cost", _case([(_WIN, "adpayment / 1000")], "0.0")),
-)
+_BID = "(isbid = 1 AND adorderid <> 0)"
+
+# When an event counts under the branch rules. Valid and ad requests are always 0 there.
+BRANCH_CONDITIONS = {
+    "raw_requests": "requestmode = 1 AND processnode >= 1",
+    "valid_requests": "false",
+    "ad_requests": "false",
+    "bids": f"{PAID_SQL} AND ({_BID} OR iswin = 1)",
+    "wins": f"{PAID_SQL} AND iswin = 1 AND NOT {_BID}",
+    "impressions": "requestmode IN (2, 3) AND iseffective = 1",
+    "clicks": "requestmode = 3 AND iseffective = 1",
+    "billed_impressions": "requestmode IN (2, 3) AND iseffective = 1 AND isbilling = 1",
+    "billed_clicks": "requestmode = 3 AND iseffective = 1 AND isbilling = 1",
+}
+_BRANCH_MONEY = {"spend": "winprice", "cost": "adpayment"}
 
 KPI_BRANCH_RULES = ",\n  ".join(
-    [f"CAST(sum({expr}) AS BIGINT) AS {name}" for name, expr in BRANCH_COUNT_CASES]
-    + [f"coalesce(sum({expr}), 0.0) AS {name}" for name, expr in BRANCH_MONEY_CASES]
+    [f"count(*) FILTER (WHERE {condition}) AS {name}" for name, condition in BRANCH_CONDITIONS.items()]
+    + [
+        f"coalesce(sum({price} / 1000) FILTER (WHERE {PAID_SQL} AND iswin = 1), 0.0) AS {name}"
+        for name, price in _BRANCH_MONEY.items()
+    ]
 )
 
-# Per-event branch-rule contributions.
+# The same, for each event.
 KPI_BRANCH_FLAGS = ",\n  ".join(
-    [f"CAST({expr} AS INTEGER) AS {name}" for name, expr in BRANCH_COUNT_CASES]
-    + [f"{expr} AS {name}" for name, expr in BRANCH_MONEY_CASES]
+    [f"CAST(({condition}) AS INTEGER) AS {name}" for name, condition in BRANCH_CONDITIONS.items()]
+    + [f"if({PAID_SQL} AND iswin = 1, {price} / 1000, 0.0) AS {name}" for name, price in _BRANCH_MONEY.items()]
 )
 
 _SRC, _DST = non_ascii_digits()

@@ -1,9 +1,4 @@
-"""Reports written as Spark SQL over the event table registered as a temporary view.
-
-The view is named ``log`` by default, the name the report SQL uses. The
-SQL text goes through the same Catalyst optimizer as the DataFrame jobs, so the
-plan is the same: a pruned scan, a partial and a final aggregate, one shuffle.
-"""
+"""Reports written as Spark SQL over the event table registered as a temporary view."""
 
 from __future__ import annotations
 
@@ -12,32 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.schema import AD_EVENTS
 from adpulse.sources.tables import read_table
 
-REGION_KPI_SPARK_SQL = """
-SELECT provincename, cityname,
-  count_if(requestmode = 1 AND processnode >= 1) AS raw_requests,
-  count_if(requestmode = 1 AND processnode >= 2) AS valid_requests,
-  count_if(requestmode = 1 AND processnode = 3) AS ad_requests,
-  count_if(adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0) AS bids,
-  count_if(adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1 AND iswin = 1) AS wins,
-  count_if(requestmode = 2 AND iseffective = 1) AS impressions,
-  count_if(requestmode = 3 AND iseffective = 1) AS clicks,
-  count_if(requestmode = 2 AND iseffective = 1 AND isbilling = 1) AS billed_impressions,
-  count_if(requestmode = 3 AND iseffective = 1 AND isbilling = 1) AS billed_clicks,
-  sum(CASE WHEN adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1 AND iswin = 1
-            AND adorderid > 200000 AND adcreativeid > 200000 THEN winprice / 1000 ELSE 0.0 END) AS spend,
-  sum(CASE WHEN adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1 AND iswin = 1
-            AND adorderid > 200000 AND adcreativeid > 200000 THEN adpayment / 1000 ELSE 0.0 END) AS cost
-FROM {view}
-GROUP BY provincename, cityname
+# Where each operating system's clicks come from: its provinces by their share of them.
+CLICK_SHARE_SQL = """
+WITH clicks AS (
+  SELECT client, provincename, count(*) AS clicks, count(DISTINCT sessionid) AS sessions
+  FROM log
+  WHERE requestmode = 3
+  GROUP BY client, provincename
+)
+SELECT client, provincename, clicks, sessions,
+  clicks * 1.0D / sum(clicks) OVER (PARTITION BY client) AS share,
+  rank() OVER (PARTITION BY client ORDER BY clicks DESC) AS place
+FROM clicks
 """
 
 
 def sql_over_events(spark: SparkSession, events: DataFrame, sql: str, view: str = "log") -> DataFrame:
-    """Run ``sql`` (with ``{view}`` standing for the view name) over ``events`` registered as ``view``."""
+    """Run ``sql`` with ``events`` registered as the temporary view ``view``."""
     events.createOrReplaceTempView(view)
-    return spark.sql(sql.format(view=view))
+    return spark.sql(sql)
 
 
 def sql_over_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regional KPI report as SQL text over the event table registered as view ``log``."""
-    return sql_over_events(spark, read_table(spark, data_dir, AD_EVENTS), REGION_KPI_SPARK_SQL)
+    """(client, provincename, clicks, sessions, share, place): clicks by operating system and province."""
+    return sql_over_events(spark, read_table(spark, data_dir, AD_EVENTS), CLICK_SHARE_SQL)
+
+
+# DuckDB reference for ``sql_over_log``.
+CLICK_SHARE_REFERENCE_SQL = """
+SELECT client, provincename, n AS clicks, sessions,
+  n / (SELECT count(*) FROM ad_events o WHERE o.client = c.client AND o.requestmode = 3) AS share,
+  1 + (SELECT count(*) FROM (SELECT client, provincename, count(*) AS m FROM ad_events WHERE requestmode = 3
+       GROUP BY ALL) o WHERE o.client = c.client AND o.m > c.n) AS place
+FROM (SELECT client, provincename, count(*) AS n, count(DISTINCT sessionid) AS sessions
+      FROM ad_events WHERE requestmode = 3 GROUP BY ALL) c
+"""

@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from adpulse.plans import ingest, kpi, regional, sql_reports
+from adpulse.plans import ingest, regional, sql_reports
 from helpers import duck, rows_of
 
 
@@ -41,14 +41,10 @@ def test_scan_round_trips_every_line(spark, odd):
     assert scanned.where(F.size("fields") != F.col("n_fields")).count() == 0
 
 
-def test_sql_text_report_equals_dataframe_report(spark, sf001):
-    assert rows_of(sql_reports.sql_over_log(spark, sf001)) == rows_of(kpi.region_kpi_report(spark, sf001))
-
-
 def test_sql_text_report_against_duckdb(spark, odd):
     from helpers import assert_same_rows
 
-    assert_same_rows(sql_reports.sql_over_log(spark, odd), duck(odd), kpi.REGION_KPI_SQL)
+    assert_same_rows(sql_reports.sql_over_log(spark, odd), duck(odd), sql_reports.CLICK_SHARE_REFERENCE_SQL)
 
 
 def test_partitioning_never_changes_a_result(spark, sf0001):

@@ -103,27 +103,23 @@ def sql_rules_model(e):
 
 
 def branch_rules_model(e):
-    paid = e["adplatformproviderid"] >= 100000 and e["iseffective"] == 1 and e["isbilling"] == 1
-    m, n = e["requestmode"], e["processnode"]
-    if m == 1 and n >= 1:
-        requests = (1, 0, 0)
-    elif m == 1 and n >= 2:
-        requests = (1, 1, 0)
-    elif m == 1 and n >= 3:
-        requests = (1, 1, 1)
-    else:
-        requests = (0, 0, 0)
-    if paid and e["isbid"] == 1 and e["adorderid"] != 0:
-        bidding = (1, 0)
-    elif paid and e["iswin"] == 1:
-        bidding = (1, 1)
-    else:
-        bidding = (0, 0)
-    eff, bill = e["iseffective"] == 1, e["isbilling"] == 1
-    delivery = (1, 0) if m == 2 and eff else (1, 1) if m == 3 and eff else (0, 0)
-    billed = (1, 0) if m == 2 and eff and bill else (1, 1) if m == 3 and eff and bill else (0, 0)
-    money = (e["winprice"] / 1000, e["adpayment"] / 1000) if paid and e["iswin"] == 1 else (0.0, 0.0)
-    return requests + bidding + delivery + billed + money
+    effective = e["iseffective"] == 1
+    billed = effective and e["isbilling"] == 1
+    paid = billed and e["adplatformproviderid"] >= 100000
+    won = paid and e["iswin"] == 1
+    bid = paid and e["isbid"] == 1 and e["adorderid"] != 0
+    shown, clicked = e["requestmode"] in (2, 3), e["requestmode"] == 3
+    counts = {
+        "raw_requests": e["requestmode"] == 1 and e["processnode"] >= 1,
+        "bids": bid or won,
+        "wins": won and not bid,
+        "impressions": effective and shown,
+        "clicks": effective and clicked,
+        "billed_impressions": billed and shown,
+        "billed_clicks": billed and clicked,
+    }
+    money = {"spend": won * e["winprice"] / 1000, "cost": won * e["adpayment"] / 1000}
+    return tuple(money[m] if m in money else int(counts.get(m, False)) for m in METRICS)
 
 
 def test_rule_sets_match_models(spark):
@@ -151,3 +147,11 @@ def test_rule_sets_match_models(spark):
             assert flags == {str(i): model(r) for i, r in enumerate(rows)}, rules
 
     check()
+
+
+def test_totals_of_no_events_are_zero(spark):
+    from adpulse.functions.kpi import kpi_aggregations
+
+    none = make_events(spark, [{"sessionid": "x"}]).where("sessionid is null")
+    for rules in ("sql", "branch"):
+        assert set(none.agg(*kpi_aggregations(rules)).first()) == {0}

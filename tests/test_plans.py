@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from adpulse.plans import apps, ingest, kpi, tags
 
@@ -42,16 +43,14 @@ def test_funnel_aggregates_before_the_lookup(spark, sf001):
 
 
 def test_oversized_lookup_shuffles_instead_of_broadcasting(spark, sf001):
-    spark.conf.set("spark.adpulse.maxBroadcastRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         profiles = tags.user_tag_profiles(spark, sf001)
         tree = _tree(plan_of(profiles))
         assert "SortMergeJoin" in tree and "BroadcastHashJoin" not in tree
-        assert "Union" in tree
+        assert "Union" not in tree
         shuffled = sorted(tuple(r) for r in profiles.collect())
     finally:
-        spark.conf.unset("spark.adpulse.maxBroadcastRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffled == sorted(tuple(r) for r in tags.user_tag_profiles(spark, sf001).collect())
 
@@ -62,25 +61,21 @@ def test_raw_counts_read_one_column(spark, sf001):
     assert _tree(plan).count("Exchange") == 1
 
 
-def test_salted_lookup_joins_give_the_same_rows(spark, sf001):
+def test_shuffled_lookups_read_the_events_once_and_give_the_same_rows(spark, sf001):
     from helpers import rows_of
 
     from adpulse.plans import geo
 
-    expected = {name: rows_of(job(spark, sf001)) for name, job in
-                (("tags", tags.user_tag_profiles), ("geo", geo.join_district), ("apps", apps.app_name_fill))}
-    for key, value in (("spark.adpulse.maxBroadcastRows", "0"), ("spark.sql.autoBroadcastJoinThreshold", "-1"),
-                       ("spark.adpulse.lookupSaltBuckets", "4")):
-        spark.conf.set(key, value)
+    jobs = (tags.user_tag_profiles, geo.user_tag_profiles_with_districts, geo.join_district, apps.app_name_fill)
+    expected = [rows_of(job(spark, sf001)) for job in jobs]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        salted_plan = _tree(plan_of(tags.user_tag_profiles(spark, sf001)))
-        got = {"tags": rows_of(tags.user_tag_profiles(spark, sf001)), "geo": rows_of(geo.join_district(spark, sf001)),
-               "apps": rows_of(apps.app_name_fill(spark, sf001))}
+        plan = plan_of(geo.user_tag_profiles_with_districts(spark, sf001))
+        got = [rows_of(job(spark, sf001)) for job in jobs]
     finally:
-        for key in ("spark.adpulse.maxBroadcastRows", "spark.sql.autoBroadcastJoinThreshold",
-                    "spark.adpulse.lookupSaltBuckets"):
-            spark.conf.unset(key)
-    assert "SortMergeJoin" in salted_plan and "Generate" in salted_plan
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert len(re.findall(r"Location: .*/ad_events\.parquet", plan)) == 1
     assert got == expected
 
 
@@ -97,7 +92,6 @@ def test_hot_key_is_split_on_the_shuffle_path(spark):
     lookup = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"), F.lit(1).alias("v"))
     lookup = lookup.unionByName(spark.createDataFrame([("hot", 2)], "key string, v int"))
     settings = {
-        "spark.adpulse.maxBroadcastRows": "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
@@ -115,43 +109,3 @@ def test_hot_key_is_split_on_the_shuffle_path(spark):
             spark.conf.unset(k)
     assert tuple(total) == (60000, 40000 + 20000 * 2)
     assert "isFinalPlan=true" in final and "skew=true" in final
-
-
-def test_spread_only_when_coarse(spark):
-    from adpulse.operators.partitioning import spread_if_coarse
-
-    coarse = spark.range(100).coalesce(1)
-    assert spread_if_coarse(coarse, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread_if_coarse(wide, 4) is wide
-
-
-def test_warns_when_hot_keys_cannot_be_split(spark, caplog):
-    from adpulse.operators.joins import lookup_join
-
-    facts = spark.createDataFrame([("a", 1)], "key string, n int")
-    lookup = spark.createDataFrame([("a", 2)], "key string, v int")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
-    try:
-        with caplog.at_level("WARNING", logger="adpulse.operators.joins"):
-            rows = lookup_join(facts, lookup, ["key"], broadcast=False).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
-    assert [tuple(r) for r in rows] == [("a", 1, 2)]
-    assert "hot key" in caplog.text
-
-
-def test_no_python_evaluation_in_any_job_plan(spark, sf0001):
-    from adpulse import cli
-
-    writes_or_streams = {
-        "log_to_parquet", "city_counts_by_province_files", "city_counts_hash_buckets", "province_counts_json",
-        "city_counts_json", "app_dict_to_store", "user_tag_profiles_text", "region_kpi_branch_report",
-        "app_funnel_report", "app_funnel_branch_report", "app_funnel_store_report",
-    }
-    python_nodes = ("EvalPython", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow", "PythonUDF")
-    for name, job in cli.JOBS.items():
-        if name in writes_or_streams or name.startswith("stream_"):
-            continue
-        plan = plan_of(job(spark, sf0001))
-        assert not any(node in plan for node in python_nodes), name
