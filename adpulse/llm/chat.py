@@ -35,7 +35,7 @@ BETWEEN = {
     (0, 1): (), (0, 2): (1,),
     (1, 2): (),
     (2, 1): (),
-}
+}
 AT_END = {START: (), 0: (1, 2), 1: (2,), 2: ()}
 
 
