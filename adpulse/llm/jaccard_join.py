@@ -3,9 +3,12 @@
 Method (Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins", VLDB 2006):
 sets of similar size fall into one band. For each band the domain of n-grams is cut
 into partitions, and a set's signatures are hashes of what it holds in single
-partitions. Two sets with a similarity of at least p percent differ in at most
-k = size * (100 - p) / p elements, so of any k + 1 partitions that hold something, one
-is the same in both. A set near the upper end of its band also signs for the next one.
+partitions. Two sets of a and b elements with a similarity of at least p percent differ
+in at most k = (a + b) * (100 - p) / (100 + p) elements, so at most k partitions differ.
+Each set signs for its k + 1 fullest partitions. The fullest one that is the same in both
+comes after differing ones only, so both sign for it; and sets that merely share a passage
+seldom agree in a full partition. A set near the upper end of its band also signs for the
+next one.
 
 No group of equal signatures is ever expanded into pairs:
 
@@ -59,18 +62,21 @@ def set_signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     size = len(elements)
     band = int(np.searchsorted(EDGES, size, "right")) - 1
     bands = [band, band + 1] if 100 * size >= percent * EDGES[band + 1] else [band]
-    needed = size * (100 - percent) // percent + 1
     values, out = mixed(elements), []
     for b in bands:
-        parts = int(EDGES[b + 1] - 1) * (100 - percent) // percent + 1
+        largest = int(EDGES[b + 1]) - 1
+        parts = largest * (100 - percent) // percent + 2
+        partner = min(largest, 100 * size // percent)
+        needed = (size + partner) * (100 - percent) // (100 + percent) + 1
         part = (elements % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, dtype=np.uint64)
         np.add.at(sums, part, values)
-        filled = np.flatnonzero(np.bincount(part, minlength=parts))
-        chosen = filled[:needed].astype(np.uint64)
+        counts = np.bincount(part, minlength=parts)
+        filled = np.count_nonzero(counts)
+        chosen = np.argsort(-counts, kind="stable")[: min(needed, filled)].astype(np.uint64)
         salt = mixed(np.array([b + 1], dtype=np.uint64))
         out.append(mixed(sums[chosen] + mixed(chosen + salt)))
-        if len(filled) < needed:  # two such sets may only have empty partitions in common
+        if filled < needed:  # two such sets may only have empty partitions in common
             out.append(salt)
     return np.concatenate(out)
 
