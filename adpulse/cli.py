@@ -11,15 +11,17 @@ submit command or the cluster defaults.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans import apps, geo, ingest, kpi, regional, sql_reports, tags
+from adpulse.plans import apps, audience, geo, ingest, kpi, regional, sql_reports, tags
 from adpulse.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "log_to_parquet": ingest.log_to_parquet,
+    "log_text_to_parquet": ingest.log_text_to_parquet,
     "scan_raw_log": ingest.scan_raw_log,
     "rejected_lines": ingest.rejected_lines,
     "raw_city_counts": ingest.raw_city_counts,
@@ -32,10 +34,16 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sort_distribution": regional.sort_distribution,
     "province_counts_json": regional.province_counts_json,
     "city_counts_json": regional.city_counts_json,
+    "sort_distribution_json": regional.sort_distribution_json,
     "city_counts_to_database": regional.city_counts_to_database,
     "region_kpi_report": kpi.region_kpi_report,
     "region_kpi_to_database": kpi.region_kpi_to_database,
     "region_kpi_branch_report": kpi.region_kpi_branch_report,
+    "daily_region_kpi": kpi.daily_region_kpi,
+    "click_audit_report": audience.click_audit_report,
+    "order_reach_frequency": audience.order_reach_frequency,
+    "shared_identifiers": audience.shared_identifiers,
+    "keyword_app_affinity": audience.keyword_app_affinity,
     "kpi_grand_totals": kpi.kpi_grand_totals,
     "kpi_grand_totals_branch": kpi.kpi_grand_totals_branch,
     "event_kpi_flags": kpi.event_kpi_flags,
@@ -80,8 +88,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="adpulse", description="Run one ad-log job over a data folder.")
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
-    parser.add_argument("--out", help="where to store the result; omitted: print up to --show rows")
+    parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet; for log_text_to_parquet, the log files")
+    parser.add_argument("--out", help="where to store the result; jobs with a file format of their own write it here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is omitted")
@@ -91,7 +99,11 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName(f"adpulse-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    job = JOBS[args.job]
+    if args.out and "out" in inspect.signature(job).parameters:
+        job(spark, args.data_dir, out=args.out)
+        return
+    result = job(spark, args.data_dir)
     if args.out:
         result.write.mode(args.mode).format(args.format).save(args.out)
     else:

@@ -168,14 +168,15 @@ GROUP BY appid"""
 def app_dict_to_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the dictionary into the key-value store; returns the new store version.
 
-    The store snapshot becomes version 0 and the upserted store version 1, each a
-    complete Parquet snapshot under ``root``; ids absent from the dictionary keep
-    their stored value.
+    A new ``root`` starts from the app_store table as version 0; an existing one goes on
+    from its latest version. Every version is a complete Parquet snapshot; ids absent from
+    the dictionary keep their stored value.
     """
     root = root or new_run_dir(spark, "app_store")
-    kv_store.write_version(kv_store.initial_snapshot(read_table(spark, data_dir, APP_STORE)), root, 0)
+    if not kv_store.has_versions(spark, root):
+        kv_store.write_version(kv_store.initial_snapshot(read_table(spark, data_dir, APP_STORE)), root, 0)
     updates = app_dict.dict_updates(app_dict.scan_app_dict(read_table(spark, data_dir, APP_DICT_LINES)))
-    version = kv_store.upsert(spark, root, 0, updates)
+    version = kv_store.upsert(spark, root, kv_store.latest_version(spark, root), updates, new_file=True)
     return kv_store.read_store(spark, root, version)
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.config import ensure_checkpoint_dir, new_run_dir
-from adpulse.operators.counts import count_by, count_distinct_values
+from adpulse.operators.counts import count_by
 from adpulse.plans.sql_parts import RAW_FIELDS_SQL, double_field_sql, int_field_sql
 from adpulse.schema import AD_LOG_LINES, LOG_FIELDS
 from adpulse.sinks import files
 from adpulse.sources import raw_log
 from adpulse.sources.tables import read_table
+from adpulse.sources.text_files import read_raw_log_text
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +50,22 @@ def log_to_parquet(
     ``partition_by`` (say ``["provincename"]``) lays the table out in folders so later
     reports that filter on those columns read only the matching folders.
     """
+    return _write_typed(_lines(spark, data_dir), out, partition_by)
+
+
+def log_text_to_parquet(
+    spark: SparkSession, path: str, out: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
+    """The same as ``log_to_parquet`` for the raw log as text files at ``path``."""
+    return _write_typed(read_raw_log_text(spark, path), out, partition_by)
+
+
+def _write_typed(lines: DataFrame, out: str | None, partition_by: list[str] | None) -> DataFrame:
+    spark = lines.sparkSession
     out = out or new_run_dir(spark, "log_to_parquet")
-    typed = raw_log.typed_events(_lines(spark, data_dir))
+    typed = raw_log.typed_events(lines)
     if partition_by:
-        typed = typed.repartition(*partition_by)
+        typed = typed.hint("rebalance", *partition_by)  # splits the folders of busy values over several tasks
     files.write_parquet(typed, out, partition_by=partition_by)
     return files.read_partitioned(spark, out, typed.schema, partition_by or [])
 
@@ -108,15 +121,13 @@ def city_counts_by_province_files(spark: SparkSession, data_dir: str, out: str |
 
 
 def city_counts_hash_buckets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Raw-log city counts exported as text, bucketed by province hash, one bucket per province.
+    """Raw-log city counts exported as text, one file per province.
 
-    The raw log is read once: the city counts are checkpointed, and the bucket count
-    (the number of distinct provinces) is taken from them. Returns the rows read back
-    from the files.
+    The raw log is read once: the city counts are checkpointed, and the provinces are
+    numbered from them. Returns the rows read back from the files.
     """
     out = out or new_run_dir(spark, "city_counts_hash_buckets")
     ensure_checkpoint_dir(spark)
     counts = raw_city_counts(spark, data_dir).checkpoint(eager=True)
-    buckets = count_distinct_values(counts, "provincename", "n").first()["n"]
-    files.write_hash_buckets(counts, out, buckets)
+    files.write_province_buckets(counts, out)
     return _parse_lines(files.read_text_lines(spark, out), _BUCKET_LINE).drop("file")

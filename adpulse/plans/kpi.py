@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.functions.kpi import COUNT_METRICS
 from adpulse.functions.tags import carrier_code, network_code, os_code
@@ -158,6 +159,26 @@ def ad_slot_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 AD_SLOT_KPI_SQL = f"SELECT adspacetype, {KPI_SQL_RULES}\nFROM ad_events GROUP BY adspacetype"
 
 
+def request_day() -> Column:
+    """The calendar day that the first ten characters of requestdate name; null if they name none."""
+    text = F.substring("requestdate", 1, 10)
+    written = text.rlike(r"\A[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z")
+    return F.when(written, F.translate(text, "/", "-").try_cast("date"))
+
+
+def daily_region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven KPIs per request day, province and city; late events count on their own day."""
+    return kpi_report(_events(spark, data_dir), [request_day().alias("request_day"), *REGION_KEYS])
+
+
+DAILY_REGION_KPI_SQL = (
+    "SELECT CASE WHEN regexp_full_match(requestdate[:10], '[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}')"
+    " THEN try_cast(replace(requestdate[:10], '/', '-') AS DATE) END AS request_day, provincename, cityname, "
+    + KPI_SQL_RULES
+    + "\nFROM ad_events GROUP BY 1, 2, 3"
+)
+
+
 def metric_subset_sql(keys: str, metrics: tuple[str, ...]) -> str:
     """DuckDB: the regional report restricted to some metrics."""
     return f"SELECT {keys}, {', '.join(metrics)} FROM ({REGION_KPI_SQL})"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.config import new_run_dir
-from adpulse.operators.counts import count_by, count_distinct_values, number_rows, rank_within
+from adpulse.operators.counts import REGION_KEYS, count_by, count_distinct_values, number_rows, rank_within
 from adpulse.schema import AD_EVENTS
 from adpulse.sinks import files
 from adpulse.sinks.jdbc import overwrite_if_configured
@@ -87,12 +87,15 @@ def city_counts_json(spark: SparkSession, data_dir: str, out: str | None = None)
     return files.read_json(spark, out, CITY_COUNTS_SCHEMA)
 
 
+def sort_distribution_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """City counts published as one JSON-lines file, the busiest city first; returns the file's rows."""
+    out = out or new_run_dir(spark, "sort_distribution_json")
+    files.write_single_json(count_by(_events(spark, data_dir)), out, [F.col("pccount").desc(), *REGION_KEYS])
+    return files.read_json(spark, out, CITY_COUNTS_SCHEMA)
+
+
 def city_counts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """City counts that replace the database table ``log`` (when a database is configured)."""
-    counts = count_by(_events(spark, data_dir)).select(
-        F.coalesce("provincename", F.lit("")).alias("provincename"),
-        F.coalesce("cityname", F.lit("")).alias("cityname"),
-        "pccount",
-    )
+    counts = count_by(_events(spark, data_dir).select(*REGION_KEYS).fillna(""))
     overwrite_if_configured(counts, "log")
     return counts

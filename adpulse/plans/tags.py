@@ -50,9 +50,10 @@ def user_key(spark: SparkSession, data_dir: str) -> DataFrame:
 _ID_ENTRIES_SQL = ", ".join(
     f"CASE WHEN coalesce({c}, '') <> '' THEN '{p}' || upper({c}) END" for c, p in DEVICE_ID_PREFIXES
 )
+USER_KEY_EXPRESSION_SQL = f"coalesce({_ID_ENTRIES_SQL})"
 USER_KEY_SQL = (
-    f"SELECT sessionid, coalesce({_ID_ENTRIES_SQL}) AS user_key FROM ad_events"
-    f" WHERE coalesce({_ID_ENTRIES_SQL}) IS NOT NULL"
+    f"SELECT sessionid, {USER_KEY_EXPRESSION_SQL} AS user_key FROM ad_events"
+    f" WHERE {USER_KEY_EXPRESSION_SQL} IS NOT NULL"
 )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.operators.counts import number_rows
+
 
 def write_parquet(df: DataFrame, out: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Typed table to Parquet; by default an existing path is an error."""
@@ -47,17 +49,18 @@ def read_json(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
 
 def city_bucket_lines(counts: DataFrame) -> Column:
     """``(province,(city,n))``."""
-    return F.format_string("(%s,(%s,%d))", F.col("provincename"), F.col("cityname"), F.col("pccount"))
-
+    return F.format_string("(%s,(%s,%d))", counts["provincename"], counts["cityname"], counts["pccount"])
 
-def write_hash_buckets(counts: DataFrame, out: str, buckets: int) -> None:
-    """City counts as text, hash-bucketed by province into ``buckets`` part files at most.
 
-    All cities of a province share a bucket; provinces may share one too.
-    """
+def write_province_buckets(counts: DataFrame, out: str) -> None:
+    """City counts as text, one part file for each distinct province, null and "" included."""
+    provinces = number_rows(counts.select("provincename").distinct(), [F.col("provincename")], name="bucket")
+    same = counts["provincename"].eqNullSafe(provinces["provincename"])
     (
-        counts.repartition(max(1, buckets), "provincename")
-        .select(city_bucket_lines(counts).alias("value"))
+        counts.join(provinces, same)
+        .select(city_bucket_lines(counts).alias("value"), (F.col("bucket") - 1).cast("int").alias("bucket"))
+        .repartitionById(max(1, provinces.count()), "bucket")
+        .select("value")
         .write.mode("overwrite")
         .text(out)
     )

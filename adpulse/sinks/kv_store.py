@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +33,22 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 
 
-def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int:
-    """Highest version number present under ``root``, optionally not above ``at_most``.
+def finished_versions(spark: SparkSession, root: str) -> list[int]:
+    """The versions under ``root`` whose write has ended, by the marker file that Spark leaves then."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{VERSION}=*/_SUCCESS")
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in system.globStatus(pattern) or [])
 
-    Only folder names are read: the filter is on the partition column.
-    """
-    versions = spark.read.parquet(root).select(VERSION)
-    if at_most is not None:
-        versions = versions.where(F.col(VERSION) <= at_most)
-    return int(versions.agg(F.max(VERSION)).first()[0])
+
+def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int:
+    """Highest finished version under ``root``, optionally not above ``at_most``."""
+    return max(v for v in finished_versions(spark, root) if at_most is None or v <= at_most)
 
 
 def has_versions(spark: SparkSession, root: str) -> bool:
-    """True when ``root`` already holds at least one store version."""
-    try:
-        latest_version(spark, root)
-    except AnalysisException:
-        return False
-    return True
+    """True when ``root`` already holds at least one finished store version."""
+    return bool(finished_versions(spark, root))
 
 
 def initial_snapshot(store: DataFrame) -> DataFrame:
@@ -71,10 +68,16 @@ def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
     return both.groupBy("appid").agg(winner.alias("w")).select("appid", "w.appname", "w.line_no")
 
 
-def upsert(spark: SparkSession, root: str, from_version: int, updates: DataFrame) -> int:
-    """Write version ``from_version + 1`` = version ``from_version`` upserted with ``updates``."""
-    merged = merge(read_version(spark, root, from_version), updates)
-    write_version(merged, root, from_version + 1)
+def upsert(spark: SparkSession, root: str, from_version: int, updates: DataFrame, new_file: bool = False) -> int:
+    """Write version ``from_version + 1`` = version ``from_version`` upserted with ``updates``.
+
+    With ``new_file`` the updates come from another dictionary file than the stored
+    values; its line numbers don't compare with theirs, so it wins over all of them.
+    """
+    stored = read_version(spark, root, from_version)
+    if new_file:
+        stored = initial_snapshot(stored)
+    write_version(merge(stored, updates), root, from_version + 1)
     return from_version + 1
 
 

@@ -86,7 +86,9 @@ def current_profiles(spark: SparkSession, root: str) -> DataFrame:
 def compact_profiles(spark: SparkSession, root: str) -> int:
     """Fold all partials so far into a snapshot; returns the last batch id it covers."""
     upto = spark.read.parquet(f"{root.rstrip('/')}/{PARTIALS}").agg(F.max(BATCH)).first()[0]
-    rows, _ = _profile_rows_since_snapshot(spark, root)
+    rows, previous = _profile_rows_since_snapshot(spark, root)
+    if previous >= upto:  # nothing new; the snapshot must not be written over while it is read
+        return previous
     summed = rows.where(F.col(BATCH) <= upto).groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
     summed.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/{UPTO}={upto}")
     return int(upto)

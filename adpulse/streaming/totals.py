@@ -95,8 +95,10 @@ def compact_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> int:
     """Write the current totals as a snapshot covering every batch so far; returns that batch id."""
     updates = read_updates(spark, root)
     upto = updates.agg(F.max(BATCH)).first()[0]
-    covered = updates.where(F.col(BATCH) <= upto)
     snapshot, previous = latest_snapshot(spark, root)
+    if previous >= upto:  # nothing new; the snapshot must not be written over while it is read
+        return previous
+    covered = updates.where(F.col(BATCH) <= upto)
     if snapshot is not None:
         covered = covered.where(F.col(BATCH) > previous).unionByName(snapshot.withColumn(BATCH, F.lit(previous)))
     _newest_per_key(covered, keys).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/{UPTO}={upto}")

@@ -12,3 +12,15 @@ def test_main_writes_the_result(spark, sf0001, scratch):
     cli.main(["count_by_city", sf0001, "--out", out])
     written = spark.read.parquet(out)
     assert written.count() == cli.JOBS["count_by_city"](spark, sf0001).count()
+
+
+def test_a_text_log_becomes_parquet_at_the_given_path(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/ad_log_lines.parquet").write.text(f"{scratch}/log")
+    cli.main(["log_text_to_parquet", f"{scratch}/log", "--out", f"{scratch}/events"])
+    expected = cli.JOBS["log_to_parquet"](spark, sf0001)
+    assert spark.read.parquet(f"{scratch}/events").count() == expected.count()
+
+
+def test_a_json_job_writes_json_at_the_given_path(spark, sf0001, scratch):
+    cli.main(["province_counts_json", sf0001, "--out", f"{scratch}/provinces"])
+    assert "pccount" in spark.read.json(f"{scratch}/provinces").columns

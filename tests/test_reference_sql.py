@@ -2,7 +2,7 @@
 
 import pytest
 
-from adpulse.plans import apps, geo, ingest, kpi, regional, tags
+from adpulse.plans import apps, audience, geo, ingest, kpi, regional, tags
 from helpers import assert_same_rows, duck
 
 CASES = {
@@ -29,6 +29,12 @@ CASES = {
     "network_kpi": (kpi.network_kpi_report, kpi.NETWORK_KPI_SQL),
     "carrier_kpi": (kpi.carrier_kpi_report, kpi.CARRIER_KPI_SQL),
     "ad_slot_kpi": (kpi.ad_slot_kpi_report, kpi.AD_SLOT_KPI_SQL),
+    "click_audit": (audience.click_audit_report, audience.CLICK_AUDIT_SQL),
+    "daily_region_kpi": (kpi.daily_region_kpi, kpi.DAILY_REGION_KPI_SQL),
+    "keyword_app_affinity": (audience.keyword_app_affinity, audience.KEYWORD_APP_AFFINITY_SQL),
+    "order_reach_frequency": (audience.order_reach_frequency, audience.ORDER_REACH_FREQUENCY_SQL),
+    "shared_identifiers": (audience.shared_identifiers, audience.SHARED_IDENTIFIERS_SQL),
+    "sort_distribution_json": (regional.sort_distribution_json, regional.COUNT_BY_CITY_SQL),
     "raw_city_counts": (ingest.raw_city_counts, ingest.RAW_CITY_COUNTS_SQL),
     "typed_events": (lambda s, d: ingest.log_to_parquet(s, d), ingest.TYPED_EVENTS_SQL),
     "rejected_lines": (ingest.rejected_lines, ingest.REJECTED_LINES_SQL),

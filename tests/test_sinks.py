@@ -44,11 +44,11 @@ def test_province_json_descending(spark, sf001, scratch):
     assert sum(counts) == spark.read.parquet(f"{sf001}/ad_events.parquet").count() == rows.agg(F.sum("pccount")).first()[0]
 
 
-def test_hash_buckets_keep_provinces_together(spark, scratch):
+def test_one_bucket_per_province(spark, scratch):
     out = f"{scratch}/buckets"
-    files.write_hash_buckets(_counts(spark), out, 2)
+    files.write_province_buckets(_counts(spark), out)
     parts = _part_files(out)
-    assert 1 <= len(parts) <= 2
+    assert len(parts) == 2
     owner = {}
     for p in parts:
         for line in open(p, encoding="utf-8"):
@@ -77,11 +77,39 @@ def test_raw_per_province_export_one_file_per_province(spark, sf001, scratch):
         assert counts == sorted(counts)
 
 
-def test_raw_hash_buckets_count(spark, sf001, scratch):
+def test_raw_export_has_one_bucket_per_province(spark, sf001, scratch):
     out = f"{scratch}/raw_buckets"
     rows = ingest.city_counts_hash_buckets(spark, sf001, out=out)
     provinces = rows.select("provincename").distinct().count()
-    assert len(_part_files(out)) <= provinces
+    parts = [{line[1:].split(",", 1)[0] for line in open(p, encoding="utf-8")} for p in _part_files(out)]
+    assert len(parts) == provinces and all(len(p) == 1 for p in parts)
+
+
+def test_busiest_cities_come_first_in_the_json_file(spark, sf001, scratch):
+    regional.sort_distribution_json(spark, sf001, out=f"{scratch}/cities")
+    (part,) = _part_files(f"{scratch}/cities")
+    counts = [json.loads(x)["pccount"] for x in open(part, encoding="utf-8")]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_unfinished_store_version_is_ignored(spark, scratch):
+    root = f"{scratch}/store"
+    store = spark.createDataFrame([("a1", "One")], "appid string, appname string")
+    kv_store.write_version(kv_store.initial_snapshot(store), root, 0)
+    spark.range(1).write.parquet(f"{root}/unfinished")
+    os.rename(f"{root}/unfinished", f"{root}/version=1")
+    os.remove(f"{root}/version=1/_SUCCESS")
+    assert kv_store.latest_version(spark, root) == 0
+
+
+def test_second_dictionary_keeps_the_ids_of_the_first(spark, scratch):
+    root, lines = f"{scratch}/store", "line_no long, line string"
+    spark.createDataFrame([], "appid string, appname string").write.parquet(f"{scratch}/one/app_store.parquet")
+    spark.createDataFrame([(1, "a1:One"), (9, "a2:Two")], lines).write.parquet(f"{scratch}/one/app_dict_lines.parquet")
+    spark.createDataFrame([(1, "a2:New")], lines).write.parquet(f"{scratch}/two/app_dict_lines.parquet")
+    apps.app_dict_to_store(spark, f"{scratch}/one", root)
+    store = apps.app_dict_to_store(spark, f"{scratch}/two", root)
+    assert {tuple(r) for r in store.collect()} == {("a1", "One"), ("a2", "New")}
 
 
 def test_store_upsert_versions(spark, scratch):
