@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1_000_000  # texts are hashed in blocks of about this size, cut at white space
+BLOCK_BYTES = 250_000  # texts are hashed in blocks of about this size, cut at white space
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
