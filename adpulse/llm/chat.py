@@ -8,14 +8,19 @@ the cheapest legal sequence.
 
 The cost of a stretch of turns is a small matrix: from each role before it to each role
 after it. Matrices of neighbouring stretches combine like a product with minimum and
-sum. A conversation is therefore cut into blocks of turns that are worked on in parallel,
-and its length is not limited by one task.
+sum. Turns are sorted by Spark and cut into blocks of at most ``BLOCK_TURNS``, which are
+worked on in parallel, so the length of a conversation is not limited by one task. Only
+the roles become Python objects.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +44,12 @@ BETWEEN = {
 AT_END = {START: (), 0: (1, 2), 1: (2,), 2: ()}
 
 
+@lru_cache(maxsize=None)
 def step_costs(role: str | None) -> np.ndarray:
-    """Cost of placing a turn of ``role``, from each state (rows) to each role (columns)."""
+    """Cost of placing a turn of ``role`` (None if unknown), from each state (rows) to each role (columns)."""
     costs = np.full((4, 4), NEVER)
     for to, name in enumerate(ROLES):
-        label = 0.0 if role == name else RELABEL if role in ROLES else NAME_UNKNOWN
+        label = 0.0 if role == name else RELABEL if role else NAME_UNKNOWN
         costs[to, to] = MERGE + label
         for (state, target), inserted in BETWEEN.items():
             if target == to:
@@ -51,54 +57,28 @@ def step_costs(role: str | None) -> np.ndarray:
     return costs
 
 
-def best_roles(roles: list[str | None], before: int, after: int) -> list[int]:
-    """The cheapest roles for a block that starts in state ``before`` and ends in ``after``."""
-    cost = np.full(4, NEVER)
-    cost[before] = 0.0
-    came_from = []
-    for role in roles:
-        total = cost[:, None] + step_costs(role)
-        came_from.append(total.argmin(0))
-        cost = total.min(0)
-    states = [after]
-    for previous in reversed(came_from):
-        states.append(int(previous[states[-1]]))
-    return states[-2::-1]
-
-
-def _normal(role) -> str | None:
-    return role.strip().lower() if isinstance(role, str) else None
-
-
-def _ordered(turns: pd.DataFrame) -> list[str | None]:
-    turns.sort_values(["turn", "role", "text"], inplace=True, na_position="last", ignore_index=True)
-    return [_normal(r) for r in turns["role"]]
-
-
-def _block_cost(turns: pd.DataFrame) -> pd.DataFrame:
+@lru_cache(maxsize=10_000)
+def block_costs(roles: tuple[str | None, ...]) -> np.ndarray:
+    """Lowest cost of a whole block, from each state before it (rows) to each state after it (columns)."""
     costs = np.where(np.eye(4, dtype=bool), 0.0, NEVER)
-    for role in _ordered(turns):
+    for role in roles:
         costs = np.minimum((costs[:, :, None] + step_costs(role)[None]).min(1), NEVER)
-    return pd.DataFrame({"conv_id": turns["conv_id"][:1], "block": turns["block"][:1], "costs": [costs.ravel()]})
+    return costs
 
 
-def _block_states(blocks: pd.DataFrame) -> pd.DataFrame:
-    """The state before and after each block of a conversation, on the cheapest way to a legal end."""
-    blocks = blocks.sort_values("block", ignore_index=True)
+def cheapest_states(steps: list[np.ndarray], before: int, after: int | None = None) -> list[int]:
+    """The states before, between and after ``steps`` on the cheapest way, to ``after`` or to a legal end."""
     cost = np.full(4, NEVER)
-    cost[START] = 0.0
+    cost[before] = 0.0
     came_from = []
-    for costs in blocks["costs"]:
-        total = cost[:, None] + np.asarray(costs).reshape(4, 4)
+    for step in steps:
+        total = cost[:, None] + step
         came_from.append(total.argmin(0))
         cost = total.min(0)
-    states = [int(np.argmin([cost[s] + INSERT * len(AT_END[s]) for s in range(4)]))]
+    states = [int(np.argmin([cost[s] + INSERT * len(AT_END[s]) for s in range(4)])) if after is None else after]
     for previous in reversed(came_from):
         states.append(int(previous[states[-1]]))
-    states.reverse()
-    blocks["before"], blocks["after"] = states[:-1], states[1:]
-    blocks["last"] = blocks.index == len(blocks) - 1
-    return blocks[["conv_id", "block", "before", "after", "last"]]
+    return states[::-1]
 
 
 def _open(role: int) -> str:
@@ -108,63 +88,109 @@ def _open(role: int) -> str:
 CLOSE = "<|im_end|>\n"
 
 
-def _rendered(turns: pd.DataFrame) -> pd.DataFrame:
-    roles = _ordered(turns)
-    state, rows = int(turns["before"][0]), []
-    chosen = best_roles(roles, state, int(turns["after"][0]))
-    for i, (role, to) in enumerate(zip(roles, chosen, strict=True)):
-        text = turns["text"][i]
-        text = text.replace("<|", "< |") if isinstance(text, str) else ""
+@lru_cache(maxsize=10_000)
+def repaired_block(roles: tuple[str | None, ...], before: int, after: int, last: bool) -> list[tuple[str, str, str, str]]:
+    """(new role, action, what to write before the text, and after it) of every turn of a block."""
+    states, turns = cheapest_states([step_costs(r) for r in roles], before, after), []
+    for role, state, to in zip(roles, states[:-1], states[1:], strict=True):
         if state == to:
-            piece, action = "\n" + text, "merge"
+            opening, action = "\n", "merge"
         else:
             inserted = "".join(_open(r) + CLOSE for r in BETWEEN[state, to])
-            piece = ("" if state == START else CLOSE) + inserted + _open(to) + text
+            opening = ("" if state == START else CLOSE) + inserted + _open(to)
             action = "insert" if inserted else "keep"
         if role != ROLES[to]:
             action = "relabel" if action == "keep" else action + ", relabel"
-        if turns["last"][i] and i == len(roles) - 1:
-            piece += CLOSE + "".join(_open(r) + CLOSE for r in AT_END[to])
-        rows.append((ROLES[to], action, piece))
-        state = to
-    out = turns[["conv_id", "block", "turn"]].copy()
-    out["place"] = np.arange(len(out))
-    out[["new_role", "action", "rendered"]] = rows
-    return out
+        turns.append((ROLES[to], action, opening, ""))
+    if last:
+        turns[-1] = (*turns[-1][:3], CLOSE + "".join(_open(r) + CLOSE for r in AT_END[states[-1]]))
+    return turns
+
+
+def _numbered(block_turns: int):
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sorted turns with their block, whose numbers rise along the sort order, and place in it."""
+        block, place, current = TaskContext.get().partitionId() << 40, 0, object()
+        for batch in batches:
+            blocks, places = [], []
+            for conversation in batch["conv_id"].to_pylist():
+                place += 1
+                if conversation != current or place == block_turns:
+                    block, place, current = block + 1, 0, conversation
+                blocks.append(block)
+                places.append(place)
+            columns = [*batch.columns, pa.array(blocks, type=pa.int64()), pa.array(places, type=pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "block", "place"])
+
+    return number
+
+
+STATES = "array<struct<block long, before int, after int, last boolean>>"
+
+
+def _block_states(conversations: pa.Array) -> pa.Array:
+    """The states around each block of a conversation, given as (block, roles) in order."""
+    out = []
+    for blocks in conversations.to_pylist():
+        states = cheapest_states([block_costs(tuple(b["roles"])) for b in blocks], START)
+        out.append(
+            [
+                {"block": b["block"], "before": states[i], "after": states[i + 1], "last": i == len(blocks) - 1}
+                for i, b in enumerate(blocks)
+            ]
+        )
+    kind = pa.struct([("block", pa.int64()), ("before", pa.int32()), ("after", pa.int32()), ("last", pa.bool_())])
+    return pa.array(out, type=pa.list_(kind))
+
 
+TURN = ("new_role", "action", "opening", "closing")
+REPAIRED = f"array<struct<{', '.join(f'{c} string' for c in TURN)}>>"
 
-def repaired_conversations(turns: DataFrame) -> DataFrame:
+
+def _repaired(roles: pa.Array, before: pa.Array, after: pa.Array, last: pa.Array) -> pa.Array:
+    rows = zip(*(c.to_pylist() for c in (roles, before, after, last)), strict=True)
+    out = [[dict(zip(TURN, turn, strict=True)) for turn in repaired_block(tuple(r), *ends)] for r, *ends in rows]
+    return pa.array(out, type=pa.list_(pa.struct([(c, pa.string()) for c in TURN])))
+
+
+def repaired_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """(conv_id, block, place, turn, new_role, action, rendered), one row per row of ``turns``.
 
     ``turns`` has conv_id, turn, role and text. The rendered pieces of a conversation,
     joined in the order of block and place, are its text in the ChatML format. Turns with
-    equal numbers are ordered by role and text, those without a number come last. Roles
-    are compared without case and outer white space; an unknown or null role takes the
-    cheapest one. A null text is empty, and ``<|`` in a text is written ``< |``, so that no
-    text can pass for a template's mark. Turns without a conv_id form one conversation.
+    equal numbers are ordered by role and then by a hash of the text, those without a
+    number come last. Roles are compared without case and outer white space; an unknown or
+    null role takes the cheapest one. A null text is empty, and ``<|`` in a text is written
+    ``< |``, so that no text can pass for a template's mark. Turns without a conv_id form
+    one conversation.
     """
+    role = F.lower(F.trim("role"))
     rows = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
-        "role",
-        "text",
-        F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(2**62)).cast("long").alias("block"),
+        F.when(role.isin(*ROLES), role).alias("role"),
+        F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
     )
-    kind = dict(turns.dtypes)["conv_id"]
-    costs = rows.groupBy("conv_id", "block").applyInPandas(_block_cost, f"conv_id {kind}, block long, costs array<double>")
-    states = write_once(
-        costs.groupBy("conv_id").applyInPandas(
-            _block_states, f"conv_id {kind}, block long, before int, after int, last boolean"
-        ),
+    order = [F.col("conv_id").asc(), F.col("turn").asc_nulls_last(), F.col("role").asc_nulls_last(), F.xxhash64("text").asc()]
+    kinds = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = write_once(in_order.mapInArrow(_numbered(block_turns), f"{kinds}, block long, place int"), "chat-turns")
+    blocks = write_once(
+        numbered.groupBy("conv_id", "block")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "role"))).alias("turns"))
+        .select("conv_id", "block", F.col("turns.role").alias("roles")),
         "chat-blocks",
     )
-    same = rows["conv_id"].eqNullSafe(states["conv_id"]) & (rows["block"] == states["block"])
-    return (
-        rows.join(states, same)
-        .select(rows["*"], "before", "after", "last")
-        .groupBy("conv_id", "block")
-        .applyInPandas(
-            _rendered,
-            f"conv_id {kind}, block long, turn long, place int, new_role string, action string, rendered string",
-        )
+    states = (
+        blocks.groupBy("conv_id")
+        .agg(F.array_sort(F.collect_list(F.struct("block", "roles"))).alias("blocks"))
+        .select(F.inline(F.arrow_udf(_block_states, STATES)("blocks")))
+    )
+    repair = F.arrow_udf(_repaired, REPAIRED)
+    repaired = blocks.join(states, "block").select(
+        "block", F.posexplode(repair("roles", "before", "after", "last")).alias("place", "new")
+    )
+    return numbered.join(repaired, ["block", "place"]).select(
+        "conv_id", "block", "place", "turn", "new.new_role", "new.action",
+        F.concat("new.opening", "text", "new.closing").alias("rendered"),
     )

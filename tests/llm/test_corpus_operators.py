@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, on small invented texts with odd rows among them."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -204,13 +205,45 @@ def test_roles_are_repaired_at_the_lowest_cost(spark):
     assert got[3] == turn("user", "< |x") + turn("assistant", "")
 
 
+@pytest.mark.parametrize("block_turns", [3, 1000])
+def test_repaired_roles_cost_no_more_than_any_other_choice(spark, block_turns):
+    r = random.Random(11)
+    talks = {i: [r.choice(["system", "user", "assistant", "tool"]) for _ in range(r.randrange(1, 8))] for i in range(40)}
+    talks[None] = ["user", "tool"]
+    turns = [(i, t, role, f"{t}") for i, roles in talks.items() for t, role in enumerate(roles)]  # invented turns
+    turns[5] = (*turns[5][:1], None, *turns[5][2:])
+
+    def cost(roles, chosen):
+        state, total = chat.START, 0.0
+        for role, to in zip(roles, chosen, strict=True):
+            total += chat.step_costs(role if role in chat.ROLES else None)[state, to]
+            state = to
+        return total + chat.INSERT * len(chat.AT_END[state])
+
+    got = defaultdict(list)
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    result = chat.repaired_conversations(table, block_turns)
+    for row in sorted(result.collect(), key=lambda x: (x.block, x.place)):
+        got[row.conv_id].append((row.turn, row.new_role))
+    given = defaultdict(list)
+    for conversation, turn, role, _ in sorted(turns, key=lambda x: (x[0] is None, x[0] or 0, x[1] is None, x[1] or 0)):
+        given[conversation].append((turn, role))
+    assert set(got) == set(given)
+    for conversation, rows in given.items():
+        assert [t for t, _ in got[conversation]] == [t for t, _ in rows]
+        roles = [role for _, role in rows]
+        lowest = min(cost(roles, c) for c in itertools.product(range(3), repeat=len(roles)))
+        assert cost(roles, [chat.ROLES.index(role) for _, role in got[conversation]]) == lowest
+
+
 def test_empty_tables_give_no_rows(spark, no_docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     langs = no_docs.withColumn("lang", F.lit("x"))
+    turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     for result in (
-        jaccard_components(no_docs), exact_copies(no_docs), deduplicate_lines(no_docs), shard_documents(no_docs),
+        chat.repaired_conversations(turns), jaccard_components(no_docs), exact_copies(no_docs), deduplicate_lines(no_docs), shard_documents(no_docs),
         repeated_passages(no_docs), benchmark_overlaps(no_docs, items), packing.pack_documents(no_docs, ranks),
         no_docs.select(toxicity_score(F.col("text"), fit_toxicity(no_docs, labels))),
         no_docs.select(language(F.col("text"), fit_languages(langs))),
