@@ -60,9 +60,7 @@ REGION_KPI_SQL = f"SELECT provincename, cityname, {KPI_SQL_RULES}\nFROM ad_event
 
 def region_kpi_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional KPI report, replacing database table ``dimlog`` when a database is configured."""
-    report = region_kpi_report(spark, data_dir)
-    overwrite_if_configured(report, "dimlog")
-    return report
+    return overwrite_if_configured(region_kpi_report(spark, data_dir), "dimlog")
 
 
 def region_kpi_branch_report(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:

@@ -97,5 +97,4 @@ def sort_distribution_json(spark: SparkSession, data_dir: str, out: str | None =
 def city_counts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """City counts that replace the database table ``log`` (when a database is configured)."""
     counts = count_by(_events(spark, data_dir).select(*REGION_KEYS).fillna(""))
-    overwrite_if_configured(counts, "log")
-    return counts
+    return overwrite_if_configured(counts, "log")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.config import JDBC_DRIVER_CONF, JDBC_PASSWORD_CONF, JDBC_URL_CONF, JDBC_USER_CONF
+from adpulse.config import JDBC_DRIVER_CONF, JDBC_PASSWORD_CONF, JDBC_URL_CONF, JDBC_USER_CONF, write_once
 
 
 def connection_from_session(spark: SparkSession) -> tuple[str | None, dict[str, str]]:
@@ -47,10 +47,14 @@ def overwrite_table(
     writer.jdbc(url, table, properties=properties)
 
 
-def overwrite_if_configured(df: DataFrame, table: str) -> bool:
-    """Write ``df`` over ``table`` when the session names a database; report whether it did."""
+def overwrite_if_configured(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` over ``table`` when the session names a database; returns the same rows.
+
+    The rows are worked out once, for the database and for the caller.
+    """
     url, props = connection_from_session(df.sparkSession)
     if not url:
-        return False
-    overwrite_table(df, url, table, props)
-    return True
+        return df
+    rows = write_once(df, f"report-{table}")
+    overwrite_table(rows, url, table, props)
+    return rows

@@ -174,7 +174,29 @@ def test_database_jobs_only_write_when_configured(spark, sf0001):
     from adpulse.sinks.jdbc import connection_from_session, overwrite_if_configured
 
     assert connection_from_session(spark) == (None, {})
-    assert overwrite_if_configured(regional.count_by_city(spark, sf0001), "log") is False
+    counts = regional.count_by_city(spark, sf0001)
+    assert overwrite_if_configured(counts, "log") is counts
+
+
+def test_database_gets_the_returned_rows_from_one_computation(spark, sf0001, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from adpulse.config import JDBC_URL_CONF
+
+    written = {}
+
+    def stand_in(writer, url, table, mode=None, properties=None):  # in place of a database
+        written[url, table] = writer._df
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", stand_in)
+    spark.conf.set(JDBC_URL_CONF, "jdbc:none")
+    try:
+        returned = regional.city_counts_to_database(spark, sf0001)
+    finally:
+        spark.conf.unset(JDBC_URL_CONF)
+    assert list(written) == [("jdbc:none", "log")]
+    assert rows_of_report(written["jdbc:none", "log"]) == rows_of_report(returned) != []
+    assert not any("ad_events" in path for path in returned.inputFiles())
 
 
 def test_printed_report_is_returned_whole(spark, sf0001):
