@@ -72,13 +72,14 @@ class SeedIndex:
         return np.concatenate(items), np.concatenate(shifts)
 
 
-def best_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int]:
-    """The stretch [start, end) of an alignment that scores highest when each equal word
-    adds 1 - similarity and each replaced word takes similarity away."""
+def longest_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int]:
+    """The longest stretch [start, end) of an alignment with at least ``similarity`` of its words equal."""
+    # A stretch has enough equal words if the sum at its end is not below the one at its start.
     sums = np.concatenate([[0.0], np.cumsum(equal - similarity)])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    return int(np.argmin(sums[: end + 1])), end
+    highest_from = np.maximum.accumulate(sums[::-1])[::-1]
+    ends = np.searchsorted(-highest_from, 1e-6 - sums, "right") - 1  # the farthest for each start
+    start = int(np.argmax(ends - np.arange(len(sums))))
+    return start, int(ends[start])
 
 
 def _search(index, min_words: int, similarity: float):
@@ -98,8 +99,8 @@ def _search(index, min_words: int, similarity: float):
                         if end <= start:
                             continue
                         equal = words[start:end] == item_words[start - shift : end - shift]
-                        a, b = best_overlap(equal, similarity)
-                        if b - a >= min(min_words, len(item_words)) and equal[a:b].mean() >= similarity:
+                        a, b = longest_overlap(equal, similarity)
+                        if b - a >= min(min_words, len(item_words)):
                             found.append(
                                 (first + text, seeds.item_ids[item], start + a - at[text], b - a, int(equal[a:b].sum()))
                             )
@@ -120,10 +121,10 @@ def benchmark_overlaps(
 
     A passage is a stretch of at least ``min_words`` words of an item (the whole item if
     it is shorter) that stands in the document with at least ``similarity`` of its words
-    equal, place by place. Words are compared without ASCII case and punctuation. An item
-    of fewer than six words has no seeds and is never found. Null and empty texts hold no
-    passages; an empty benchmark gives no rows. One row per item and alignment, so a
-    document that quotes an item twice has two.
+    equal, place by place. One row per item and alignment names the longest such stretch,
+    so a document that quotes an item twice has two. Words are compared without ASCII case
+    and punctuation. An item of fewer than six words has no seeds and is never found. Null
+    and empty texts hold no passages; an empty benchmark gives no rows.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm import chat, packing
 from adpulse.llm.cuckoo import CuckooFilter
-from adpulse.llm.decontamination import benchmark_overlaps
+from adpulse.llm.decontamination import benchmark_overlaps, longest_overlap
 from adpulse.llm.exact_copies import exact_copies
 from adpulse.llm.jaccard_join import jaccard_components
 from adpulse.llm.language_id import fit_languages, language
@@ -146,6 +146,27 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, docs):
     assert [tuple(r) for r in benchmark_overlaps(docs, items).collect()] == [(50, 7, 5, 30, 28)]
 
 
+def test_benchmark_passages_are_found_wherever_a_word_is_replaced(spark, docs):
+    items = []
+    for n in (10, 13, 17):
+        for place in range(n) if n > 10 else (0, 1, 8, 9):
+            item = words(200, 40)[5 : 5 + n]
+            item[place] = "other"
+            items.append((100 * n + place, " ".join(item)))
+    found = benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(50, i, 5, i // 100, i // 100 - 1) for i, _ in items]
+
+
+def test_longest_overlap_equals_trying_all_stretches():
+    r = random.Random(4)
+    for _ in range(300):
+        equal = np.array([r.random() < 0.75 for _ in range(r.randrange(1, 40))])
+        stretches = itertools.combinations(range(len(equal) + 1), 2)
+        longest = max((b - a for a, b in stretches if 5 * equal[a:b].sum() >= 4 * (b - a)), default=0)
+        a, b = longest_overlap(equal, 0.8)
+        assert b - a == longest and 5 * equal[a:b].sum() >= 4 * (b - a)
+
+
 def test_best_fit_equals_packing_piece_by_piece():
     r = random.Random(3)
     lengths = sorted((r.randrange(1, 101) for _ in range(700)), reverse=True)
