@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.text_arrays import PUNCTUATION, mixed, text_blocks, word_hashes
 
-# Positions of a window of ten words that each mask hashes.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 5, 6, 8), (0, 2, 3, 4, 7, 9), (4, 5, 6, 7, 8, 9))
+# Positions of a window of words that each mask hashes. However the replaced words are spread,
+# a passage of 13 or more words with 80 % of them equal has a seed under one of these masks.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 5, 6, 8), (0, 2, 3, 4, 7, 9), (0, 1, 2, 3, 6, 7), (0, 1, 2, 4, 8, 10))
 BLOCK_CHARACTERS = 4_000_000  # of benchmark text in one block
 FILTER_BITS = 22
 
@@ -123,8 +124,10 @@ def benchmark_overlaps(
     it is shorter) that stands in the document with at least ``similarity`` of its words
     equal, place by place. One row per item and alignment names the longest such stretch,
     so a document that quotes an item twice has two. Words are compared without ASCII case
-    and punctuation. An item of fewer than six words has no seeds and is never found. Null
-    and empty texts hold no passages; an empty benchmark gives no rows.
+    and punctuation. No passage of 13 or more words is missed at a ``similarity`` of 0.8 or
+    more. Shorter ones need six equal words in the places of one mask, so an item of fewer
+    than six words is never found. Null and empty texts hold no passages; an empty
+    benchmark gives no rows.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm import chat, packing
 from adpulse.llm.cuckoo import CuckooFilter
-from adpulse.llm.decontamination import benchmark_overlaps, longest_overlap
+from adpulse.llm.decontamination import MASKS, benchmark_overlaps, longest_overlap
 from adpulse.llm.exact_copies import exact_copies
 from adpulse.llm.jaccard_join import jaccard_components
 from adpulse.llm.language_id import fit_languages, language
@@ -167,6 +167,16 @@ def test_longest_overlap_equals_trying_all_stretches():
         assert b - a == longest and 5 * equal[a:b].sum() >= 4 * (b - a)
 
 
+def test_every_way_to_replace_a_fifth_of_the_words_leaves_a_seed():
+    # Longer passages, and those of lengths between these, hold one of these that is as similar.
+    for n in (13, 15, 20, 25):
+        replaced = np.array(list(itertools.combinations(range(n), n // 5)))
+        equal = np.ones((len(replaced), n), dtype=bool)
+        equal[np.arange(len(replaced))[:, None], replaced] = False
+        seeds = [equal[:, [i + at for i in mask]].all(1) for mask in MASKS for at in range(n - mask[-1])]
+        assert np.any(seeds, axis=0).all()
+
+
 def test_best_fit_equals_packing_piece_by_piece():
     r = random.Random(3)
     lengths = sorted((r.randrange(1, 101) for _ in range(700)), reverse=True)
