@@ -106,7 +106,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): ``docs`` (doc_id, text) in shards of equal counts.
 
     Documents with equal texts are linked, each to the first of them, and share a shard
-    unless they are too many for one. Counts differ by one at most. slot numbers the rows
+    unless they are too many for one; then they are placed like documents without copies,
+    and make room for others. Counts differ by one at most. slot numbers the rows
     of a shard from 0. size is the UTF-8 length plus one; a null text has size 1 and the
     checksum of an empty text. Rows that repeat a doc_id or have none are rows like all others.
     """
@@ -120,7 +121,9 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     rows = write_once(rows, "shard-rows")
     nodes = write_once(with_rank(rows, [], ["doc_id", "text_hash", "text_crc32", "size"], "node"), "shard-nodes")
     key = ["text_hash", "text_crc32", "size"]
-    first = nodes.groupBy(*key).agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    largest = -(-nodes.count() // shards)  # rows of a shard
+    groups = nodes.groupBy(*key).agg(F.min("node").alias("other"), F.count("*").alias("n"))
+    first = groups.where(F.col("n").between(2, largest)).drop("n")
     links = write_once(nodes.join(first, key).where("node != other").select("node", "other"), "shard-links")
     placed = nodes.join(balanced_labels(nodes, links, shards), "node")
     return with_rank(placed, ["shard"], ["node"], "slot").select("doc_id", "size", "text_crc32", "shard", "slot")

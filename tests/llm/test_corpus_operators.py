@@ -133,6 +133,17 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert all(len(s) == 1 for s in by_text.values())
 
 
+def test_copies_share_a_shard_beside_a_group_too_large_for_one(spark):
+    texts = ["large group"] * 300 + [f"group {i % 90}" for i in range(270)] + [f"single {i}" for i in range(30)]
+    random.Random(5).shuffle(texts)
+    got = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=8).collect()
+    assert set(Counter(r.shard for r in got).values()) == {75}
+    by_text = defaultdict(set)
+    for r in got:
+        by_text[texts[r.doc_id]].add(r.shard)
+    assert [t for t, shards in by_text.items() if len(shards) > 1] == ["large group"]
+
+
 def test_passages_shared_by_documents_are_found(docs, rows):
     found = {r.doc_id: r for r in repeated_passages(docs).collect()}
     assert {50, 51, 52} <= set(found) and not set(range(30, 50)) & set(found)
