@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 ORDER = 4
 BITS = 6
 BLOCK = 1_000_000  # characters scored or counted at once
-CALIBRATION_ROWS = 5_000  # documents, about, that the limits for rejection are taken from
 SURE_AT = 50  # characters after which more text does not make the score more certain
 
 
@@ -165,7 +164,7 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
     """Models of every lang in ``docs`` (text, lang), counted over all whole texts.
 
     Rows without a lang or text are left out. The limits for rejection leave out one in a
-    thousand of a language's own documents, measured on about ``CALIBRATION_ROWS`` of them.
+    thousand of a language's own documents, measured on all of them.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     rows = (
@@ -184,9 +183,7 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
     free = LanguageModels(list(models), keys, *stacked, np.full(len(models), np.inf))
     if not models:
         return free
-    step = max(1, known.count() // CALIBRATION_ROWS)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(step)) == 0)
-    own = sample.select("lang", language(F.col("text"), free).alias("found")).where("found.lang = lang")
+    own = known.select("lang", language(F.col("text"), free).alias("found")).where("found.lang = lang")
     limits = {r["lang"]: r["limit"] for r in own.groupBy("lang").agg(F.percentile_approx("found.entropy", 0.999).alias("limit")).collect()}
     return LanguageModels(free.langs, keys, *stacked, np.array([limits.get(x, np.inf) for x in free.langs]))
 

@@ -133,6 +133,13 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert all(len(s) == 1 for s in by_text.values())
 
 
+def test_rare_languages_of_a_large_table_can_reject_texts(spark):
+    common = spark.range(60_000).selectExpr("concat('the house number ', id) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([("дом у реки", "ru"), ("το σπίτι", "el"), ("בית ליד הנהר", "he")], "text string, lang string")
+    models = fit_languages(common.unionByName(rare))
+    assert models.langs == ["el", "en", "he", "ru"] and np.isfinite(models.limits).all()
+
+
 def test_copies_share_a_shard_beside_a_group_too_large_for_one(spark):
     texts = ["large group"] * 300 + [f"group {i % 90}" for i in range(270)] + [f"single {i}" for i in range(30)]
     random.Random(5).shuffle(texts)
