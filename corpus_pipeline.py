@@ -33,19 +33,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row_key that tells all rows apart, written so that every reading gives the same keys."""
+    return write_once(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus-rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 over five-word n-grams, the one with the smallest id.
 
-    Documents without an id stay.
+    One row stays of each group, also if rows share that id. A row without an id stays
+    only if no row of its group has one.
     """
-    groups = jaccard_components(docs.select("doc_id", "text"), words=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _with_row_key(docs)
+    groups = jaccard_components(rows.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    kept = (
+        groups.select(F.col("doc_id").alias("row_key"), "component_id")
+        .join(rows.select("row_key", "doc_id"), "row_key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    )
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    leaks = benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _with_row_key(docs)
+    leaks = benchmark_overlaps(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adpulse.llm import chat, packing
 from adpulse.llm.cuckoo import CuckooFilter
 from adpulse.llm.decontamination import MASKS, benchmark_overlaps, longest_overlap
@@ -195,6 +196,17 @@ def test_every_way_to_replace_a_fifth_of_the_words_leaves_a_seed():
         assert np.any(seeds, axis=0).all()
 
 
+def test_copies_and_leaks_are_dropped_row_by_row(spark, scratch):
+    a, b, c, leak = (" ".join(words(seed, 40)) for seed in (41, 42, 43, 44))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, a), (2, a), (1, a), (1, a), (2, b), (None, c), (None, c), (3, ""), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (None, c), (3, ""), (None, None)])
+    rows = [(1, a), (1, leak), (None, leak), (None, b)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b)])
+
+
 def test_best_fit_equals_packing_piece_by_piece():
     r = random.Random(3)
     lengths = sorted((r.randrange(1, 101) for _ in range(700)), reverse=True)
