@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.config import write_once
@@ -209,6 +209,15 @@ def _differences(percent: int, common):
     return compare
 
 
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """The rows of ``signed`` (signature, set_id), all different, whose signature several sets have.
+
+    Counting and joining leave no task with all rows of a frequent signature, as a window would.
+    """
+    shared = signed.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    return signed.join(shared, "signature", "left_semi")
+
+
 def _common_elements(sets: DataFrame):
     """Elements that several of a bounded sample of sets hold, sorted, and in how many."""
     step = max(1, sets.count() // SAMPLED_SETS)
@@ -337,16 +346,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     named_sets = write_once(
         texts.mapInArrow(_set_ids(words), "doc_id long, n_shingles long, set_id long"), "jaccard-set-ids"
     )
-    group = Window.partitionBy("signature")
-    members = write_once(
-        texts.mapInArrow(_signatures(words, percent), "signature long, set_id long")
-        .withColumn("lowest", F.min("set_id").over(group))
-        .withColumn("highest", F.max("set_id").over(group))
-        .where("lowest != highest")
-        .select("signature", "set_id")
-        .distinct(),
-        "jaccard-members",
+    signed = write_once(
+        texts.mapInArrow(_signatures(words, percent), "signature long, set_id long").distinct(), "jaccard-signatures"
     )
+    members = write_once(shared_signatures(signed), "jaccard-members")
     # Only sets that share a signature are built in full. The bit table has a fixed size; it
     # lets few others pass, and the joins below leave those out.
     context = docs.sparkSession.sparkContext

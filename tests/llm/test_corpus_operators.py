@@ -16,7 +16,7 @@ from adpulse.llm import chat, packing
 from adpulse.llm.cuckoo import CuckooFilter
 from adpulse.llm.decontamination import MASKS, benchmark_overlaps, longest_overlap
 from adpulse.llm.exact_copies import exact_copies
-from adpulse.llm.jaccard_join import jaccard_components
+from adpulse.llm.jaccard_join import jaccard_components, shared_signatures
 from adpulse.llm.language_id import fit_languages, language
 from adpulse.llm.line_store import add_documents, deduplicate_lines, document_lines, empty_store, remove_documents
 from adpulse.llm.repeated_passages import repeated_passages
@@ -196,6 +196,13 @@ def test_every_way_to_replace_a_fifth_of_the_words_leaves_a_seed():
         assert np.any(seeds, axis=0).all()
 
 
+def test_shared_signatures_need_no_window(spark):
+    signed = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 12), (3, 13), (3, 14)], "signature long, set_id long")
+    got = shared_signatures(signed)
+    assert sorted(map(tuple, got.collect())) == [(1, 10), (1, 11), (3, 12), (3, 13), (3, 14)]
+    assert "Window" not in got._jdf.queryExecution().toString()
+
+
 def test_copies_and_leaks_are_dropped_row_by_row(spark, scratch):
     a, b, c, leak = (" ".join(words(seed, 40)) for seed in (41, 42, 43, 44))
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
