@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from adpulse.llm.chat import repaired_conversations
 from adpulse.llm.decontamination import benchmark_overlaps
 from adpulse.llm.exact_copies import exact_copies
+from adpulse.llm.importance_sampling import resample
 from adpulse.llm.jaccard_join import jaccard_components
 from adpulse.llm.language_id import fit_languages, language
 from adpulse.llm.line_store import deduplicate_lines
 from adpulse.llm.packing import pack_documents
+from adpulse.llm.phrases import collocations
 from adpulse.llm.repeated_passages import repeated_passages
 from adpulse.llm.sharding import shard_documents
+from adpulse.llm.token_counts import token_count
 from adpulse.llm.toxicity import fit_toxicity, toxicity_score
 from adpulse.sources.tables import read_table
 
@@ -88,3 +91,25 @@ def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFra
 def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn of every conversation with a legal role, rendered for training."""
     return repaired_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of every document in bytes and tokens, and whether it passes 512 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(F.col("text"), tokenizer).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return resample(docs, target, percent=10, min_words=20, max_words=1, buckets=10_000, seed=2024)
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    return collocations(read_table(spark, data_dir, "documents"), most_words=5, min_count=100, top=2000)
