@@ -24,22 +24,27 @@ from adpulse.config import write_once
 from adpulse.llm.ranks import with_rank
 from adpulse.llm.tokens import encoder
 
+END_OF_TEXT = (("<|endoftext|>", 50256),)  # the special token of the byte-level vocabulary
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, ranks_file: str, size: int = 2048, end_id: int = 0, special: tuple[tuple[str, int], ...] = END_OF_TEXT
+) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids, cut only if over ``size``.
 
     ``ranks_file`` is a .tiktoken vocabulary on the machine that starts the job. Every
     document ends with ``end_id``; a null or empty text has only that id. Of a longer
-    document the first piece may be shorter, all others have ``size`` ids.
+    document the first piece may be shorter, all others have ``size`` ids. ``special``
+    lists the texts that are a single token, with their ids.
     """
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode
+        encode = encoder(ranks.value, special).encode
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"]):

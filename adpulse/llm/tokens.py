@@ -21,17 +21,18 @@ class TokenEncoder:
     """Encodes texts to little-endian 32-bit ids, keeping the ids of words it has met.
 
     A space after a character that is not white space always starts a new token, so the
-    text between two such spaces has the same ids wherever it stands.
+    text between two such spaces has the same ids wherever it stands. Special tokens are
+    pairs of a text without white space and its id; each is one token wherever it stands.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, special: tuple[tuple[str, int], ...] = ()):
         pairs = (line.split() for line in ranks.splitlines() if line)
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self._bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self._bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens=dict(special))
         self._words = _Words(self._ids)
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self._bpe.encode_ordinary(text)).tobytes()
+        return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
@@ -59,6 +60,6 @@ class _Words(dict):
 
 
 @cache
-def encoder(ranks: bytes) -> TokenEncoder:
+def encoder(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> TokenEncoder:
     """One encoder for each Python process and vocabulary."""
-    return TokenEncoder(ranks)
+    return TokenEncoder(ranks, special)

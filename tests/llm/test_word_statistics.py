@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from adpulse.llm import phrases
 from adpulse.llm.importance_sampling import resample
+from adpulse.llm.packing import token_pieces
 from adpulse.llm.phrases import collocations, counted_pairs
 from adpulse.llm.token_counts import text_lengths, token_count
 
@@ -73,6 +74,19 @@ def test_token_counts_equal_those_of_whole_texts(spark, rows, docs, no_docs, tok
     assert no_docs.select(token_count(F.col("text"), tokenizer_file)).count() == 0
 
 
+def test_packed_ids_equal_those_of_whole_texts(spark, tokenizer_file):
+    whole = Tokenizer.from_file(tokenizer_file)
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
+    pieces = token_pieces(docs, tokenizer_file.replace(".json", ".tiktoken"), size=2048).collect()
+    for doc_id, text in enumerate(ODD_TEXTS):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
+        own = sorted(p for p in pieces if p.doc_id == doc_id)
+        assert [p.start for p in own] == [sum(q.length for q in own[:i]) for i in range(len(own))]
+        assert sum(p.length for p in own) == len(ids)
+        for p in own:
+            assert p.ids_crc32 == zlib.crc32(np.array(ids[p.start : p.start + p.length], dtype="<u4").tobytes())
+
+
 def test_texts_stay_whole_for_a_tokenizer_that_joins_words(tokenizer_file):
     other = os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json")
     whole = Tokenizer.from_file(other)
