@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.config import ensure_checkpoint_dir
 from adpulse.functions.identity import device_ids
 from adpulse.operators.components import connected_components
+from adpulse.operators.joins import lookup_join
 
 
 def identifier_sets(events: DataFrame) -> DataFrame:
@@ -41,6 +42,33 @@ def identity_components(events: DataFrame) -> DataFrame:
     )
 
 
+def updated_identities(known: DataFrame, events: DataFrame) -> DataFrame:
+    """(identifier, previous_identity, identity): ``known`` identities with the identifiers of new ``events`` merged in.
+
+    ``known`` (identifier, identity) comes from earlier events, which are not needed again.
+    Only the identities that new events mention form a graph, whose components say which
+    of them are one; everything else keeps its identity. ``previous_identity`` is null for
+    an identifier that was not known.
+    """
+    spark = events.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = known.select("identifier", F.col("identity").alias("previous_identity"))
+    pairs = identifier_sets(events).select(F.array_min("ids").alias("first"), F.explode("ids").alias("identifier")).distinct()
+    pairs = pairs.checkpoint()
+    seen = lookup_join(pairs.select("identifier").distinct(), before, ["identifier"])
+    seen = seen.withColumn("node", F.coalesce("previous_identity", "identifier")).checkpoint()
+    nodes = seen.select("identifier", "node")
+    linked = pairs.join(nodes, "identifier").join(nodes.withColumnsRenamed({"identifier": "first", "node": "other"}), "first")
+    edges = linked.where("node != other").select(F.greatest("node", "other").alias("hi"), F.least("node", "other").alias("lo"))
+    merged = connected_components(edges.distinct())
+
+    new = seen.where("previous_identity is null").select("identifier", "previous_identity", "node")
+    every = before.withColumn("node", F.col("previous_identity")).unionByName(new)
+    return lookup_join(every, merged, ["node"]).select(
+        "identifier", "previous_identity", F.coalesce("component", "node").alias("identity")
+    )
+
+
 def unified_profiles(profiles: DataFrame, components: DataFrame) -> DataFrame:
     """(identity, tag, weight): user profiles re-keyed by identity and summed.
 

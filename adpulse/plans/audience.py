@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,3 +145,25 @@ SELECT keyword, appname, users, keyword_users, app_users,
 FROM (SELECT keyword, appname, count(*) AS users FROM keywords JOIN apps USING (user_key) GROUP BY ALL)
 JOIN (SELECT keyword, count(*) AS keyword_users FROM keywords GROUP BY keyword) USING (keyword)
 JOIN (SELECT appname, count(*) AS app_users FROM apps GROUP BY appname) USING (appname)"""
+
+
+def keyword_sets(profiles: DataFrame, least_percent: int = 1, least_words: int = 3) -> DataFrame:
+    """(keywords, size, users): the sets of keywords that ``least_percent`` of all users have in full.
+
+    Every user counts towards the total, also without keywords. Frequent sets are mined by
+    parallel FP-growth, which deals users out by their frequent keywords.
+    """
+    keyword = F.when(F.col("tag").startswith(TAG_KEYWORD), F.substring("tag", len(TAG_KEYWORD) + 1, 2**31 - 1))
+    users = write_once(profiles.groupBy("user_key").agg(F.collect_set(keyword).alias("items")).select("items"), "user-keywords")
+    total = max(users.count(), 1)
+    # Half a user below the exact limit, so that rounding can't ask for one user more.
+    least_share = (-(-total * least_percent // 100) - 0.5) / total
+    found = FPGrowth(itemsCol="items", minSupport=least_share).fit(users).freqItemsets
+    return found.where(F.size("items") >= least_words).select(
+        F.array_join(F.array_sort("items"), "|").alias("keywords"), F.size("items").alias("size"), F.col("freq").alias("users")
+    )
+
+
+def keyword_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three and more interest keywords that at least 1 % of all users share."""
+    return keyword_sets(user_tag_profiles(spark, data_dir))

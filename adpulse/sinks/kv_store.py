@@ -1,11 +1,16 @@
 """The app-name key-value store, kept as a versioned Parquet table.
 
-Each version is a complete snapshot (appid, appname, line_no) in the folder
-``<root>/version=<n>``. An upsert reads version n and writes version n + 1, so a
-reader never sees a half-written store and a retried write simply replaces the
-version it was writing. ``line_no`` records which dictionary line set a value
-(null for values that came from the original snapshot); a value is only ever
-replaced by one from a later line, so replaying old lines cannot undo newer ones.
+A version is either a complete snapshot (appid, appname, line_no) in the folder
+``<root>/version=<n>``, or only the rows that it changes, in ``<root>/changes=<n>``. Reading
+version n takes the newest snapshot up to n and the changes since. So a small upsert
+writes little however large the store is, and ``compact`` folds the changes into a new
+snapshot from time to time.
+
+Only folders whose write has ended count, so a reader never sees a half-written version
+and a retried write replaces the one that it was writing. ``line_no`` records which
+dictionary line set a value (null for values that came from the original snapshot); a
+value is only ever replaced by one from a later line, so replaying old lines cannot undo
+newer ones.
 
 For a live external store, ``apply_to_client`` pushes rows from each partition
 through a caller-supplied client factory.
@@ -18,32 +23,55 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.sinks.finished import finished_numbers
+
 VERSION = "version"
+CHANGES = "changes"
+COLUMNS = ("appid", "appname", "line_no")
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION}={version}"
+def version_path(root: str, version: int, kind: str = VERSION) -> str:
+    return f"{root.rstrip('/')}/{kind}={version}"
 
 
 def write_version(snapshot: DataFrame, root: str, version: int) -> None:
-    snapshot.select("appid", "appname", "line_no").write.mode("overwrite").parquet(version_path(root, version))
+    """Write the whole store as ``version``."""
+    snapshot.select(*COLUMNS).write.mode("overwrite").parquet(version_path(root, version))
+
+
+def write_changes(updates: DataFrame, root: str, version: int) -> None:
+    """Write ``version`` as the one before it with ``updates`` upserted: only these rows are stored."""
+    updates.select(*COLUMNS).write.mode("overwrite").parquet(version_path(root, version, CHANGES))
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
+    """The whole store as of ``version``."""
+    snapshot = max(v for v in finished_numbers(spark, root, VERSION) if v <= version)
+    stored = spark.read.parquet(version_path(root, snapshot))
+    later = [v for v in finished_numbers(spark, root, CHANGES) if snapshot < v <= version]
+    if not later:
+        return stored
+    return merge(stored, spark.read.schema(stored.schema).parquet(*[version_path(root, v, CHANGES) for v in later]))
 
 
 def finished_versions(spark: SparkSession, root: str) -> list[int]:
-    """The versions under ``root`` whose write has ended, by the marker file that Spark leaves then."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{VERSION}=*/_SUCCESS")
-    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in system.globStatus(pattern) or [])
+    """The versions under ``root`` whose write has ended; none before the first snapshot."""
+    snapshots = finished_numbers(spark, root, VERSION)
+    changes = [v for v in finished_numbers(spark, root, CHANGES) if snapshots and v > snapshots[0]]
+    return sorted({*snapshots, *changes})
+
+
+def compact(spark: SparkSession, root: str) -> int:
+    """Write the latest version as a snapshot, unless it is one; returns its number."""
+    version = latest_version(spark, root)
+    if version not in finished_numbers(spark, root, VERSION):
+        write_version(read_version(spark, root, version), root, version)
+    return version
 
 
-def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int:
-    """Highest finished version under ``root``, optionally not above ``at_most``."""
-    return max(v for v in finished_versions(spark, root) if at_most is None or v <= at_most)
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Highest finished version under ``root``."""
+    return finished_versions(spark, root)[-1]
 
 
 def has_versions(spark: SparkSession, root: str) -> bool:
@@ -62,7 +90,7 @@ def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
     Per id the entry from the latest dictionary line wins; original values
     (line_no null) lose to any line; ids absent from ``updates`` are kept as they are.
     """
-    both = current.select("appid", "appname", "line_no").unionByName(updates.select("appid", "appname", "line_no"))
+    both = current.select(*COLUMNS).unionByName(updates.select(*COLUMNS))
     rank = F.coalesce(F.col("line_no"), F.lit(-1))
     winner = F.max_by(F.struct("appname", "line_no"), rank)
     return both.groupBy("appid").agg(winner.alias("w")).select("appid", "w.appname", "w.line_no")

@@ -109,16 +109,13 @@ def stream_user_tag_profiles(spark: SparkSession, data_dir: str, root: str | Non
 def start_store_upserts(lines: DataFrame, root: str):
     """Upsert every micro-batch of dictionary lines into the versioned store at ``root``.
 
-    Batch ``n`` reads the newest version at most ``n`` and writes version ``n + 1``,
-    so a re-run batch rewrites the same version; line numbers decide every conflict.
+    Batch ``n`` writes its own changes as version ``n + 1`` and never reads the store, so a
+    re-run batch rewrites the same version and small batches stay cheap. Line numbers
+    decide every conflict when the store is read.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = app_dict.dict_updates(app_dict.scan_app_dict(batch))
-        base = kv_store.latest_version(spark, root, at_most=batch_id)
-        merged = kv_store.merge(kv_store.read_version(spark, root, base), updates)
-        kv_store.write_version(merged, root, batch_id + 1)
+        kv_store.write_changes(app_dict.dict_updates(app_dict.scan_app_dict(batch)), root, batch_id + 1)
 
     return (
         lines.writeStream.foreachBatch(write_batch)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adpulse.sinks.finished import finished_numbers
+
 UPDATES = "updates"
 SNAPSHOTS = "snapshots"
 UPTO = "upto"
@@ -29,21 +31,22 @@ CHECKPOINT = "_checkpoint"
 BATCH = "batch_id"
 
 
-def start_totals(
-    totals: DataFrame,
+def start_batches(
+    rows: DataFrame,
     root: str,
+    mode: str,
     name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start writing the changed rows of a streaming aggregation under ``root``."""
+    """Start writing what each micro-batch of a streaming DataFrame gives, in output ``mode``, under ``root``."""
     target = f"{root.rstrip('/')}/{UPDATES}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
     writer = (
-        totals.writeStream.outputMode("update")
+        rows.writeStream.outputMode(mode)
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{root.rstrip('/')}/{CHECKPOINT}")
     )
@@ -56,16 +59,21 @@ def start_totals(
     return writer.start()
 
 
+def start_totals(totals: DataFrame, root: str, **options) -> StreamingQuery:
+    """Start writing the changed rows of a streaming aggregation under ``root``; options as in ``start_batches``."""
+    return start_batches(totals, root, "update", **options)
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """(rows, last batch covered) of the newest snapshot under ``root``; (None, -1) if there is none."""
-    try:
-        snapshots = spark.read.parquet(f"{root.rstrip('/')}/{SNAPSHOTS}")
-    except AnalysisException:
-        return None, -1
-    upto = snapshots.agg(F.max(UPTO)).first()[0]
-    if upto is None:
+    """(rows, last batch covered) of the newest finished snapshot under ``root``; (None, -1) if there is none.
+
+    A snapshot whose write was cut off doesn't count; the next compaction replaces it.
+    """
+    snapshots = f"{root.rstrip('/')}/{SNAPSHOTS}"
+    finished = finished_numbers(spark, snapshots, UPTO)
+    if not finished:
         return None, -1
-    return snapshots.where(F.col(UPTO) == upto).drop(UPTO), int(upto)
+    return spark.read.parquet(f"{snapshots}/{UPTO}={finished[-1]}"), finished[-1]
 
 
 def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from adpulse.plans import apps, audience, geo, ingest, kpi, regional, tags
+from adpulse.plans import apps, audience, campaigns, geo, ingest, journeys, kpi, regional, tags
 from helpers import assert_same_rows, duck
 
 CASES = {
@@ -29,6 +29,9 @@ CASES = {
     "network_kpi": (kpi.network_kpi_report, kpi.NETWORK_KPI_SQL),
     "carrier_kpi": (kpi.carrier_kpi_report, kpi.CARRIER_KPI_SQL),
     "ad_slot_kpi": (kpi.ad_slot_kpi_report, kpi.AD_SLOT_KPI_SQL),
+    "click_attribution": (journeys.click_attribution, journeys.CLICK_ATTRIBUTION_SQL),
+    "device_sessions": (journeys.device_sessions, journeys.DEVICE_SESSIONS_SQL),
+    "order_budget_pacing": (campaigns.order_budget_pacing, campaigns.ORDER_BUDGET_PACING_SQL),
     "click_audit": (audience.click_audit_report, audience.CLICK_AUDIT_SQL),
     "daily_region_kpi": (kpi.daily_region_kpi, kpi.DAILY_REGION_KPI_SQL),
     "keyword_app_affinity": (audience.keyword_app_affinity, audience.KEYWORD_APP_AFFINITY_SQL),

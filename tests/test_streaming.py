@@ -160,3 +160,128 @@ def test_reading_before_any_batch_names_the_folder(spark, scratch):
 
     with pytest.raises(FileNotFoundError, match="no streaming batch"):
         current_totals(spark, f"{scratch}/nothing", ["provincename", "cityname"])
+
+
+def test_store_batches_write_only_their_changes(spark, scratch):
+    """Made-up dictionary lines: the files that a batch writes don't grow with the store."""
+    import os
+
+    from adpulse.sinks import kv_store
+
+    sizes = {}
+    for entries in (10, 20_000):
+        root = f"{scratch}/store_{entries}"
+        store = spark.range(entries).select(F.concat(F.lit("a"), "id").alias("appid"), F.lit("old").alias("appname"))
+        kv_store.write_version(kv_store.initial_snapshot(store), root, 0)
+        lines = f"{scratch}/lines_{entries}"
+        spark.createDataFrame([(2, "a1:new"), (1, "a1:older"), (3, "b:more")], "line_no long, line string").coalesce(1).write.parquet(lines)
+        from adpulse.streaming.source import read_stream
+
+        jobs.start_store_upserts(read_stream(spark, lines, spark.read.parquet(lines).schema), root).awaitTermination()
+        folder = kv_store.version_path(root, 1, kv_store.CHANGES)
+        sizes[entries] = sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder))
+        now = {r.appid: r.appname for r in kv_store.read_store(spark, root).collect()}
+        assert len(now) == entries + 1 and now["a1"] == "new" and now["b"] == "more" and now["a2"] == "old"
+        assert kv_store.compact(spark, root) == kv_store.compact(spark, root) == 1
+        assert {r.appid: r.appname for r in kv_store.read_store(spark, root).collect()} == now
+    assert sizes[10] == sizes[20_000]
+
+
+def test_unfinished_snapshot_loses_nothing(spark, sf0001, scratch):
+    import os
+    import shutil
+
+    from adpulse.streaming.totals import SNAPSHOTS, compact_totals, current_totals
+
+    keys = ["provincename", "cityname"]
+    root = f"{scratch}/cut_off"
+    whole = rows_of(jobs.stream_region_kpi(spark, sf0001, root=root))
+    upto = compact_totals(spark, root, keys)
+    snapshot = f"{root}/{SNAPSHOTS}/upto={upto}"
+    parts = sorted(f for f in os.listdir(snapshot) if f.startswith("part-"))
+    one = spark.read.parquet(snapshot).limit(1).toPandas()
+    shutil.rmtree(snapshot)  # written by this test; what is left looks like a write that was cut off
+    os.makedirs(snapshot)
+    one.to_parquet(f"{snapshot}/{parts[0]}")
+    assert rows_of(current_totals(spark, root, keys)) == whole
+    assert compact_totals(spark, root, keys) == upto
+    assert rows_of(spark.read.parquet(snapshot).select(*current_totals(spark, root, keys).columns)) == whole
+
+
+def _click(sessionid, mode, time, **more):
+    return {"sessionid": sessionid, "requestmode": mode, "iseffective": 1, "requestdate": time, "imei": "u", "adplatformproviderid": 5, **more}
+
+
+def _stream_of(spark, folder, rows):
+    """Append one file of made-up events to ``folder`` and return it as a stream."""
+    from adpulse.schema import EVENT_SCHEMA
+    from adpulse.streaming.source import read_stream
+    from helpers import make_events
+
+    make_events(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+    return read_stream(spark, folder, EVENT_SCHEMA, max_files_per_trigger=1)
+
+
+def test_clicks_are_matched_across_restarts_and_reported_alone(spark, scratch):
+    from adpulse.streaming import clicks
+    from adpulse.streaming.totals import read_updates
+
+    root, folder = f"{scratch}/matching", f"{scratch}/events"
+    noon = "2026-11-02 12:00:00"
+    batches = [
+        [_click("late", 3, noon), _click("late", 3, noon), _click("alone", 3, noon), _click("never", 3, ""), _click("old", 2, "2026-11-01 11:59:59")],
+        [_click("late", 2, "2026-11-01 12:00:00"), _click("late", 2, "2026/11/02 11:00:00"), _click("late", 2, "2026-11-02 12:00:01"), _click("old", 3, noon)],
+    ]
+    for rows in batches:
+        clicks.start_click_matching(_stream_of(spark, folder, rows), root).awaitTermination()
+    want = [("alone", 5, noon, None), ("late", 5, noon, "2026-11-02 11:00:00"), ("late", 5, noon, "2026-11-02 11:00:00"),
+            ("never", 5, None, None), ("old", 5, noon, None)]
+    assert sorted(map(tuple, clicks.current_matches(spark, root).collect()), key=repr) == sorted(want, key=repr)
+    assert read_updates(spark, root).where("sessionid = 'alone'").isEmpty()
+    assert clicks.waiting_clicks(spark, root).where("sessionid = 'alone'").count() == 1
+
+    # Once the stream is a month and a day further, nothing can match the old clicks any more.
+    later = [_click("new", 3, "2026-12-20 00:00:00"), _click("new", 2, "2026-12-20 00:00:00")]
+    clicks.start_click_matching(_stream_of(spark, folder, later), root).awaitTermination()
+    assert read_updates(spark, root).where("sessionid = 'alone'").count() == 1
+    assert clicks.waiting_clicks(spark, root).where("sessionid = 'alone'").isEmpty()
+    got = sorted(map(tuple, clicks.current_matches(spark, root).collect()), key=repr)
+    assert got == sorted([*want, ("new", 5, "2026-12-20 00:00:00", "2026-12-20 00:00:00")], key=repr)
+
+
+def test_bursts_pass_minutes_and_restarts(spark, scratch):
+    from adpulse.streaming import clicks
+    from adpulse.streaming.totals import start_totals
+
+    root, folder = f"{scratch}/bursts", f"{scratch}/events"
+    times = [["23:59:30", "23:59:30", "23:58:31"], ["23:59:59", "23:58:30"]]
+    seen = []
+    for part in times:
+        rows = [_click("s", 3, f"2026-11-01 {t}") for t in part]
+        if seen:
+            rows += [_click("s", 3, "2026-11-02 00:00:29"), _click("s", 3, "2026-11-02 00:00:30"), _click("s", 3, "")]
+        start_totals(clicks.minute_peaks(_stream_of(spark, folder, rows)), root).awaitTermination()
+        seen.append([tuple(r) for r in clicks.current_bursts(spark, root).collect()])
+    assert seen == [[("IM:U", 3, 3, "2026-11-01 23:58:31")], [("IM:U", 7, 4, "2026-11-01 23:59:30")]]
+
+
+def test_click_streams_equal_their_definition(spark, sf0001, scratch):
+    from collections import Counter
+    from datetime import datetime
+
+    from adpulse.functions.times import event_second, time_text
+    from adpulse.streaming import clicks
+
+    folder = f"{scratch}/tables"
+    events = spark.read.parquet(f"{sf0001}/ad_events.parquet")
+    events.repartition(3).write.parquet(f"{folder}/ad_events.parquet")
+    rows = events.where("iseffective = 1 and requestmode in (2, 3)").select(
+        "sessionid", "requestmode", event_second().alias("second"), time_text(event_second()).alias("time")
+    ).collect()
+    want = Counter()
+    for c in (r for r in rows if r.requestmode == 3):
+        near = [r.time for r in rows if r.requestmode == 2 and r.sessionid == c.sessionid and c.second and 0 <= c.second - (r.second or 0) <= 86_400]
+        want[c.sessionid, c.time, max(near, default=None)] += 1
+    got = clicks.stream_click_matching(spark, folder, max_files_per_trigger=1)
+    assert Counter(map(tuple, got.select("sessionid", "click_time", "impression_time").collect())) == want
+    assert all(datetime.fromisoformat(r.peak_start) and 1 <= r.peak_clicks <= r.clicks for r in clicks.stream_click_bursts(spark, folder).collect())
