@@ -37,7 +37,8 @@ KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 TILE = 1024  # units on each side of a tile
 TILES = 4  # tiles on each side of the square of units with direct addresses
 SIEVE_BITS = 2**25
-PAIRS_KEPT = 2_000_000  # pairs that a task collects before it counts them
+BLOCK_BYTES = 2_000_000  # bytes of text that a task works on at a time
+PAIRS_KEPT = 500_000  # pairs that a task collects before it counts them
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,7 +61,7 @@ def joined_units(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _block_units(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
     """(languages, words, units, pieces) of the words of a batch, block by block."""
-    for first, end in blocks(batch["text"]):
+    for first, end in blocks(batch["text"], BLOCK_BYTES):
         found = words_of(batch["text"].slice(first, end - first), KINDS)
         distinct = found.words.dictionary_encode()
         hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct.dictionary.to_pylist()], dtype=np.uint64)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.batches import limit_text_batches
 from adpulse.llm.chat import repaired_conversations
 from adpulse.llm.decontamination import benchmark_overlaps
 from adpulse.llm.exact_copies import exact_copies
@@ -112,4 +113,5 @@ def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two to five words in each language."""
+    limit_text_batches(spark)
     return collocations(read_table(spark, data_dir, "documents"), most_words=5, min_count=100, top=2000)

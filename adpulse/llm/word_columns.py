@@ -58,12 +58,12 @@ def words_of(texts: pa.Array, kinds: np.ndarray) -> Words:
     return Words(words, np.searchsorted(starts, bounds), pieces)
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(first, end) of runs of whole texts with about ``BLOCK_BYTES`` bytes each."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """(first, end) of runs of whole texts with about ``size`` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
-        end = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        end = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
         yield first, end
         first = end
