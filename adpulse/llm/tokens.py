@@ -10,7 +10,7 @@ import tiktoken
 
 # How the vocabulary's own tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_WORDS_KEPT = 500_000
+MOST_WORDS_KEPT = 50_000  # about 10 MB for each Python worker
 
 
 class _NotAlone(Exception):
