@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, data_dir). It takes what the stage before it
 kept and returns the documents it keeps, with the same columns; the last one returns
-packed pieces of tokens. ``run`` writes every stage's result to the shared folder.
+packed pieces of tokens. ``run`` writes every stage's result to the shared folder. The first
+stage limits how much text the session hands to a Python worker at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.config import write_once
+from adpulse.llm.batches import limit_text_batches
 from adpulse.llm.decontamination import benchmark_overlaps
 from adpulse.llm.jaccard_join import jaccard_components
 from adpulse.llm.line_store import deduplicate_lines
@@ -23,6 +25,7 @@ from adpulse.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below one half."""
+    limit_text_batches(spark)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
