@@ -16,7 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans import apps, audience, geo, ingest, kpi, regional, sql_reports, tags
+from adpulse.plans import apps, audience, campaigns, geo, identities, ingest, journeys, kpi, regional, sql_reports, tags
+from adpulse.streaming import clicks
 from adpulse.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -44,6 +45,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_reach_frequency": audience.order_reach_frequency,
     "shared_identifiers": audience.shared_identifiers,
     "keyword_app_affinity": audience.keyword_app_affinity,
+    "keyword_bundles": audience.keyword_bundles,
+    "click_attribution": journeys.click_attribution,
+    "device_sessions": journeys.device_sessions,
+    "order_budget_pacing": campaigns.order_budget_pacing,
+    "order_reach_to_date": campaigns.order_reach_to_date,
+    "win_price_percentiles": campaigns.win_price_percentiles,
+    "identity_daily_update": identities.identity_daily_update,
     "kpi_grand_totals": kpi.kpi_grand_totals,
     "kpi_grand_totals_branch": kpi.kpi_grand_totals_branch,
     "event_kpi_flags": kpi.event_kpi_flags,
@@ -82,6 +90,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_city_counts": streaming.stream_city_counts,
     "stream_user_tag_profiles": streaming.stream_user_tag_profiles,
     "stream_app_dict_to_store": streaming.stream_app_dict_to_store,
+    "stream_click_matching": clicks.stream_click_matching,
+    "stream_click_bursts": clicks.stream_click_bursts,
 }
 
 
@@ -90,10 +100,17 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet; for log_text_to_parquet, the log files")
     parser.add_argument("--out", help="where to store the result; jobs with a file format of their own write it here")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
-    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"])
+    parser.add_argument("--root", help="folder in which a stream or a stored table goes on from its last run")
+    parser.add_argument("--format", choices=["parquet", "json", "orc"], help="default: parquet")
+    parser.add_argument("--mode", choices=["errorifexists", "overwrite", "append", "ignore"], help="default: errorifexists")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is omitted")
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    takes = inspect.signature(JOBS[args.job]).parameters
+    if "out" in takes and (args.format or args.mode):
+        parser.error(f"{args.job} writes files of its own kind: --format and --mode don't apply")
+    if args.root and "root" not in takes:
+        parser.error(f"{args.job} keeps nothing between runs: --root doesn't apply")
+    return args
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -103,9 +120,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.out and "out" in inspect.signature(job).parameters:
         job(spark, args.data_dir, out=args.out)
         return
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, root=args.root) if args.root else job(spark, args.data_dir)
     if args.out:
-        result.write.mode(args.mode).format(args.format).save(args.out)
+        result.write.mode(args.mode or "errorifexists").format(args.format or "parquet").save(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from adpulse.functions.kpi import METRICS, event_kpi_values, kpi_aggregations, kpi_merge_aggregations
+from adpulse.functions.kpi import METRICS, event_kpi_values, kpi_aggregations
 
 
 def kpi_report(
@@ -27,11 +27,6 @@ def kpi_totals(events: DataFrame, rules: str = "sql", metrics: tuple[str, ...] =
     return events.agg(*kpi_aggregations(rules, metrics))
 
 
-def merge_kpi_partials(partials: DataFrame, keys: list[str | Column], metrics: tuple[str, ...] = METRICS) -> DataFrame:
-    """Re-group partial KPI rows by a coarser or re-mapped key; metrics add up."""
-    return partials.groupBy(*keys).agg(*kpi_merge_aggregations(metrics))
-
-
 def event_kpi_flags(events: DataFrame, rules: str = "branch", carry: tuple[str, ...] = ("sessionid",)) -> DataFrame:
     """Each event's contribution to every metric; grouping and summing gives the report."""
     return events.select(*carry, *event_kpi_values(rules))
