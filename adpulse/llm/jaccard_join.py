@@ -10,14 +10,16 @@ comes after differing ones only, so both sign for it; and sets that merely share
 seldom agree in a full partition. A set near the upper end of its band also signs for the
 next one.
 
-No group of equal signatures is ever expanded into pairs:
+Large groups of equal signatures are not expanded into pairs:
 
 1. Every set in a group is compared with one hub, the set that shares most signatures.
-2. Linked sets merge into components. For two sets of a family (all sets compared with
-   one hub) that are in different components yet similar, at least one is not linked
-   with the hub, and then both must differ from the hub in many of the same elements.
-   A prefix filter over those differences, rarest element first, finds all such pairs.
-3. These pairs are compared exactly, and the components are merged once more.
+   Linked sets merge into components, which settles every group that is now in one.
+2. In each other group, every set is compared with the smallest one. If two sets are
+   linked, but not both of them with that smallest set, they share elements that it lacks.
+   A prefix filter over those elements, rarest first, deals the sets into new groups. Texts
+   that differ from a template in words of their own share no such element and part here.
+3. Step 2 is repeated until no group is left. The smallest set of a group is in none of the
+   groups that follow from it, so this ends. Groups of a few sets are compared in pairs.
 
 The result is exact: no pair above the threshold is lost, none below it is linked.
 """
@@ -38,6 +40,8 @@ from adpulse.operators.components import connected_components
 BAND_WIDTH = 1.5  # the largest set of a band is about this many times its smallest
 WANTED_BITS = 2**22
 SAMPLED_SETS = 20_000  # sets, about, that tell which elements are frequent; this only affects speed
+FREQUENT_ELEMENTS = 2**20  # so many of them are told apart by how frequent they are; likewise
+SMALL_GROUP = 32  # sets of a group that are compared in pairs
 
 
 def _band_edges() -> np.ndarray:
@@ -148,62 +152,69 @@ def _whole_sets(n: int, wanted):
                         ids.append(name)
                         sets.append(s)
                 offsets = np.cumsum([len(x) for x in sets])
+                sizes = pa.array(np.diff(offsets), type=pa.int64())
                 sketches = pa.array([sketch(x).tobytes() for x in sets[1:]], type=pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, type=pa.int64()), long_list(np.concatenate(sets), offsets), sketches],
-                    ["set_id", "elements", "sketch"],
+                    [pa.array(ids, type=pa.int64()), sizes, long_list(np.concatenate(sets), offsets), sketches],
+                    ["set_id", "size", "elements", "sketch"],
                 )
 
     return build
 
 
-def _differences(percent: int, common):
-    """For pairs of a set and its hub: whether they are linked, and how they differ.
+def least_shared_outside(size: int, hub_size: int, inside: int, percent: int) -> int:
+    """How many elements outside its hub a set shares with any set that it is linked with.
 
-    ``prefix`` has the elements that only one of them has, the rarest first, as far as a
-    set that is similar to this one but not linked through the hub must share one of them.
+    ``inside`` is how many it shares with the hub. This holds for partners that are no smaller
+    than the hub, unless both are linked with the hub.
+    """
+    whole = 100 + percent
+    partner = max(100 * hub_size, percent * size)  # the smallest possible one, times 100
+    least = -((100 * whole * inside - percent * (100 * size + partner)) // (100 * whole))
+    if whole * inside >= percent * (size + hub_size):  # linked with the hub, so the partner isn't
+        least = max(least, percent * (size - hub_size) // whole + 1)
+    return max(1, least)
+
+
+def _comparison(percent: int, common=None):
+    """For pairs of a set and its hub: whether they are linked, and how many elements they share.
+
+    With ``common``, ``prefix`` has elements that the hub lacks, the rarest first, as far as
+    a set linked with this one must have one of them in its own prefix.
     """
-    r = (100 - percent) / (100 + percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, times = common.value
         for batch in batches:
             (left, i), (right, j) = list_values(batch["elements"]), list_values(batch["hub_elements"])
-            linked, excess, apart, prefix = [], [], [], [np.zeros(0, dtype=np.int64)]
-            for k, grouped in enumerate(batch["grouped"].to_pylist()):
-                size, hub_size = i[k + 1] - i[k], j[k + 1] - j[k]
-                both = np.sort(np.concatenate([left[i[k] : i[k + 1]], right[j[k] : j[k + 1]]]))
-                twice = both[1:] == both[:-1]
-                shared = int(np.count_nonzero(twice))
-                linked.append(100 * shared >= percent * (len(both) - shared))
-                apart.append(len(both) - 2 * shared)
-                excess.append(apart[-1] - r * size)
-                # A similar set is about as far from the hub, which bounds what both must share.
-                least = excess[-1] - r * size * 100 / percent
-                if linked[-1]:
-                    least = max(least, (r * hub_size + excess[-1]) / 2)
-                keep = min(apart[-1], int(apart[-1] - least + 1e-6) + 1)
-                if not grouped or keep <= 0:
-                    prefix.append(both[:0])
+            linked, inside, prefix = [], [], [np.zeros(0, dtype=np.int64)]
+            for k in range(batch.num_rows):
+                elements, hub = left[i[k] : i[k + 1]], right[j[k] : j[k + 1]]
+                at = np.searchsorted(hub.view(np.uint64), elements.view(np.uint64))
+                held = hub[np.minimum(at, len(hub) - 1)] == elements
+                shared = int(np.count_nonzero(held))
+                inside.append(shared)
+                linked.append(100 * shared >= percent * (len(elements) + len(hub) - shared))
+                if common is None:
                     continue
-                single = np.ones(len(both), dtype=bool)
-                single[1:] &= ~twice
-                single[:-1] &= ~twice
-                rest = both[single]
-                at = np.minimum(np.searchsorted(frequent, rest), len(frequent) - 1)
-                known = np.where(frequent[at] == rest, times[at], 0)
-                prefix.append(rest[np.lexsort((rest, known))[:keep]])
-            offsets = np.cumsum([len(x) for x in prefix])
+                own = elements[~held]
+                keep = len(own) - least_shared_outside(len(elements), len(hub), shared, percent) + 1
+                if keep > 0:
+                    frequent, times = common.value
+                    at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
+                    prefix.append(own[np.lexsort((own, np.where(frequent[at] == own, times[at], 0)))[:keep]])
+                else:
+                    prefix.append(own[:0])
+            offsets = np.cumsum([len(x) for x in prefix]) if common else np.zeros(batch.num_rows + 1, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["set_id"],
                     batch["hub"],
                     pa.array(linked, type=pa.bool_()),
-                    pa.array(excess, type=pa.float64()),
-                    pa.array(apart, type=pa.int64()),
+                    pa.array(np.diff(i), type=pa.int64()),
+                    pa.array(inside, type=pa.int64()),
                     long_list(np.concatenate(prefix), offsets),
                 ],
-                ["set_id", "hub", "linked", "excess", "apart", "prefix"],
+                ["set_id", "hub", "linked", "size", "inside", "prefix"],
             )
 
     return compare
@@ -218,8 +229,8 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
     return signed.join(shared, "signature", "left_semi")
 
 
-def _common_elements(sets: DataFrame):
-    """Elements that several of a bounded sample of sets hold, sorted, and in how many."""
+def _common_elements(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent elements of a sample of sets, sorted, and how many of these hold them."""
     step = max(1, sets.count() // SAMPLED_SETS)
     rows = (
         sets.where(F.pmod("set_id", F.lit(step)) == 0)
@@ -227,82 +238,103 @@ def _common_elements(sets: DataFrame):
         .groupBy("element")
         .agg(F.count("*").alias("n"))
         .where("n > 1")
-        .orderBy("element")
+        .orderBy(F.desc("n"), "element")
+        .limit(FREQUENT_ELEMENTS)
         .toArrow()
+        .sort_by("element")
     )
     # The last entry is there so that the arrays are never empty.
     return np.append(rows["element"].to_numpy(), 2**63 - 1), np.append(rows["n"].to_numpy(), 0)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common) -> DataFrame:
-    """``pairs`` (set_id, hub, grouped) with the exact comparison of their sets."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common=None) -> DataFrame:
+    """``pairs`` (set_id, hub) with the exact comparison of their sets."""
     sets = sets.select("set_id", "elements")
     hubs = sets.select(F.col("set_id").alias("hub"), F.col("elements").alias("hub_elements"))
     return (
         pairs.join(sets, "set_id")
         .join(hubs, "hub")
-        .select("set_id", "hub", "grouped", "elements", "hub_elements")
+        .select("set_id", "hub", "elements", "hub_elements")
         .mapInArrow(
-            _differences(percent, common),
-            "set_id long, hub long, linked boolean, excess double, apart long, prefix array<long>",
+            _comparison(percent, common),
+            "set_id long, hub long, linked boolean, size long, inside long, prefix array<long>",
         )
     )
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
-    """(set_id, hub, grouped): every set with the hub of each signature it shares.
+    """(set_id, hub): every set with the hub of each signature it shares.
 
     A hub is the set with the most fellow members over all its signatures: the text that
-    others were copied from is closest to all of them and so shares the most. ``grouped``
-    is true where a third set has the signature too.
+    others were copied from is closest to all of them and so shares the most.
     """
     groups = members.groupBy("signature").agg(F.count("*").alias("fellows"))
     rank = members.join(groups, "signature").groupBy("set_id").agg(F.sum("fellows").alias("rank"))
     hubs = (
         members.join(rank, "set_id")
         .groupBy("signature")
-        .agg(F.max(F.struct("rank", "set_id")).alias("top"), (F.count("*") > 2).alias("grouped"))
-        .select("signature", F.col("top.set_id").alias("hub"), "grouped")
+        .agg(F.max(F.struct("rank", "set_id")).alias("top"))
+        .select("signature", F.col("top.set_id").alias("hub"))
     )
-    pairs = members.join(hubs, "signature").where("set_id != hub")
-    return pairs.groupBy("set_id", "hub").agg(F.max("grouped").alias("grouped"))
+    return members.join(hubs, "signature").where("set_id != hub").select("set_id", "hub").distinct()
 
 
-def _overlap_pairs(stars: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of a family that may be linked although one of them is not linked with the hub.
+def _unsettled(rows: DataFrame, labels: DataFrame, least: int = 2) -> DataFrame:
+    """``rows`` (family, set_id, size, ...) of families of ``least`` or more sets in several components.
 
-    With d(X) the elements that only X or only the hub has, A and B are linked only if
-    d(A) and d(B) share at least (|d(A)| + |d(B)| - r * (|A| + |B|)) / 2 elements, where
-    r = (100 - p) / (100 + p). If either is not linked with the hub, that number is positive.
+    Each row gets its component as label, its family's number of sets, and its smallest set as hub.
     """
-    rows = (
-        stars.join(labels, "set_id", "left")
-        .select(
-            "hub", "set_id", "linked", "excess", "apart", F.coalesce("label", "set_id").alias("label"),
-            F.posexplode("prefix").alias("place", "element"),
+    named = rows.join(labels.select(F.col("node").alias("set_id"), F.col("component").alias("label")), "set_id", "left")
+    named = named.withColumn("label", F.coalesce("label", "set_id"))
+    families = (
+        named.groupBy("family")
+        .agg(
+            F.count("*").alias("members"),
+            F.min(F.struct("size", "set_id")).alias("smallest"),
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
         )
-        .withColumn("left_over", F.col("apart") - F.col("place"))
-        .drop("apart", "place")
+        .where((F.col("low") < F.col("high")) & (F.col("members") >= least))
+        .select("family", "members", F.col("smallest.set_id").alias("hub"))
     )
-    a, b = rows.where("not linked").alias("a"), rows.alias("b")
-    enough = (F.col("a.excess") + F.col("b.excess")) / 2 - 1e-6
+    return named.join(families, "family")
+
+
+def _pairs_of_small(groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (set_id, hub) of different components in one family that share enough to be linked.
+
+    Both have at most ``left`` elements in common outside the family's hub, and inside it
+    at most what each has there.
+    """
+    a, b = groups.alias("a"), groups.alias("b")
+    outside = F.least("a.left", "b.left") + F.least("a.inside", "b.inside")
     return (
         a.join(
             b,
-            (F.col("a.hub") == F.col("b.hub"))
-            & (F.col("a.element") == F.col("b.element"))
+            (F.col("a.family") == F.col("b.family"))
+            & (F.col("a.set_id") > F.col("b.set_id"))
             & (F.col("a.label") != F.col("b.label"))
-            & (F.least("a.left_over", "b.left_over") >= enough),
-        )
-        .select(
-            F.greatest("a.set_id", "b.set_id").alias("set_id"),
-            F.least("a.set_id", "b.set_id").alias("hub"),
-            F.lit(False).alias("grouped"),
+            & (outside * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent),
         )
+        .select(F.col("a.set_id").alias("set_id"), F.col("b.set_id").alias("hub"))
         .distinct()
     )
 
 
+def _next_groups(stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets compared with one hub, dealt into a family for each element of their prefixes."""
+    rows = _unsettled(stars.withColumnRenamed("hub", "family"), labels)
+    return rows.select(
+        "family", "set_id", "size", "inside", F.posexplode("prefix").alias("place", "element")
+    ).select(
+        F.xxhash64("family", "element").alias("family"),
+        "set_id",
+        "size",
+        "inside",
+        (F.col("size") - F.col("inside") - F.col("place")).alias("left"),
+    )
+
+
 def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` without those whose sketches rule a link out; much less to move than whole sets."""
 
@@ -318,7 +350,7 @@ def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             type=pa.bool_(),
         )
 
-    small = sets.select("set_id", F.size("elements").alias("size"), "sketch")
+    small = sets.select("set_id", "size", "sketch")
     hubs = small.select(F.col("set_id").alias("hub"), F.col("size").alias("hub_size"), F.col("sketch").alias("hub_sketch"))
     joined = pairs.join(small, "set_id").join(hubs, "hub")
     return joined.where(reach("sketch", "size", "hub_sketch", "hub_size")).select(pairs.columns)
@@ -332,6 +364,27 @@ def _edges(compared: DataFrame) -> DataFrame:
     )
 
 
+def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the linked sets among ``members`` (signature, set_id)."""
+    labels = connected_components(_edges(write_once(_compared(_hub_pairs(members), sets, percent), "jaccard-stars")))
+    sizes = sets.select("set_id", "size", F.lit(0).cast("long").alias("inside"), F.col("size").alias("left"))
+    groups = members.withColumnRenamed("signature", "family").join(sizes, "set_id")
+    # Of two sets with a signature, one is the other's hub, so they have been compared.
+    groups = write_once(_unsettled(groups, labels, least=3), "jaccard-groups")
+    common = None
+    while not groups.isEmpty():
+        common = common or sets.sparkSession.sparkContext.broadcast(_common_elements(sets))
+        small = _pairs_of_small(groups.where(F.col("members") <= SMALL_GROUP), percent)
+        small = write_once(_within_reach(small, sets, percent), "jaccard-pairs")
+        large = groups.where((F.col("members") > SMALL_GROUP) & (F.col("set_id") != F.col("hub")))
+        stars = write_once(_compared(large.select("set_id", "hub").distinct(), sets, percent, common), "jaccard-stars")
+        found = _edges(stars).unionByName(_edges(_compared(small, sets, percent)))
+        known = labels.select(F.col("node").alias("hi"), F.col("component").alias("lo"))
+        labels = connected_components(known.unionByName(found).distinct())
+        groups = write_once(_unsettled(_next_groups(stars, labels), labels), "jaccard-groups")
+    return labels
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id), one row per row of ``docs`` (doc_id, text, ...).
 
@@ -357,19 +410,11 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     wanted = np.zeros(WANTED_BITS, dtype=bool)
     wanted[bits["bit"].to_numpy()] = True
     sets = write_once(
-        texts.mapInArrow(_whole_sets(words, context.broadcast(wanted)), "set_id long, elements array<long>, sketch binary")
+        texts.mapInArrow(_whole_sets(words, context.broadcast(wanted)), "set_id long, size long, elements array<long>, sketch binary")
         .dropDuplicates(["set_id"]),
         "jaccard-sets",
     )
-    common = context.broadcast(_common_elements(sets))
-    stars = write_once(_compared(_hub_pairs(members), sets, percent, common), "jaccard-stars")
-    edges = _edges(stars)
-    labels = connected_components(edges)
-    overlaps = _overlap_pairs(stars, labels.select(F.col("node").alias("set_id"), F.col("component").alias("label")))
-    overlaps = write_once(_within_reach(overlaps, sets, percent), "jaccard-overlaps")
-    extra = write_once(_compared(overlaps, sets, percent, common).select("set_id", "hub", "linked"), "jaccard-links")
-    if not _edges(extra).isEmpty():
-        labels = connected_components(edges.unionByName(_edges(extra)).distinct())
+    labels = _components(members, sets, percent)
     named = (
         named_sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
