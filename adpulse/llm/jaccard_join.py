@@ -103,14 +103,19 @@ def _set_ids(n: int):
 
 
 def _signatures(n: int, percent: int):
+    """The signatures of all texts; a task signs once for texts that have the same set."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed = set()
         for batch in batches:
             for _, words, at in text_blocks(batch["text"]):
                 ids, signatures = [0], [np.zeros(0, dtype=np.uint64)]
                 for i in np.flatnonzero(np.diff(at)):
                     s = shingle_set(words[at[i] : at[i + 1]], n)
-                    ids.append(_set_id(s))
-                    signatures.append(set_signatures(s, percent))
+                    if (name := _set_id(s)) not in signed:
+                        signed.add(name)
+                        ids.append(name)
+                        signatures.append(set_signatures(s, percent))
                 owners = np.repeat(np.array(ids, dtype=np.int64), [len(x) for x in signatures])
                 flat = np.concatenate(signatures).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(owners)], ["signature", "set_id"])
@@ -399,9 +404,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     named_sets = write_once(
         texts.mapInArrow(_set_ids(words), "doc_id long, n_shingles long, set_id long"), "jaccard-set-ids"
     )
-    signed = write_once(
-        texts.mapInArrow(_signatures(words, percent), "signature long, set_id long").distinct(), "jaccard-signatures"
-    )
+    # Dealt out by signature once, rows are made distinct, counted and joined without another shuffle.
+    signed = texts.mapInArrow(_signatures(words, percent), "signature long, set_id long").repartition("signature").distinct()
     members = write_once(shared_signatures(signed), "jaccard-members")
     # Only sets that share a signature are built in full. The bit table has a fixed size; it
     # lets few others pass, and the joins below leave those out.
