@@ -56,11 +56,13 @@ def _quotas(wishes: DataFrame, free: DataFrame) -> DataFrame:
     )
 
 
-def balanced_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 6) -> DataFrame:
+def balanced_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: int | None = None) -> DataFrame:
     """(node, shard) for ``nodes`` (node numbered from 0 without gaps), counts at most one apart.
 
-    ``links`` (node, other) name linked nodes, node > other. Stops early when a round
-    grants no wish in either direction.
+    ``links`` (node, other) name linked nodes, node > other. Rounds go on until two in a row
+    move nothing, or up to ``rounds``. Where every document is linked with the first of its
+    group only, each move puts more links inside shards, so this ends; with other links,
+    documents may follow each other in circles and ``rounds`` should be set.
     """
     linked = links.select("node").unionByName(links.select(F.col("other").alias("node"))).distinct()
     labels = write_once(
@@ -69,17 +71,17 @@ def balanced_labels(nodes: DataFrame, links: DataFrame, shards: int, rounds: int
         .na.fill(False, ["linked"]),
         "shard-labels",
     )
-    idle = 0
-    for step in range(rounds):
+    idle = step = 0
+    while idle < 2 and (rounds is None or step < rounds):
         ways = links if step % 2 == 0 else links.select(F.col("other").alias("node"), F.col("node").alias("other"))
+        step += 1
         wishes = write_once(_wishes(labels, ways), "shard-wishes")
-        idle = idle + 1 if wishes.isEmpty() else 0
-        if idle == 2:
-            break
-        if idle:
-            continue
         free = labels.where("not linked")
         quotas = write_once(_quotas(wishes, free), "shard-quotas")
+        if quotas.where("granted > 0").isEmpty():
+            idle += 1
+            continue
+        idle = 0
         granted = (
             with_rank(wishes, ["source", "target"], ["node"], "number")
             .join(quotas.select("source", "target", "granted"), ["source", "target"])
