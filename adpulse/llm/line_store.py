@@ -142,6 +142,13 @@ def _runs(starts: np.ndarray, n: int) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
 
+def _full_shards(filters: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The shards whose filter has less than a tenth of its slots to spare for all ``repeated`` lines."""
+    held = repeated.groupBy("shard").agg(F.count("*").alias("held"))
+    slots = F.octet_length("slots") / 2  # two bytes each
+    return filters.join(held, "shard").where(F.col("held") > 0.9 * slots).select("shard")
+
+
 def _changed(store: LineStore, lines: DataFrame, sign: int) -> LineStore:
     delta = lines.groupBy("key").agg((F.count("*") * sign).alias("delta"))
     counts = write_once(
@@ -157,7 +164,11 @@ def _changed(store: LineStore, lines: DataFrame, sign: int) -> LineStore:
     )
     now, before = F.col("n_docs") >= store.min_docs, F.col("before") >= store.min_docs
     changes = counts.where(now != before).select("shard", "key", now.alias("inserted"))
-    filters = write_once(_updated_filters(store.filters, changes), "line-filters")
+    # A full filter is built anew from the counts, with twice the room that its lines need.
+    repeated = counts.where(now).select("shard", "key", F.lit(True).alias("inserted"))
+    full = _full_shards(store.filters, repeated)
+    changes = changes.join(full, "shard", "left_anti").unionByName(repeated.join(full, "shard", "left_semi"))
+    filters = write_once(_updated_filters(store.filters.join(full, "shard", "left_anti"), changes), "line-filters")
     return LineStore(counts.where("n_docs > 0").drop("before"), filters, store.min_docs, store.min_chars)
 
 
