@@ -3,7 +3,8 @@
 A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes only some of the words in
 a window. Words at the ignored positions may differ, so a passage in which single words
 were replaced still gives equal hashes under one of the masks. Every hit is then checked
-by comparing item and document word by word around it.
+by comparing item and document word by word around it. Items too short for a mask are
+hashed whole, for each length that occurs.
 
 The benchmark is the stated query set: it is taken in blocks of bounded size, and each
 block is held against all documents in one scan without a shuffle.
@@ -31,7 +32,7 @@ FILTER_BITS = 22
 def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """The hash of the mask's words from each position at which the mask fits."""
     total = max(0, len(words) - mask[-1])
-    out = np.full(total, len(mask) + mask[-1] * 64 + mask[1] * 4096, dtype=np.uint64)
+    out = np.full(total, len(mask) + mask[-1] * 64 + sum(mask) * 4096, dtype=np.uint64)
     for i in mask:
         out = mixed(out + words[i : i + total])
     return out
@@ -43,14 +44,19 @@ class SeedIndex:
     def __init__(self, item_ids: list[int], texts: pa.Array):
         self.item_ids = item_ids
         self.words, self.offsets = word_hashes(texts, PUNCTUATION)
-        hashes, places, items = [], [], []
+        hashes, places, items, whole = [], [], [], set()
         for item in range(len(item_ids)):
             words = self.words[self.offsets[item] : self.offsets[item + 1]]
-            for mask in MASKS:
+            masks = MASKS
+            if 0 < len(words) < len(MASKS[0]):
+                masks = [tuple(range(len(words)))]
+                whole.update(masks)
+            for mask in masks:
                 found = seed_hashes(words, mask)
                 hashes.append(found)
                 places.append(np.arange(len(found)))
                 items.append(np.full(len(found), item))
+        self.masks = [*MASKS, *sorted(whole)]
         hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *hashes])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -62,7 +68,7 @@ class SeedIndex:
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(item, document position of the item's first word) of every seed that both have."""
         items, shifts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             found = seed_hashes(words, mask)
             at = np.flatnonzero(self.filter[found >> np.uint64(64 - FILTER_BITS)])
             first = np.searchsorted(self.hashes, found[at], "left")
@@ -125,8 +131,8 @@ def benchmark_overlaps(
     equal, place by place. One row per item and alignment names the longest such stretch,
     so a document that quotes an item twice has two. Words are compared without ASCII case
     and punctuation. No passage of 13 or more words is missed at a ``similarity`` of 0.8 or
-    more. Shorter ones need six equal words in the places of one mask, so an item of fewer
-    than six words is never found. Null and empty texts hold no passages; an empty
+    more. Shorter ones need six equal words in the places of one mask; an item of fewer than
+    six words must stand there word for word. Null and empty texts hold no passages; an empty
     benchmark gives no rows.
     """
     spark = docs.sparkSession
