@@ -59,9 +59,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item.
+
+    Items of fewer than six words stand in many texts by chance, so they don't count here.
+    """
     rows = _with_row_key(docs)
     leaks = benchmark_overlaps(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaks = leaks.where("n_words >= 6")
     return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
