@@ -18,8 +18,9 @@ Large groups of equal signatures are not expanded into pairs:
    linked, but not both of them with that smallest set, they share elements that it lacks.
    A prefix filter over those elements, rarest first, deals the sets into new groups. Texts
    that differ from a template in words of their own share no such element and part here.
-3. Step 2 is repeated until no group is left. The smallest set of a group is in none of the
-   groups that follow from it, so this ends. Groups of a few sets are compared in pairs.
+3. Step 2 is repeated until no group is left. Groups of a few sets are compared in pairs.
+   Sets that are all nearly linked with each other hardly part in step 2, so "a few" grows
+   with every round: the number of rounds grows with the logarithm of the largest group.
 
 The result is exact: no pair above the threshold is lost, none below it is linked.
 """
@@ -41,7 +42,9 @@ BAND_WIDTH = 1.5  # the largest set of a band is about this many times its small
 WANTED_BITS = 2**22
 SAMPLED_SETS = 20_000  # sets, about, that tell which elements are frequent; this only affects speed
 FREQUENT_ELEMENTS = 2**20  # so many of them are told apart by how frequent they are; likewise
-SMALL_GROUP = 32  # sets of a group that are compared in pairs
+SMALL_GROUP = 32  # sets of a group that are compared in pairs at first
+GROUP_GROWTH = 4  # each round compares groups in pairs that are so many times as large
+TILE = 1_000  # sets of a group, about, that one task compares with as many others
 
 
 def _band_edges() -> np.ndarray:
@@ -309,19 +312,27 @@ def _pairs_of_small(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (set_id, hub) of different components in one family that share enough to be linked.
 
     Both have at most ``left`` elements in common outside the family's hub, and inside it
-    at most what each has there.
+    at most what each has there. A family is dealt into tiles, and each two tiles meet apart
+    from the others, so that no task compares all of a large family.
     """
-    a, b = groups.alias("a"), groups.alias("b")
+    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    dealt = groups.withColumn("tile", F.pmod(F.xxhash64("set_id"), tiles).cast("int"))
+    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a = dealt.select("*", F.col("tile").alias("row"), F.explode(F.sequence("tile", tiles - 1)).alias("column"))
+    b = dealt.select("*", F.explode(F.sequence(F.lit(0), "tile")).alias("row"), F.col("tile").alias("column"))
+    a, b = a.repartition(partitions, "family", "row", "column").alias("a"), b.alias("b")
     outside = F.least("a.left", "b.left") + F.least("a.inside", "b.inside")
     return (
         a.join(
             b,
             (F.col("a.family") == F.col("b.family"))
-            & (F.col("a.set_id") > F.col("b.set_id"))
+            & (F.col("a.row") == F.col("b.row"))
+            & (F.col("a.column") == F.col("b.column"))
+            & ((F.col("a.row") < F.col("a.column")) | (F.col("a.set_id") > F.col("b.set_id")))
             & (F.col("a.label") != F.col("b.label"))
             & (outside * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent),
         )
-        .select(F.col("a.set_id").alias("set_id"), F.col("b.set_id").alias("hub"))
+        .select(F.greatest("a.set_id", "b.set_id").alias("set_id"), F.least("a.set_id", "b.set_id").alias("hub"))
         .distinct()
     )
 
@@ -376,17 +387,18 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     groups = members.withColumnRenamed("signature", "family").join(sizes, "set_id")
     # Of two sets with a signature, one is the other's hub, so they have been compared.
     groups = write_once(_unsettled(groups, labels, least=3), "jaccard-groups")
-    common = None
+    common, few = None, SMALL_GROUP
     while not groups.isEmpty():
         common = common or sets.sparkSession.sparkContext.broadcast(_common_elements(sets))
-        small = _pairs_of_small(groups.where(F.col("members") <= SMALL_GROUP), percent)
+        small = _pairs_of_small(groups.where(F.col("members") <= few), percent)
         small = write_once(_within_reach(small, sets, percent), "jaccard-pairs")
-        large = groups.where((F.col("members") > SMALL_GROUP) & (F.col("set_id") != F.col("hub")))
+        large = groups.where((F.col("members") > few) & (F.col("set_id") != F.col("hub")))
         stars = write_once(_compared(large.select("set_id", "hub").distinct(), sets, percent, common), "jaccard-stars")
         found = _edges(stars).unionByName(_edges(_compared(small, sets, percent)))
         known = labels.select(F.col("node").alias("hi"), F.col("component").alias("lo"))
         labels = connected_components(known.unionByName(found).distinct())
         groups = write_once(_unsettled(_next_groups(stars, labels), labels), "jaccard-groups")
+        few *= GROUP_GROWTH
     return labels
 
 

@@ -81,6 +81,23 @@ def test_template_texts_are_not_compared_in_all_pairs(spark, monkeypatch):
     assert 0 < comparisons(800) <= 6 * max(200, comparisons(200))
 
 
+def test_nearly_linked_texts_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    original = jaccard_join._next_groups
+    monkeypatch.setattr(jaccard_join, "_next_groups", lambda *args: rounds.append(1) or original(*args))
+    monkeypatch.setattr(jaccard_join, "TILE", 20)
+    r = random.Random(11)
+    template = fresh(r, 200)
+    texts = []
+    for _ in range(110):  # any two of them share about 89 % of their words
+        own = set(r.sample(range(200), r.choice([5, 6, 6, 7])))
+        texts.append(" ".join(f"u{r.getrandbits(60)}" if i in own else w for i, w in enumerate(template)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row.component_id for row in jaccard_components(docs, 1, 90).collect()}
+    assert got == components(texts, 1, 90)
+    assert 0 < len(rounds) <= 3
+
+
 def test_linked_sets_share_elements_outside_the_smallest():
     r = random.Random(7)
     tried = 0
