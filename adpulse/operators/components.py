@@ -3,9 +3,10 @@
 The alternating Large-Star / Small-Star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014), written as DataFrame aggregations
 and joins. The graph is kept as undirected edges (hi, lo) with hi > lo. Each round
-is checkpointed to cut lineage. Rounds stop when the graph is a forest of stars
-centred on their minimum: every node has at most one smaller neighbour and no centre
-has a smaller neighbour. Their number grows with the logarithm of the longest path.
+is checkpointed to cut lineage. A component is finished when it is a star centred on
+its minimum: every node has one smaller neighbour, and the centre has none. Finished
+components leave the graph, so a round only moves the links of the others. The number
+of rounds grows with the logarithm of the longest path.
 
 A hub with very many neighbours only ever appears as a grouping key of combinable
 aggregations or as a join key against a table that is unique on that key, which
@@ -15,10 +16,12 @@ row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.config import ensure_checkpoint_dir
+from adpulse.config import ensure_checkpoint_dir, write_once
 
 
 def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
@@ -52,9 +55,13 @@ def star_violations(edges: DataFrame) -> DataFrame:
     return split.unionByName(centres.join(edges.select("hi"), "hi", "left_semi"))
 
 
-def is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one smaller neighbour and no centre has one (one job)."""
-    return star_violations(edges).isEmpty()
+def unfinished_centres(edges: DataFrame, violations: DataFrame) -> DataFrame:
+    """(lo): the centres of all stars that a node of ``violations`` (hi) belongs to.
+
+    All other stars share no node with any other star.
+    """
+    inner = edges.join(violations, "hi", "left_semi").select("lo")
+    return inner.unionByName(violations.select(F.col("hi").alias("lo"))).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,8 +71,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, which has no row of its own.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    finished = []
     # A round leaves a star forest unchanged, so the first one needs no check.
     current = small_star(large_star(edges)).checkpoint()
-    while not is_star_forest(current):
-        current = small_star(large_star(current)).checkpoint()
-    return current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    # The few nodes that break the shape are written as a table, whose size Spark knows: they
+    # are broadcast to the links, which then stay where they are.
+    while not (violations := write_once(star_violations(current).distinct(), "component-violations")).isEmpty():
+        centres = write_once(unfinished_centres(current, violations), "component-centres")
+        finished.append(current.join(centres, "lo", "left_anti").select("hi", "lo"))
+        current = small_star(large_star(current.join(centres, "lo", "left_semi").select("hi", "lo"))).checkpoint()
+    return reduce(DataFrame.unionByName, finished, current).select(F.col("hi").alias("node"), F.col("lo").alias("component"))
