@@ -36,10 +36,9 @@ def identity_components(events: DataFrame) -> DataFrame:
         .checkpoint()
     )
     members = connected_components(pairs.where(F.col("hi") != F.col("lo")))
-    nodes = pairs.select(F.col("hi").alias("node")).distinct()
-    return nodes.join(members, "node", "left").select(
-        F.col("node").alias("identifier"), F.coalesce("component", "node").alias("identity")
-    )
+    # Every event's smallest identifier is paired with itself; all others are linked to a smaller one.
+    own = pairs.where(F.col("hi") == F.col("lo")).select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    return members.unionByName(own).groupBy(F.col("node").alias("identifier")).agg(F.min("component").alias("identity"))
 
 
 def updated_identities(known: DataFrame, events: DataFrame) -> DataFrame:
