@@ -61,7 +61,8 @@ def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     """The distinct n-grams of a text, as sorted hashes; a shorter text is one n-gram."""
     if not len(words):
         return words
-    return np.unique(ngram_hashes(words, min(n, len(words))))
+    hashes = np.sort(ngram_hashes(words, min(n, len(words))))  # several times as fast as np.unique
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def set_signatures(elements: np.ndarray, percent: int) -> np.ndarray:
@@ -229,12 +230,16 @@ def _comparison(percent: int, common=None):
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
-    """The rows of ``signed`` (signature, set_id), all different, whose signature several sets have.
+    """The different rows of ``signed`` (signature, set_id) whose signature several sets have.
 
-    Counting and joining leave no task with all rows of a frequent signature, as a window would.
+    Most signatures belong to one set. Its smallest and largest owner tell whether a signature is
+    shared, and the few shared ones are kept in a hash table, so the others are neither made
+    distinct nor sorted. No task gathers all rows of a frequent signature, as a window would.
     """
-    shared = signed.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    return signed.join(shared, "signature", "left_semi")
+    owners = signed.groupBy("signature").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+    shared = owners.where("first < last").select("signature")
+    # A semi join would move below the shuffle of ``signed``, which then ran twice.
+    return signed.join(shared.hint("shuffle_hash"), "signature").distinct()
 
 
 def _common_elements(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -256,9 +261,10 @@ def _common_elements(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common=None) -> DataFrame:
-    """``pairs`` (set_id, hub) with the exact comparison of their sets."""
+    """``pairs`` (set_id, hub), a written table, with the exact comparison of their sets."""
     sets = sets.select("set_id", "elements")
     hubs = sets.select(F.col("set_id").alias("hub"), F.col("elements").alias("hub_elements"))
+    hubs = hubs.join(pairs.select("hub"), "hub", "left_semi")  # other sets needn't be moved
     return (
         pairs.join(sets, "set_id")
         .join(hubs, "hub")
@@ -382,7 +388,8 @@ def _edges(compared: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the linked sets among ``members`` (signature, set_id)."""
-    labels = connected_components(_edges(write_once(_compared(_hub_pairs(members), sets, percent), "jaccard-stars")))
+    pairs = write_once(_hub_pairs(members), "jaccard-pairs")
+    labels = connected_components(_edges(write_once(_compared(pairs, sets, percent), "jaccard-stars")))
     sizes = sets.select("set_id", "size", F.lit(0).cast("long").alias("inside"), F.col("size").alias("left"))
     groups = members.withColumnRenamed("signature", "family").join(sizes, "set_id")
     # Of two sets with a signature, one is the other's hub, so they have been compared.
@@ -393,7 +400,8 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         small = _pairs_of_small(groups.where(F.col("members") <= few), percent)
         small = write_once(_within_reach(small, sets, percent), "jaccard-pairs")
         large = groups.where((F.col("members") > few) & (F.col("set_id") != F.col("hub")))
-        stars = write_once(_compared(large.select("set_id", "hub").distinct(), sets, percent, common), "jaccard-stars")
+        large = write_once(large.select("set_id", "hub").distinct(), "jaccard-pairs")
+        stars = write_once(_compared(large, sets, percent, common), "jaccard-stars")
         found = _edges(stars).unionByName(_edges(_compared(small, sets, percent)))
         known = labels.select(F.col("node").alias("hi"), F.col("component").alias("lo"))
         labels = connected_components(known.unionByName(found).distinct())
@@ -416,8 +424,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     named_sets = write_once(
         texts.mapInArrow(_set_ids(words), "doc_id long, n_shingles long, set_id long"), "jaccard-set-ids"
     )
-    # Dealt out by signature once, rows are made distinct, counted and joined without another shuffle.
-    signed = texts.mapInArrow(_signatures(words, percent), "signature long, set_id long").repartition("signature").distinct()
+    # Dealt out by signature once, rows are grouped, joined and made distinct without another shuffle.
+    signed = texts.mapInArrow(_signatures(words, percent), "signature long, set_id long").repartition("signature")
     members = write_once(shared_signatures(signed), "jaccard-members")
     # Only sets that share a signature are built in full. The bit table has a fixed size; it
     # lets few others pass, and the joins below leave those out.

@@ -203,6 +203,15 @@ def test_shared_signatures_need_no_window(spark):
     assert "Window" not in got._jdf.queryExecution().toString()
 
 
+def test_unshared_signatures_are_shuffled_once_and_not_sorted(spark):
+    signed = spark.range(4000).select((F.col("id") % 1900).alias("signature"), (F.col("id") % 950).alias("set_id"))
+    signed = signed.where("signature != 7").unionByName(spark.createDataFrame([(7, 1), (7, 2), (7, 2)], "signature long, set_id long"))
+    got = shared_signatures(signed.repartition("signature"))
+    assert sorted(map(tuple, got.collect())) == [(7, 1), (7, 2)]
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_copies_and_leaks_are_dropped_row_by_row(spark, scratch):
     a, b, c, leak = (" ".join(words(seed, 40)) for seed in (41, 42, 43, 44))
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
