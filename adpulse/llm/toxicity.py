@@ -39,9 +39,13 @@ def features(words: np.ndarray) -> np.ndarray:
 
 
 class FtrlProximal:
-    """Online logistic regression on binary features; the last coordinate is the bias."""
+    """Online logistic regression on binary features; the last coordinate is the bias.
 
-    def __init__(self, alpha: float = 0.1, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0):
+    Toxic words are rare, so each is met in few documents. The step size ``alpha`` is large
+    enough that these suffice, and ``l1`` keeps words that are met by chance at zero.
+    """
+
+    def __init__(self, alpha: float = 1.0, beta: float = 1.0, l1: float = 6.0, l2: float = 1.0):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z = np.zeros(BUCKETS + 1)
         self.n = np.zeros(BUCKETS + 1)

@@ -212,6 +212,18 @@ def test_unshared_signatures_are_shuffled_once_and_not_sorted(spark):
     assert "ReusedExchange" in plan and "ShuffledHashJoin" in plan and "Sort " not in plan
 
 
+def test_rare_toxic_words_are_learned(spark):
+    # Made-up texts: one in ten is marked and holds some of ten words that no other text has.
+    r = random.Random(9)
+    texts = [(i, " ".join(words(i, 60, 800) + [f"rude{r.randrange(10)}" for _ in range(3)] * (i % 10 == 0))) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.where("doc_id < 2000").select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    unseen = docs.where("doc_id >= 2000").select("doc_id", toxicity_score(F.col("text"), fit_toxicity(docs, labels)).alias("s")).collect()
+    found = [x.s >= 0.5 for x in unseen if x.doc_id % 10 == 0]
+    wrong = [x.s >= 0.5 for x in unseen if x.doc_id % 10]
+    assert sum(found) >= 0.9 * len(found) and sum(wrong) <= 0.01 * len(wrong)
+
+
 def test_copies_and_leaks_are_dropped_row_by_row(spark, scratch):
     a, b, c, leak = (" ".join(words(seed, 40)) for seed in (41, 42, 43, 44))
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
