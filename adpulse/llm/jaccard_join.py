@@ -14,8 +14,9 @@ Large groups of equal signatures are not expanded into pairs:
 
 1. Every set in a group is compared with one hub, the set that shares most signatures.
    Linked sets merge into components, which settles every group that is now in one.
-2. In each other group, every set is compared with the smallest one. If two sets are
-   linked, but not both of them with that smallest set, they share elements that it lacks.
+2. In each other group, every set is compared with one that is no larger than any of them;
+   groups with many sets in common have the same one. If two sets are linked, but not both
+   of them with that smallest set, they share elements that it lacks.
    A prefix filter over those elements, rarest first, deals the sets into new groups. Texts
    that differ from a template in words of their own share no such element and part here.
 3. Step 2 is repeated until no group is left. Groups of a few sets are compared in pairs.
@@ -44,6 +45,7 @@ SAMPLED_SETS = 20_000  # sets, about, that tell which elements are frequent; thi
 FREQUENT_ELEMENTS = 2**20  # so many of them are told apart by how frequent they are; likewise
 SMALL_GROUP = 32  # sets of a group that are compared in pairs at first
 GROUP_GROWTH = 4  # each round compares groups in pairs that are so many times as large
+HUB_DOUBLINGS = 2  # a group's hub is looked for over 2 to the power of this many smaller and smaller sets
 TILE = 1_000  # sets of a group, about, that one task compares with as many others
 
 
@@ -296,7 +298,8 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
 def _unsettled(rows: DataFrame, labels: DataFrame, least: int = 2) -> DataFrame:
     """``rows`` (family, set_id, size, ...) of families of ``least`` or more sets in several components.
 
-    Each row gets its component as label, its family's number of sets, and its smallest set as hub.
+    Each row gets its component as label, its family's number of sets, and its smallest set as hub,
+    with that set's size.
     """
     named = rows.join(labels.select(F.col("node").alias("set_id"), F.col("component").alias("label")), "set_id", "left")
     named = named.withColumn("label", F.coalesce("label", "set_id"))
@@ -309,11 +312,38 @@ def _unsettled(rows: DataFrame, labels: DataFrame, least: int = 2) -> DataFrame:
             F.max("label").alias("high"),
         )
         .where((F.col("low") < F.col("high")) & (F.col("members") >= least))
-        .select("family", "members", F.col("smallest.set_id").alias("hub"))
+        .select("family", "members", F.col("smallest.set_id").alias("hub"), F.col("smallest.size").alias("hub_size"))
     )
     return named.join(families, "family")
 
 
+def _with_few_hubs(groups: DataFrame) -> DataFrame:
+    """(set_id, hub): every set with a hub for each of its families, no larger than any set there.
+
+    A family's smallest set mostly lies in other families too, and some of these have a smaller
+    one. That one serves this family as well, and so on. So sets that share many signatures are
+    compared with one or two hubs, not with another one for each signature.
+    """
+    lowest = groups.groupBy("set_id").agg(F.min(F.struct("hub_size", "hub")).alias("lowest"))
+    hubs = (
+        groups.select("hub")
+        .distinct()
+        .join(lowest.select(F.col("set_id").alias("hub"), F.col("lowest.hub").alias("lowest")), "hub")
+    )
+    hubs = write_once(hubs, "jaccard-hubs")
+    for _ in range(HUB_DOUBLINGS):
+        further = hubs.select(F.col("hub").alias("lowest"), F.col("lowest").alias("further"))
+        hubs = hubs.join(further, "lowest").select("hub", F.col("further").alias("lowest"))
+    return (
+        groups.select("set_id", "hub")
+        .distinct()
+        .join(hubs, "hub")
+        .where("set_id != lowest")
+        .select("set_id", F.col("lowest").alias("hub"))
+        .distinct()
+    )
+
+
 def _pairs_of_small(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (set_id, hub) of different components in one family that share enough to be linked.
 
@@ -399,8 +429,7 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         common = common or sets.sparkSession.sparkContext.broadcast(_common_elements(sets))
         small = _pairs_of_small(groups.where(F.col("members") <= few), percent)
         small = write_once(_within_reach(small, sets, percent), "jaccard-pairs")
-        large = groups.where((F.col("members") > few) & (F.col("set_id") != F.col("hub")))
-        large = write_once(large.select("set_id", "hub").distinct(), "jaccard-pairs")
+        large = write_once(_with_few_hubs(groups.where(F.col("members") > few)), "jaccard-pairs")
         stars = write_once(_compared(large, sets, percent, common), "jaccard-stars")
         found = _edges(stars).unionByName(_edges(_compared(small, sets, percent)))
         known = labels.select(F.col("node").alias("hi"), F.col("component").alias("lo"))

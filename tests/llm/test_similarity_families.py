@@ -98,6 +98,25 @@ def test_nearly_linked_texts_take_few_rounds(spark, monkeypatch):
     assert 0 < len(rounds) <= 3
 
 
+def test_texts_that_share_many_signatures_have_few_hubs(spark, monkeypatch):
+    hubs = []
+    original = jaccard_join._compared
+
+    def counted(pairs, sets, percent, common=None):
+        if common:
+            hubs.append((pairs.count(), pairs.select("set_id").distinct().count()))
+        return original(pairs, sets, percent, common)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counted)
+    r = random.Random(3)
+    template = fresh(r, 200)
+    texts = [" ".join(filled_template(r, template, 25) + fresh(r, r.randrange(12))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(row.doc_id == row.component_id for row in jaccard_components(docs, 5, 80).collect())
+    pairs, sets = hubs[0]
+    assert 0 < pairs <= 2 * sets
+
+
 def test_linked_sets_share_elements_outside_the_smallest():
     r = random.Random(7)
     tried = 0
