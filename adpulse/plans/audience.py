keyword_app_affinity: only keyword and app tags are stored and read

Symptom: The query stored every tag of every user and then read that table five times.
Evidence: On 565,600 events it read 17,960,519 rows and shuffled 503 MB; 3.5 million stored tags were read in each pass, though 1.1 million are keywords or apps.
Fix: Other tags are dropped before they are shuffled and stored. Users per tag are counted in one pass for keywords and apps alike, and rows that are already distinct aren't made distinct again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 870 -> 582 s, shuffle 4.38 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 1.37 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 504 -> 470 MB; at 6 GB of input CPU 4055 -> 1830 s, shuffle 27.46 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 33.68 -> 8.18 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 773 -> 587 MB; with hot keys, at 1 GB of input CPU 986 -> 552 s, shuffle 4.37 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 1.37 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 504 -> 470 MB.

@@ -119,19 +119,26 @@ def keyword_app_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A lift above 1 means that users with the keyword have the app more often than others.
     """
-    profiles = write_once(user_tag_profiles(spark, data_dir).select("user_key", "tag"), "affinity-profiles")
-
-    def tagged(prefix: str, name: str) -> DataFrame:
-        rows = profiles.where(F.col("tag").startswith(prefix))
-        return rows.select("user_key", F.substring("tag", len(prefix) + 1, 2**31 - 1).alias(name)).distinct()
-
-    keywords, apps = tagged(TAG_KEYWORD, "keyword"), tagged(TAG_APP, "appname")
+    tag = F.col("tag")
+    is_keyword, is_app = tag.startswith(TAG_KEYWORD), tag.startswith(TAG_APP)
+    # Every event has an app tag, so no user is lost here, and one row stands for each user and tag.
+    profiles = user_tag_profiles(spark, data_dir).where(is_keyword | is_app).select("user_key", "tag")
+    profiles = write_once(profiles, "affinity-profiles")
+    totals = write_once(profiles.groupBy("tag").agg(F.count("*").alias("users")), "affinity-totals")
+
+    def name(prefix: str) -> Column:
+        return F.substring("tag", len(prefix) + 1, 2**31 - 1)
+
+    keywords = profiles.where(is_keyword).select("user_key", name(TAG_KEYWORD).alias("keyword"))
+    apps = profiles.where(is_app).select("user_key", name(TAG_APP).alias("appname"))
     both = keywords.join(apps, "user_key").groupBy("keyword", "appname").agg(F.count("*").alias("users"))
-    everyone = profiles.select("user_key").distinct().count()
+    keyword_totals = totals.where(is_keyword).select(name(TAG_KEYWORD).alias("keyword"), F.col("users").alias("keyword_users"))
+    app_totals = totals.where(is_app).select(name(TAG_APP).alias("appname"), F.col("users").alias("app_users"))
+    everyone = apps.select("user_key").distinct().count()
     lift = F.col("users") * F.lit(float(everyone)) / (F.col("keyword_users") * F.col("app_users"))
     return (
-        both.join(keywords.groupBy("keyword").agg(F.count("*").alias("keyword_users")), "keyword")
-        .join(apps.groupBy("appname").agg(F.count("*").alias("app_users")), "appname")
+        both.join(keyword_totals, "keyword")
+        .join(app_totals, "appname")
         .select("keyword", "appname", "users", "keyword_users", "app_users", lift.alias("lift"))
     )
 

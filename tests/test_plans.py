@@ -4,7 +4,9 @@ import contextlib
 import io
 import re
 
-from adpulse.plans import apps, ingest, kpi, tags
+from adpulse.config import write_once
+from adpulse.plans import apps, audience, ingest, kpi, tags
+from helpers import make_events
 
 
 def plan_of(df) -> str:
@@ -109,3 +111,32 @@ def test_hot_key_is_split_on_the_shuffle_path(spark):
             spark.conf.unset(k)
     assert tuple(total) == (60000, 40000 + 20000 * 2)
     assert "isFinalPlan=true" in final and "skew=true" in final
+
+
+def test_affinity_stores_keywords_and_apps_only_and_reads_each_once(spark, scratch, monkeypatch):
+    common = {"imei": "u1", "appname": "News", "keywords": "car|tennis|the"}
+    events = [
+        common,
+        common,  # a repeated event changes nothing
+        {"imei": "u2", "appname": None, "appid": "a1", "keywords": "car"},
+        {"imei": "u3", "appname": "Maps", "keywords": None},  # counts as a user, but has no keyword
+        {"imei": None, "appname": "Maps", "keywords": "car"},  # nobody's event
+    ]
+    make_events(spark, events).write.parquet(f"{scratch}/ad_events.parquet")
+    spark.createDataFrame([(1, "a1:News")], "line_no long, line string").write.parquet(f"{scratch}/app_dict_lines.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{scratch}/stop_words.parquet")
+    stored = {}
+
+    def kept(df, job):
+        stored[job] = write_once(df, job)
+        return stored[job]
+
+    monkeypatch.setattr(audience, "write_once", kept)
+    found = audience.keyword_app_affinity(spark, scratch)
+    assert {tuple(r) for r in found.collect()} == {
+        ("car", "News", 2, 2, 2, 1.5),
+        ("tennis", "News", 1, 1, 2, 1.5),
+    }
+    profiles = stored["affinity-profiles"]
+    assert {r.tag for r in profiles.collect()} == {"Kcar", "Ktennis", "APPNews", "APPMaps"}
+    assert plan_of(found).count(profiles.inputFiles()[0].rsplit("/", 1)[0].removeprefix("file://")) == 2
