@@ -9,11 +9,12 @@ Three fill policies exist, each with its own idea of "blank" and its own default
 * app tag (``TAG_FILL``): only "" is blank; a miss gives 不明确.
 
 Null names count as "". Only blank rows carry a lookup key, so on the shuffle path
-the rows that need no lookup stay out of the exchange.
+the rows that need no lookup are dealt out evenly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,16 +42,18 @@ def fill_app_names(
     names: DataFrame,
     policy: FillPolicy = DICTIONARY_FILL,
     out: str = "appname_filled",
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """``df`` plus ``out``: its appname, or the looked-up name when the appname is blank.
 
     ``names`` is (appid, appname) and unique on appid; ids match exactly.
-    The row count of ``df`` is preserved.
+    The row count of ``df`` is preserved. If names are looked up by a shuffle, rows that
+    need none come together by ``dealt_by``, or by all their columns.
     """
     blank = F.coalesce(F.col("appname"), F.lit("")).isin(*policy.blanks)
     keyed = df.withColumn("_fill_key", F.when(blank, F.col("appid")))
     lookup = names.select(F.col("appid").alias("_fill_key"), F.col("appname").alias("_fill_name"))
-    joined = lookup_join(keyed, lookup, ["_fill_key"], "left")
+    joined = lookup_join(keyed, lookup, ["_fill_key"], "left", dealt_by or df.columns)
     found = F.col("_fill_name")
     if policy.empty_is_missing:
         found = F.nullif(found, F.lit(""))

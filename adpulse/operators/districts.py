@@ -26,7 +26,7 @@ def attach_district(events: DataFrame, districts: DataFrame, out: str = "busines
     lookup = districts.select(
         F.col("lat").alias("_geo_lat"), F.col("long").alias("_geo_long"), F.col("business").alias("_geo_business")
     )
-    joined = lookup_join(keyed, lookup, ["_geo_lat", "_geo_long"], "left")
+    joined = lookup_join(keyed, lookup, ["_geo_lat", "_geo_long"], "left", events.columns)
     return joined.withColumn(out, F.coalesce(F.col("_geo_business"), F.lit(""))).drop(
         "_geo_lat", "_geo_long", "_geo_business"
     )

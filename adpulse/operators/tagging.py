@@ -82,7 +82,8 @@ def event_tag_rows(
     tags; ``taggers`` are caller-supplied array<string> tag expressions (or functions of
     the event DataFrame returning one).
     """
-    df = fill_app_names(events, dictionary, TAG_FILL, out="_tag_app_name")
+    # Tags are mostly counted per carried column afterwards, which combines rows that are together.
+    df = fill_app_names(events, dictionary, TAG_FILL, out="_tag_app_name", dealt_by=carry)
     extra = []
     if districts is not None:
         df = attach_district(df, districts, out="_tag_business")
@@ -90,7 +91,7 @@ def event_tag_rows(
     entries = tag_entries(df, F.col("_tag_app_name"), extra, taggers)
     exploded = df.select(*carry, F.explode(entries).alias("_e")).select(*carry, "_e.tag", "_e.stop_key")
     stops = stop_words.select(F.col("word").alias("stop_key"))
-    return anti_join(exploded, stops, ["stop_key"]).drop("stop_key")
+    return anti_join(exploded, stops, ["stop_key"], [*carry, "tag"]).drop("stop_key")
 
 
 def tagger_columns(districts: bool = False) -> list[str]:

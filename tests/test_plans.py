@@ -113,6 +113,32 @@ def test_hot_key_is_split_on_the_shuffle_path(spark):
     assert "isFinalPlan=true" in final and "skew=true" in final
 
 
+def test_rows_without_a_lookup_key_are_dealt_out_on_the_shuffle_path(spark):
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.app_names import fill_app_names
+
+    # Made-up rows for the test: nine of ten events have a name, so they look up none.
+    events = spark.range(20000).select(
+        F.concat(F.lit("a"), F.col("id") % 50).alias("appid"),
+        F.when(F.col("id") % 10 > 0, "News").when(F.col("id") % 20 == 0, "").alias("appname"),
+        F.col("id").alias("event"),
+    )
+    names = spark.range(40).select(F.concat(F.lit("a"), F.col("id")).alias("appid"), F.lit("Maps").alias("appname"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        filled = fill_app_names(events, names)
+        found = {r.appname_filled: r.n for r in filled.groupBy("appname_filled").agg(F.count("*").alias("n")).collect()}
+        largest = filled.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert found == {"News": 18000, "Maps": 1600, "不知道": 400}
+    assert largest < 5000
+
+
 def test_affinity_stores_keywords_and_apps_only_and_reads_each_once(spark, scratch, monkeypatch):
     common = {"imei": "u1", "appname": "News", "keywords": "car|tennis|the"}
     events = [
