@@ -244,11 +244,13 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
     return signed.join(shared.hint("shuffle_hash"), "signature").distinct()
 
 
-def _common_elements(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent elements of a sample of sets, sorted, and how many of these hold them."""
-    step = max(1, sets.count() // SAMPLED_SETS)
+def _common_elements(pairs: DataFrame, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent elements of a sample of the sets of ``pairs``, sorted, and how many of these hold them."""
+    compared = pairs.select("set_id").distinct()
+    step = max(1, compared.count() // SAMPLED_SETS)
+    sampled = compared.where(F.pmod("set_id", F.lit(step)) == 0)  # at most about twice SAMPLED_SETS, so it can be broadcast
     rows = (
-        sets.where(F.pmod("set_id", F.lit(step)) == 0)
+        sets.join(F.broadcast(sampled), "set_id", "left_semi")
         .select(F.explode("elements").alias("element"))
         .groupBy("element")
         .agg(F.count("*").alias("n"))
@@ -426,10 +428,11 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     groups = write_once(_unsettled(groups, labels, least=3), "jaccard-groups")
     common, few = None, SMALL_GROUP
     while not groups.isEmpty():
-        common = common or sets.sparkSession.sparkContext.broadcast(_common_elements(sets))
         small = _pairs_of_small(groups.where(F.col("members") <= few), percent)
         small = write_once(_within_reach(small, sets, percent), "jaccard-pairs")
         large = write_once(_with_few_hubs(groups.where(F.col("members") > few)), "jaccard-pairs")
+        # Only these sets are dealt out by their elements, now and in later rounds.
+        common = common or sets.sparkSession.sparkContext.broadcast(_common_elements(large, sets))
         stars = write_once(_compared(large, sets, percent, common), "jaccard-stars")
         found = _edges(stars).unionByName(_edges(_compared(small, sets, percent)))
         known = labels.select(F.col("node").alias("hi"), F.col("component").alias("lo"))

@@ -117,6 +117,13 @@ def test_texts_that_share_many_signatures_have_few_hubs(spark, monkeypatch):
     assert 0 < pairs <= 2 * sets
 
 
+def test_frequent_elements_come_from_compared_sets_only(spark):
+    sets = spark.createDataFrame([(1, [5, 6]), (2, [5, 7]), (3, [8, 9]), (4, [8, 9])], "set_id long, elements array<long>")
+    pairs = spark.createDataFrame([(1, 3), (2, 3), (2, 4)], "set_id long, hub long")
+    elements, times = jaccard_join._common_elements(pairs, sets)
+    assert (elements[:-1].tolist(), times[:-1].tolist()) == ([5], [2])
+
+
 def test_linked_sets_share_elements_outside_the_smallest():
     r = random.Random(7)
     tried = 0
