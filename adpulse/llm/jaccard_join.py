@@ -420,11 +420,11 @@ def _edges(compared: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the linked sets among ``members`` (signature, set_id)."""
-    pairs = write_once(_hub_pairs(members), "jaccard-pairs")
+    pairs = write_once(_within_reach(_hub_pairs(members), sets, percent), "jaccard-pairs")
     labels = connected_components(_edges(write_once(_compared(pairs, sets, percent), "jaccard-stars")))
     sizes = sets.select("set_id", "size", F.lit(0).cast("long").alias("inside"), F.col("size").alias("left"))
     groups = members.withColumnRenamed("signature", "family").join(sizes, "set_id")
-    # Of two sets with a signature, one is the other's hub, so they have been compared.
+    # Of two sets with a signature, one is the other's hub, so it is known whether they are linked.
     groups = write_once(_unsettled(groups, labels, least=3), "jaccard-groups")
     common, few = None, SMALL_GROUP
     while not groups.isEmpty():

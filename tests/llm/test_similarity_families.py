@@ -124,6 +124,21 @@ def test_frequent_elements_come_from_compared_sets_only(spark):
     assert (elements[:-1].tolist(), times[:-1].tolist()) == ([5], [2])
 
 
+def test_sketches_rule_out_most_hubs_of_texts_that_are_not_linked(spark, monkeypatch):
+    found, compared = [], []
+    hub_pairs, comparison = jaccard_join._hub_pairs, jaccard_join._compared
+    monkeypatch.setattr(jaccard_join, "_hub_pairs", lambda members: found.append(hub_pairs(members)) or found[-1])
+    monkeypatch.setattr(jaccard_join, "_compared", lambda pairs, *rest: compared.append(pairs) or comparison(pairs, *rest))
+    r = random.Random(9)
+    template = fresh(r, 200)
+    texts = [" ".join(filled_template(r, template, 25)) for _ in range(60)]
+    texts += [texts[0] + " more", texts[1] + " more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    linked = {row.doc_id: row.component_id for row in jaccard_components(docs, 5, 80).collect()}
+    assert linked == {**{i: i for i in range(60)}, 60: 0, 61: 1}
+    assert compared[0].count() * 2 < found[0].count()
+
+
 def test_linked_sets_share_elements_outside_the_smallest():
     r = random.Random(7)
     tried = 0
